@@ -19,6 +19,7 @@ SHARED = {
     "{eligible}": "_eligible.sql",
     "{sweep}": "_sweep.sql",
     "{current}": "_current.sql",
+    "{audits}": "_audits.sql",
 }
 
 
