@@ -54,7 +54,7 @@ FOLD_INPUT = pa.schema(
 FOLD_OUTPUT_DDL = (
     "command_id bigint, kind string, product_id bigint, customer_id bigint, auction_id bigint, "
     "accepted boolean, reason string, error_code int, stored bigint, status_after string, "
-    "ts_us bigint, event_us bigint, winner bigint, init bigint, expire_us bigint"
+    "ts_us bigint, event_us bigint, winner bigint, init bigint, expire_us bigint, best_id bigint, bids bigint"
 )
 
 _OUTPUT_FIELDS = [
@@ -73,9 +73,14 @@ _OUTPUT_FIELDS = [
     ("winner", pa.int64()),
     ("init", pa.int64()),
     ("expire_us", pa.int64()),
+    ("best_id", pa.int64()),
+    ("bids", pa.int64()),
 ]
 FOLD_OUTPUT = pa.schema(_OUTPUT_FIELDS)
 
+# kind of the rows that carry a product's open auction to the next batch
+STATE_KIND = "STATE"
+
 
 class Auction:
     """The current auction of one product."""
@@ -116,15 +121,18 @@ class Fold:
     ``keep_sold``: a sold auction stays the product's auction for later bids
     of the batch (they are refused with its auction_id), as when one batch
     of bids is judged against a snapshot.
+    ``emit_state``: after a product's last command, emit a ``STATE`` row
+    with its open auction (auction_id null when none), to seed the next batch.
     """
 
     def __init__(self, increment: int, close_at_cap: bool = True, auto_close: bool = False,
-                 horizon_us: int | None = None, keep_sold: bool = False):
+                 horizon_us: int | None = None, keep_sold: bool = False, emit_state: bool = False):
         self.increment = increment
         self.close_at_cap = close_at_cap
         self.auto_close = auto_close
         self.horizon_us = horizon_us
         self.keep_sold = keep_sold
+        self.emit_state = emit_state
         self.product = None
         self.auction: Auction | None = None
         self.out = {name: [] for name, _ in _OUTPUT_FIELDS}
@@ -133,7 +141,7 @@ class Fold:
 
     def _emit(self, command_id, kind, product_id, customer_id, auction_id, accepted, reason=None,
               error_code=None, stored=None, status_after=None, ts_us=None, event_us=None, winner=None,
-              init=None, expire_us=None):
+              init=None, expire_us=None, best_id=None, bids=None):
         o = self.out
         o["command_id"].append(command_id)
         o["kind"].append(kind)
@@ -150,6 +158,8 @@ class Fold:
         o["winner"].append(winner)
         o["init"].append(init)
         o["expire_us"].append(expire_us)
+        o["best_id"].append(best_id)
+        o["bids"].append(bids)
 
     def flush(self) -> pa.RecordBatch | None:
         if not self.out["product_id"]:
@@ -181,6 +191,15 @@ class Fold:
     def end_product(self) -> None:
         if self.auto_close and self.product is not None:
             self._auto_close(self.horizon_us)
+        if self.emit_state and self.product is not None:
+            a = self._live()
+            if a is None:
+                # The product was seen and has nothing open: its old seed ends.
+                self._emit(None, STATE_KIND, self.product, None, None, None)
+            else:
+                self._emit(None, STATE_KIND, self.product, None, a.auction_id, None, stored=a.high,
+                           winner=a.best_customer, init=a.init, expire_us=a.expire_us, best_id=a.best_id,
+                           bids=a.bids)
         self.product = None
         self.auction = None
 
@@ -257,9 +276,9 @@ class Fold:
 
 
 def fold_batches(batches: Iterator[pa.RecordBatch], increment: int, close_at_cap: bool, auto_close: bool,
-                 horizon_us: int | None, keep_sold: bool) -> Iterator[pa.RecordBatch]:
+                 horizon_us: int | None, keep_sold: bool, emit_state: bool = False) -> Iterator[pa.RecordBatch]:
     """Apply the sorted rows of one partition; yields the outcome batches."""
-    fold = Fold(increment, close_at_cap, auto_close, horizon_us, keep_sold)
+    fold = Fold(increment, close_at_cap, auto_close, horizon_us, keep_sold, emit_state)
     names = FOLD_INPUT.names
     for batch in batches:
         columns = [batch.column(name).to_pylist() for name in names]

@@ -79,11 +79,14 @@ class Mode:
     auto_close: auctions close by themselves when time passes their expiry.
     keep_sold: a batch's sold auction stays the product's auction for later
     bids of the batch.
+    emit_state: emit each product's open auction after its last command,
+    to seed the next batch (see ``open_seeds``).
     """
 
     close_at_cap: bool = True
     auto_close: bool = False
     keep_sold: bool = False
+    emit_state: bool = False
 
 
 def _op_code(kind: Column) -> Column:
@@ -110,6 +113,8 @@ def _stateless(df: DataFrame, reason: Column, error_code: Column) -> DataFrame:
         F.lit(None).cast("bigint").alias("winner"),
         F.lit(None).cast("bigint").alias("init"),
         F.lit(None).cast("bigint").alias("expire_us"),
+        F.lit(None).cast("bigint").alias("best_id"),
+        F.lit(None).cast("bigint").alias("bids"),
     )
 
 
@@ -148,32 +153,28 @@ def snapshot_seeds(auctions: DataFrame, bids: DataFrame) -> DataFrame:
     )
 
 
-def judge_commands(
+def prepare_commands(
     commands: DataFrame,
     products: DataFrame,
     customers: DataFrame,
     rules: BidRules = BidRules(),
-    mode: Mode = Mode(),
-    seeds: DataFrame | None = None,
-    horizon: Column | None = None,
-) -> DataFrame:
-    """One outcome row per command (and one row per automatic close).
-
-    ``commands`` are raw command rows; copies of a command_id apply once.
-    ``seeds`` carries a snapshot's current auctions into the fold (see
-    ``snapshot_seeds``). ``horizon`` is the time up to which automatic
-    closes run after each product's last command (auto_close only).
-
-    Returns the fold's columns: money as ten-thousandths in ``stored`` and
-    ``init``, times as epoch microseconds in ``ts_us``, ``event_us`` and
-    ``expire_us``. Rows with a null command_id are automatic closes.
+    caps: DataFrame | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Split commands into (fold input, stateless outcomes).
+
+    Everything that needs no auction state is settled here with joins:
+    copies dropped, malformed kinds and unknown products refused, default
+    listing prices and expiries filled, bidders checked against the
+    customer table. ``caps`` may pass a prepared ``bid_caps`` table.
     """
     cmds = unique_commands(commands)
     well_formed = F.col("kind").isin(*KINDS) & F.col("product_id").isNotNull()
     malformed = _stateless(cmds.filter(~well_formed | F.col("kind").isNull()), F.lit("invalid_command"),
                            F.lit(None))
 
-    caps = broadcast_if_small(bid_caps(products, rules).withColumn("_eligible", F.lit(True)))
+    if caps is None:
+        caps = broadcast_if_small(bid_caps(products, rules))
+    caps = caps.withColumn("_eligible", F.lit(True))
     valid = cmds.filter(well_formed).join(caps, "product_id", "left")
     eligible = F.col("_eligible").isNotNull()
 
@@ -215,29 +216,90 @@ def judge_commands(
             F.lit(None).cast("bigint").alias("seed_bids"),
         )
     )
+    return fold_input, malformed.unionByName(refused)
+
+
+def fold_commands(
+    fold_input: DataFrame,
+    rules: BidRules = BidRules(),
+    mode: Mode = Mode(),
+    seeds: DataFrame | None = None,
+    horizon_us: int | None = None,
+) -> DataFrame:
+    """Run the ordered fold over prepared commands (and seeds), one task per product group."""
     if seeds is not None:
         if not mode.auto_close:
             seeds = seeds.join(fold_input.select("product_id").distinct(), "product_id", "left_semi")
         fold_input = fold_input.unionByName(seeds)
-
-    horizon_us = None
-    if mode.auto_close:
-        if horizon is None:
-            horizon = F.max("ts")
-        horizon_us = cmds.agg(F.unix_micros(horizon).alias("h")).first()["h"]
-
     increment = units(rules.increment)
-    close_at_cap, auto_close, keep_sold = mode.close_at_cap, mode.auto_close, mode.keep_sold
+    close_at_cap, auto_close, keep_sold, emit_state = mode.close_at_cap, mode.auto_close, mode.keep_sold, mode.emit_state
 
     def fold(batches):
-        return ledger.fold_batches(batches, increment, close_at_cap, auto_close, horizon_us, keep_sold)
+        return ledger.fold_batches(batches, increment, close_at_cap, auto_close, horizon_us, keep_sold, emit_state)
 
-    folded = (
+    return (
         fold_input.repartition("product_id")
         .sortWithinPartitions("product_id", "ts_us", "command_id")
         .mapInArrow(fold, ledger.FOLD_OUTPUT_DDL)
     )
-    return folded.unionByName(malformed).unionByName(refused)
+
+
+def judge_commands(
+    commands: DataFrame,
+    products: DataFrame,
+    customers: DataFrame,
+    rules: BidRules = BidRules(),
+    mode: Mode = Mode(),
+    seeds: DataFrame | None = None,
+    horizon: Column | None = None,
+) -> DataFrame:
+    """One outcome row per command (and one row per automatic close).
+
+    ``commands`` are raw command rows; copies of a command_id apply once.
+    ``seeds`` carries a snapshot's current auctions into the fold (see
+    ``snapshot_seeds``). ``horizon`` is the time up to which automatic
+    closes run after each product's last command (auto_close only; the
+    default is the log's largest ts).
+
+    Returns the fold's columns: money as ten-thousandths in ``stored`` and
+    ``init``, times as epoch microseconds in ``ts_us``, ``event_us`` and
+    ``expire_us``. Rows with a null command_id are automatic closes (or
+    carried state).
+    """
+    fold_input, stateless = prepare_commands(commands, products, customers, rules)
+    horizon_us = None
+    if mode.auto_close:
+        horizon_col = F.max("ts") if horizon is None else horizon
+        horizon_us = unique_commands(commands).agg(F.unix_micros(horizon_col).alias("h")).first()["h"]
+    return fold_commands(fold_input, rules, mode, seeds, horizon_us).unionByName(stateless)
+
+
+def open_seeds(state: DataFrame) -> DataFrame:
+    """Fold seeds from STATE rows: the open auctions a previous batch left."""
+    return state.filter(F.col("auction_id").isNotNull()).select(
+        "product_id",
+        F.lit(_MIN_LONG).alias("ts_us"),
+        F.lit(_MIN_LONG).alias("command_id"),
+        F.lit(ledger.SEED).alias("op"),
+        F.lit(None).cast("string").alias("kind"),
+        F.lit(None).cast("bigint").alias("customer_id"),
+        F.lit(None).cast("boolean").alias("customer_ok"),
+        F.lit(None).cast("bigint").alias("amount"),
+        F.lit(None).cast("bigint").alias("cap"),
+        "init",
+        "expire_us",
+        F.col("auction_id").alias("seed_auction_id"),
+        F.col("stored").alias("seed_high"),
+        F.col("best_id").alias("seed_best_id"),
+        F.col("winner").alias("seed_best_customer"),
+        F.col("bids").alias("seed_bids"),
+    )
+
+
+def untouched_state(previous_state: DataFrame, judged: DataFrame) -> DataFrame:
+    """Previous STATE rows of open auctions whose product this batch's fold did not see."""
+    touched = judged.filter(F.col("kind") == ledger.STATE_KIND).select("product_id")
+    return previous_state.filter(F.col("auction_id").isNotNull()).join(touched, "product_id", "left_anti")
 
 
 def outcomes(judged: DataFrame, columns: list[str] = OUTCOME_COLUMNS) -> DataFrame:
