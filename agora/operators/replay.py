@@ -159,6 +159,8 @@ def prepare_commands(
     customers: DataFrame,
     rules: BidRules = BidRules(),
     caps: DataFrame | None = None,
+    deduplicate: bool = True,
+    keep_ts: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """Split commands into (fold input, stateless outcomes).
 
@@ -166,8 +168,10 @@ def prepare_commands(
     copies dropped, malformed kinds and unknown products refused, default
     listing prices and expiries filled, bidders checked against the
     customer table. ``caps`` may pass a prepared ``bid_caps`` table.
+    Streams de-duplicate upstream within their watermark
+    (``deduplicate=False``) and keep the event-time column (``keep_ts``).
     """
-    cmds = unique_commands(commands)
+    cmds = unique_commands(commands) if deduplicate else commands
     well_formed = F.col("kind").isin(*KINDS) & F.col("product_id").isNotNull()
     malformed = _stateless(cmds.filter(~well_formed | F.col("kind").isNull()), F.lit("invalid_command"),
                            F.lit(None))
@@ -214,6 +218,7 @@ def prepare_commands(
             F.lit(None).cast("bigint").alias("seed_best_id"),
             F.lit(None).cast("bigint").alias("seed_best_customer"),
             F.lit(None).cast("bigint").alias("seed_bids"),
+            *([F.col("ts")] if keep_ts else []),
         )
     )
     return fold_input, malformed.unionByName(refused)
