@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from agora.functions.joins import broadcast_if_small
+from agora.functions.shipping import ship_task_code
 from agora.functions.money import BOUGHT_IN_SHARE, MADE_IN_HOUSE_SHARE, from_units, to_money, to_units, units
 from agora.functions.time import add_days, round_to_second
 from agora.operators import ledger
@@ -236,6 +237,7 @@ def fold_commands(
         if not mode.auto_close:
             seeds = seeds.join(fold_input.select("product_id").distinct(), "product_id", "left_semi")
         fold_input = fold_input.unionByName(seeds)
+    ship_task_code("agora.operators.ledger")
     increment = units(rules.increment)
     close_at_cap, auto_close, keep_sold, emit_state = mode.close_at_cap, mode.auto_close, mode.keep_sold, mode.emit_state
 

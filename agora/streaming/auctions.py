@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from agora.functions.money import units
+from agora.functions.shipping import ship_task_code
 from agora.operators import ledger
 from agora.operators import replay as RP
 from agora.operators.auction import BidRules
@@ -117,6 +118,7 @@ def judged_stream(
     ``commands`` carries the ``end_of_input`` flag column of
     ``sources.with_end_marker``.
     """
+    ship_task_code()
     watermarked = (
         commands.withWatermark("ts", f"{int(delay.total_seconds())} seconds")
         .filter(sources.not_marker("ts"))

@@ -64,3 +64,31 @@ def test_replay_final_tables(spark, folder):
     base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     _, auctions, _ = model.replay(base)
     check(spark_set(bidding.replay_final_auctions(spark, base), AUCTION_COLS), as_set(auctions.values(), AUCTION_COLS))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_place_bids_snapshot_and_summary(spark, folder):
+    from collections import Counter
+    from decimal import Decimal
+
+    base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    outcome = model.place_bids(base, True)
+    cmds = {c["command_id"]: c for c in model.rows(base, "auction_command")}
+    products = model.eligible(base)
+    auctions = {a["auction_id"]: dict(a) for a in model.unique(model.rows(base, "auction"), "auction_id")}
+    for r in outcome.values():
+        if r["status_after"] == "Sold":
+            auctions[r["auction_id"]].update(auction_status="Sold", winning_customer_id=r["customer_id"],
+                                             updated_date=cmds[r["command_id"]]["ts"])
+    check(spark_set(bidding.place_bids_snapshot(spark, base), AUCTION_COLS),
+          as_set(auctions.values(), AUCTION_COLS))
+
+    def label(r):
+        if not r["accepted"]:
+            return r["reason"]
+        cap = products[r["product_id"]]["list_price"] * Decimal("1.0")
+        return "accepted_at_cap" if r["stored_amount"] == cap else "accepted_below_cap"
+
+    expected = sorted(Counter(label(r) for r in outcome.values()).items())
+    actual = sorted((r["outcome"], r["commands"]) for r in bidding.bid_outcome_summary(spark, base).collect())
+    assert actual == expected
