@@ -98,6 +98,16 @@ class Auction:
         self.best_customer = best_customer
         self.bids = bids
 
+    def to_tuple(self) -> tuple:
+        return tuple(getattr(self, name) for name in self.__slots__)
+
+    @classmethod
+    def from_tuple(cls, values: tuple) -> "Auction":
+        auction = cls.__new__(cls)
+        for name, value in zip(cls.__slots__, values):
+            setattr(auction, name, value)
+        return auction
+
     def due(self, at_us: int) -> bool:
         return self.expire_us is not None and self.expire_us <= at_us
 
@@ -134,6 +144,7 @@ class Fold:
         self.keep_sold = keep_sold
         self.emit_state = emit_state
         self.product = None
+        self.last_command = None
         self.auction: Auction | None = None
         self.out = {name: [] for name, _ in _OUTPUT_FIELDS}
 
@@ -210,6 +221,11 @@ class Fold:
         if product_id != self.product:
             self.end_product()
             self.product = product_id
+            self.last_command = None
+        elif command_id == self.last_command:
+            # a redelivered copy: sorted input puts it right after the original
+            return
+        self.last_command = command_id
         if op == SEED:
             self.auction = Auction(seed_auction_id, init, expire_us, seed_high, seed_best_id,
                                    seed_best_customer, seed_bids or 0)

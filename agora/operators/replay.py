@@ -2,13 +2,13 @@
 
 The plan:
 
-1. Keep one row per ``command_id`` and settle everything that needs no
-   state with joins: malformed kinds, unknown products (broadcast only when
+1. Settle everything that needs no state with joins: malformed kinds, unknown products (broadcast only when
    the product table is small), default listing prices and expiries, and
    whether a bidder is a customer.
 2. Send only commands of eligible products into the fold, hash-partitioned
-   by ``product_id`` and sorted by ``(ts, command_id)`` within partitions, so
-   each product's commands are contiguous and in order. The sort key is a
+   by ``product_id`` and sorted by ``(ts, command_id)`` within partitions,
+   so each product's commands are contiguous and in order, and copies of a
+   command are adjacent (the fold applies the first). The sort key is a
    total order on unique ids, so a re-run task after an executor loss sees
    the same sequence and produces the same outcomes.
 3. The fold (``ledger``) walks each partition with one product's state in
@@ -172,9 +172,13 @@ def prepare_commands(
     Streams de-duplicate upstream within their watermark
     (``deduplicate=False``) and keep the event-time column (``keep_ts``).
     """
-    cmds = unique_commands(commands) if deduplicate else commands
+    # Copies share their product, so commands bound for the fold are
+    # de-duplicated after the fold's own partitioning by product (see
+    # fold_commands); only the refused rows need a shuffle of their own.
+    dedup = unique_commands if deduplicate else (lambda df: df)
+    cmds = commands
     well_formed = F.col("kind").isin(*KINDS) & F.col("product_id").isNotNull()
-    malformed = _stateless(cmds.filter(~well_formed | F.col("kind").isNull()), F.lit("invalid_command"),
+    malformed = _stateless(dedup(cmds.filter(~well_formed | F.col("kind").isNull())), F.lit("invalid_command"),
                            F.lit(None))
 
     if caps is None:
@@ -183,7 +187,7 @@ def prepare_commands(
     valid = cmds.filter(well_formed).join(caps, "product_id", "left")
     eligible = F.col("_eligible").isNotNull()
 
-    ineligible = valid.filter(~eligible)
+    ineligible = dedup(valid.filter(~eligible))
     is_bid = F.col("kind") == "BID"
     is_list = F.col("kind") == "LIST"
     refused = _stateless(
@@ -193,7 +197,7 @@ def prepare_commands(
     )
 
     # customer_id is the customer table's key, so the lookup adds no rows.
-    known = customers.select("customer_id").withColumn("_known", F.lit(True))
+    known = broadcast_if_small(customers.select("customer_id").withColumn("_known", F.lit(True)))
     share = F.when(F.col("make_flag") == F.lit(False), F.lit(BOUGHT_IN_SHARE)).otherwise(
         F.lit(MADE_IN_HOUSE_SHARE)
     )
@@ -244,8 +248,14 @@ def fold_commands(
     def fold(batches):
         return ledger.fold_batches(batches, increment, close_at_cap, auto_close, horizon_us, keep_sold, emit_state)
 
+    # One shuffle by product and one sort: copies of a command (same product,
+    # same ts) end up next to each other and the fold applies only the first.
+    # The width is fixed to the shuffle setting: adaptive coalescing would
+    # merge the small fold input into a few partitions and serialise the
+    # Python fold, which costs CPU per row rather than bytes.
+    width = int(fold_input.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        fold_input.repartition("product_id")
+        fold_input.repartition(width, "product_id")
         .sortWithinPartitions("product_id", "ts_us", "command_id")
         .mapInArrow(fold, ledger.FOLD_OUTPUT_DDL)
     )
@@ -277,7 +287,7 @@ def judge_commands(
     horizon_us = None
     if mode.auto_close:
         horizon_col = F.max("ts") if horizon is None else horizon
-        horizon_us = unique_commands(commands).agg(F.unix_micros(horizon_col).alias("h")).first()["h"]
+        horizon_us = commands.agg(F.unix_micros(horizon_col).alias("h")).first()["h"]
     return fold_commands(fold_input, rules, mode, seeds, horizon_us).unionByName(stateless)
 
 

@@ -44,8 +44,13 @@ _INT_OUTPUTS = {"command_id", "product_id", "customer_id", "auction_id", "stored
                 "winner", "init", "expire_us", "best_id", "bids"}
 
 
+def _plain(value):
+    """A numpy scalar from pandas as the plain Python value, for the state blob."""
+    return value.item() if hasattr(value, "item") else value
+
+
 def _decode(value):
-    return None if value == NULL_LONG else value
+    return None if value == NULL_LONG else _plain(value)
 
 
 def _output_frame(out: dict[str, list]) -> pd.DataFrame:
@@ -70,7 +75,8 @@ def product_state_function(increment: int, close_at_cap: bool, auto_close: bool)
 
     def apply(key, frames, state):
         product = key[0]
-        auction, pending = pickle.loads(state.get[0]) if state.exists else (None, [])
+        saved, pending = pickle.loads(state.get[0]) if state.exists else (None, [])
+        auction = None if saved is None else ledger.Auction.from_tuple(saved)
         for frame in frames:
             for row in frame[names].itertuples(index=False, name=None):
                 pending.append(tuple(_decode(v) if i in nullable else v for i, v in enumerate(row)))
@@ -94,7 +100,8 @@ def product_state_function(increment: int, close_at_cap: bool, auto_close: bool)
         if live is None and not waiting:
             state.remove()
         else:
-            state.update((pickle.dumps((fold.auction, waiting)),))
+            kept = None if fold.auction is None else fold.auction.to_tuple()
+            state.update((pickle.dumps((kept, [tuple(_plain(v) for v in r) for r in waiting])),))
             if wake:
                 state.setTimeoutTimestamp(max(min(wake) - 1, watermark_ms))
         if fold.out["product_id"]:
