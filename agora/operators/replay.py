@@ -235,10 +235,17 @@ def fold_commands(
     mode: Mode = Mode(),
     seeds: DataFrame | None = None,
     horizon_us: int | None = None,
+    width: int | None = None,
+    all_seeds: bool = False,
 ) -> DataFrame:
-    """Run the ordered fold over prepared commands (and seeds), one task per product group."""
+    """Run the ordered fold over prepared commands (and seeds), one task per product group.
+
+    Seeds of products without commands are dropped first unless
+    ``all_seeds`` (or automatic closing, which needs them) keeps them.
+    ``width`` is the number of fold tasks (default: the shuffle setting).
+    """
     if seeds is not None:
-        if not mode.auto_close:
+        if not (mode.auto_close or all_seeds):
             seeds = seeds.join(fold_input.select("product_id").distinct(), "product_id", "left_semi")
         fold_input = fold_input.unionByName(seeds)
     ship_task_code("agora.operators.ledger")
@@ -253,7 +260,7 @@ def fold_commands(
     # The width is fixed to the shuffle setting: adaptive coalescing would
     # merge the small fold input into a few partitions and serialise the
     # Python fold, which costs CPU per row rather than bytes.
-    width = int(fold_input.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    width = width or int(fold_input.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         fold_input.repartition(width, "product_id")
         .sortWithinPartitions("product_id", "ts_us", "command_id")
@@ -313,12 +320,6 @@ def open_seeds(state: DataFrame) -> DataFrame:
     )
 
 
-def untouched_state(previous_state: DataFrame, judged: DataFrame) -> DataFrame:
-    """Previous STATE rows of open auctions whose product this batch's fold did not see."""
-    touched = judged.filter(F.col("kind") == ledger.STATE_KIND).select("product_id")
-    return previous_state.filter(F.col("auction_id").isNotNull()).join(touched, "product_id", "left_anti")
-
-
 def outcomes(judged: DataFrame, columns: list[str] = OUTCOME_COLUMNS) -> DataFrame:
     """The outcome log: one row per command, money back in decimal."""
     return judged.filter(F.col("command_id").isNotNull()).select(
