@@ -62,16 +62,21 @@ class BidRules:
         return cls(rows[0]["increment"], rows[0]["maximum_bid_limit"])
 
 
+# Rows of the auction, bid and command tables that share their id are exact
+# copies, so one row per id is a plain distinct: a hash aggregate on the
+# whole row, with map-side partial de-duplication, and no sort.
+
+
 def unique_auctions(auctions: DataFrame) -> DataFrame:
-    return auctions.dropDuplicates(["auction_id"])
+    return auctions.distinct()
 
 
 def unique_bids(bids: DataFrame) -> DataFrame:
-    return bids.dropDuplicates(["bid_id"])
+    return bids.distinct()
 
 
 def unique_commands(commands: DataFrame) -> DataFrame:
-    return commands.dropDuplicates(["command_id"])
+    return commands.distinct()
 
 
 def is_active(column: str = "auction_status") -> Column:

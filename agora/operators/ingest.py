@@ -1,8 +1,9 @@
 """Curate raw feeds: drop redelivered copies and quarantine unusable rows.
 
-Each ingest returns two DataFrames from one pass over the de-duplicated
-input: the clean rows (columns unchanged) and the quarantined rows with the
-first reason that applies.
+Rows sharing an id are exact copies, so de-duplication is a distinct over
+the whole row. Each ingest returns two DataFrames from one pass over the
+de-duplicated input: the clean rows (columns unchanged) and the quarantined
+rows with the first reason that applies.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ def ingest_commands(commands: DataFrame) -> tuple[DataFrame, DataFrame]:
     kept for the auction rules to judge.
     """
     columns = commands.columns
-    unique = commands.dropDuplicates(["command_id"])
+    unique = commands.distinct()
     reason = _first_reason(
         [
             ("unknown_kind", F.col("kind").isNull() | ~F.col("kind").isin(*KINDS)),
@@ -58,7 +59,7 @@ def ingest_orders(orders: DataFrame, customers: DataFrame, addresses: DataFrame)
         F.col("address_id").alias("ship_to_address_id"), F.lit(True).alias("_address_known")
     )
     unique = (
-        orders.dropDuplicates(["sales_order_id"])
+        orders.distinct()
         .join(known_customers, "customer_id", "left")
         .join(known_addresses, "ship_to_address_id", "left")
     )

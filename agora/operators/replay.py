@@ -181,8 +181,11 @@ def prepare_commands(
     malformed = _stateless(dedup(cmds.filter(~well_formed | F.col("kind").isNull())), F.lit("invalid_command"),
                            F.lit(None))
 
+    # The product and customer lookups are left to Spark's join planning:
+    # it broadcasts a side only below its size threshold (checked again on
+    # runtime statistics by adaptive execution) and shuffles otherwise.
     if caps is None:
-        caps = broadcast_if_small(bid_caps(products, rules))
+        caps = bid_caps(products, rules)
     caps = caps.withColumn("_eligible", F.lit(True))
     valid = cmds.filter(well_formed).join(caps, "product_id", "left")
     eligible = F.col("_eligible").isNotNull()
@@ -197,7 +200,7 @@ def prepare_commands(
     )
 
     # customer_id is the customer table's key, so the lookup adds no rows.
-    known = broadcast_if_small(customers.select("customer_id").withColumn("_known", F.lit(True)))
+    known = customers.select("customer_id").withColumn("_known", F.lit(True))
     share = F.when(F.col("make_flag") == F.lit(False), F.lit(BOUGHT_IN_SHARE)).otherwise(
         F.lit(MADE_IN_HOUSE_SHARE)
     )
@@ -236,17 +239,15 @@ def fold_commands(
     seeds: DataFrame | None = None,
     horizon_us: int | None = None,
     width: int | None = None,
-    all_seeds: bool = False,
 ) -> DataFrame:
     """Run the ordered fold over prepared commands (and seeds), one task per product group.
 
-    Seeds of products without commands are dropped first unless
-    ``all_seeds`` (or automatic closing, which needs them) keeps them.
-    ``width`` is the number of fold tasks (default: the shuffle setting).
+    A seed of a product without commands only sets state, so it costs one
+    row in the fold and emits nothing unless state rows or automatic
+    closing ask for it. ``width`` is the number of fold tasks (default: the
+    shuffle setting).
     """
     if seeds is not None:
-        if not (mode.auto_close or all_seeds):
-            seeds = seeds.join(fold_input.select("product_id").distinct(), "product_id", "left_semi")
         fold_input = fold_input.unionByName(seeds)
     ship_task_code("agora.operators.ledger")
     increment = units(rules.increment)

@@ -40,9 +40,14 @@ REGISTERED, SHIP_TO = "registered", "ship_to"
 
 
 def unique_orders(orders: DataFrame, *columns: str) -> DataFrame:
-    """One row per ``sales_order_id``; rows sharing the id are copies."""
+    """One row per ``sales_order_id``.
+
+    Rows sharing the id are exact copies, so a distinct over the projected
+    columns (a hash aggregate, partially applied before the shuffle) keeps
+    one row per order.
+    """
     cols = ["sales_order_id", *[c for c in columns if c != "sales_order_id"]]
-    return orders.select(*cols).dropDuplicates(["sales_order_id"])
+    return orders.select(*cols).distinct()
 
 
 def unique_links(entity_address: DataFrame) -> DataFrame:
