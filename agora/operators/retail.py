@@ -40,14 +40,13 @@ REGISTERED, SHIP_TO = "registered", "ship_to"
 
 
 def unique_orders(orders: DataFrame, *columns: str) -> DataFrame:
-    """One row per ``sales_order_id``.
+    """One row per ``sales_order_id``; rows sharing the id are copies.
 
-    Rows sharing the id are exact copies, so a distinct over the projected
-    columns (a hash aggregate, partially applied before the shuffle) keeps
-    one row per order.
+    The projected columns are fixed-width, so this stays a hash aggregate
+    keyed by the id, partially applied before the shuffle.
     """
     cols = ["sales_order_id", *[c for c in columns if c != "sales_order_id"]]
-    return orders.select(*cols).distinct()
+    return orders.select(*cols).dropDuplicates(["sales_order_id"])
 
 
 def unique_links(entity_address: DataFrame) -> DataFrame:
