@@ -57,7 +57,7 @@ FOLD_OUTPUT_DDL = (
     "ts_us bigint, event_us bigint, winner bigint, init bigint, expire_us bigint, best_id bigint, bids bigint"
 )
 
-_OUTPUT_FIELDS = [
+OUTPUT_FIELDS = [
     ("command_id", pa.int64()),
     ("kind", pa.string()),
     ("product_id", pa.int64()),
@@ -76,7 +76,7 @@ _OUTPUT_FIELDS = [
     ("best_id", pa.int64()),
     ("bids", pa.int64()),
 ]
-FOLD_OUTPUT = pa.schema(_OUTPUT_FIELDS)
+FOLD_OUTPUT = pa.schema(OUTPUT_FIELDS)
 
 # kind of the rows that carry a product's open auction to the next batch
 STATE_KIND = "STATE"
@@ -146,7 +146,7 @@ class Fold:
         self.product = None
         self.last_command = None
         self.auction: Auction | None = None
-        self.out = {name: [] for name, _ in _OUTPUT_FIELDS}
+        self.out = {name: [] for name, _ in OUTPUT_FIELDS}
 
     # -- output
 
@@ -176,14 +176,14 @@ class Fold:
         if not self.out["product_id"]:
             return None
         batch = pa.RecordBatch.from_arrays(
-            [pa.array(self.out[name], type=dtype) for name, dtype in _OUTPUT_FIELDS], schema=FOLD_OUTPUT
+            [pa.array(self.out[name], type=dtype) for name, dtype in OUTPUT_FIELDS], schema=FOLD_OUTPUT
         )
-        self.out = {name: [] for name, _ in _OUTPUT_FIELDS}
+        self.out = {name: [] for name, _ in OUTPUT_FIELDS}
         return batch
 
     # -- state changes
 
-    def _live(self) -> Auction | None:
+    def live(self) -> Auction | None:
         a = self.auction
         return a if a is not None and a.status == ACTIVE else None
 
@@ -191,8 +191,8 @@ class Fold:
         a.status = SOLD if a.bids else EXPIRED
         return a.status
 
-    def _auto_close(self, until_us: int | None) -> None:
-        a = self._live()
+    def close_due(self, until_us: int | None) -> None:
+        a = self.live()
         if a is not None and until_us is not None and a.due(until_us):
             status = self._close(a, a.expire_us)
             winner = a.best_customer if status == SOLD else None
@@ -201,9 +201,9 @@ class Fold:
 
     def end_product(self) -> None:
         if self.auto_close and self.product is not None:
-            self._auto_close(self.horizon_us)
+            self.close_due(self.horizon_us)
         if self.emit_state and self.product is not None:
-            a = self._live()
+            a = self.live()
             if a is None:
                 # The product was seen and has nothing open: its old seed ends.
                 self._emit(None, STATE_KIND, self.product, None, None, None)
@@ -231,8 +231,8 @@ class Fold:
                                    seed_best_customer, seed_bids or 0)
             return
         if self.auto_close:
-            self._auto_close(ts_us)
-        a = self._live()
+            self.close_due(ts_us)
+        a = self.live()
         emit = self._emit
         if op == BID:
             if a is None:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from agora.functions.joins import broadcast_if_small
 from agora.functions.lineage import materialize
+from agora.functions.money import from_units
 from agora.operators import replay as RP
 from agora.operators.auction import BidRules, bid_caps
 from agora.schemas import AUCTION
@@ -100,6 +101,43 @@ def replay_final_auctions(spark: SparkSession, base_dir: str) -> DataFrame:
     return RP.merge_auctions(None, judged)
 
 
+def replay_final_bids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The final bid table of the plain replay: one row per accepted BID, bid_id = command_id."""
+    return RP.accepted_bids(_replay(spark, base_dir))
+
+
+def customer_bid_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per bidding customer over the replay: BID commands, accepted bids, refusals by reason,
+    accepted amount and auctions won.
+
+    Customers are the non-null customer ids of BID commands (known or not);
+    ``auctions_won`` counts the Sold auctions of the final table they won.
+    """
+    judged = materialize(_replay(spark, base_dir))
+    bids = judged.filter((F.col("kind") == "BID") & F.col("command_id").isNotNull() & F.col("customer_id").isNotNull())
+    reasons = ["too_low", "expired", "no_active_auction", "invalid_product", "invalid_customer"]
+    activity = bids.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("bid_commands"),
+        F.count(F.when(F.col("accepted"), F.lit(1))).alias("accepted_bids"),
+        *[F.count(F.when(F.col("reason") == r, F.lit(1))).alias(r) for r in reasons],
+        from_units(F.sum(F.when(F.col("accepted"), F.col("stored")))).alias("accepted_amount"),
+    )
+    won = (
+        RP.merge_auctions(None, judged)
+        .filter((F.col("auction_status") == "Sold") & F.col("winning_customer_id").isNotNull())
+        .groupBy(F.col("winning_customer_id").alias("customer_id"))
+        .agg(F.count(F.lit(1)).alias("auctions_won"))
+    )
+    return activity.join(won, "customer_id", "left").select(
+        "customer_id",
+        "bid_commands",
+        "accepted_bids",
+        *reasons,
+        "accepted_amount",
+        F.coalesce(F.col("auctions_won"), F.lit(0)).cast("bigint").alias("auctions_won"),
+    )
+
+
 def run_replay(spark: SparkSession, base_dir: str, out_dir: str, close_at_cap: bool = True,
                auto_close: bool = False) -> dict[str, str]:
     """Replay the log once and write the outcome log and final auction and bid tables.

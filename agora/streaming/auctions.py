@@ -55,7 +55,7 @@ def _decode(value):
 
 def _output_frame(out: dict[str, list]) -> pd.DataFrame:
     columns = {}
-    for name, _ in ledger._OUTPUT_FIELDS:
+    for name, _ in ledger.OUTPUT_FIELDS:
         values = out[name]
         if name in _INT_OUTPUTS:
             columns[name] = pd.array(values, dtype="Int64")
@@ -91,8 +91,8 @@ def product_state_function(increment: int, close_at_cap: bool, auto_close: bool)
         for row in ready:
             fold.apply(*row)
         if auto_close and watermark_ms > 0:
-            fold._auto_close(until_us)
-        live = fold._live()
+            fold.close_due(until_us)
+        live = fold.live()
 
         wake = [waiting[0][1] // 1000] if waiting else []
         if auto_close and live is not None and live.expire_us is not None:

@@ -92,3 +92,36 @@ def test_place_bids_snapshot_and_summary(spark, folder):
     expected = sorted(Counter(label(r) for r in outcome.values()).items())
     actual = sorted((r["outcome"], r["commands"]) for r in bidding.bid_outcome_summary(spark, base).collect())
     assert actual == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.001"])
+def test_replay_bids_and_customer_activity(spark, folder):
+    from collections import defaultdict
+    from decimal import Decimal
+
+    base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    out, auctions, bids = model.replay(base)
+    bid_cols = ["bid_id", "auction_id", "customer_id", "bid_amount", "bid_date"]
+    check(spark_set(bidding.replay_final_bids(spark, base), bid_cols), as_set(bids.values(), bid_cols))
+
+    customer_of = {c["command_id"]: c["customer_id"] for c in model.rows(base, "auction_command")}
+    reasons = ["too_low", "expired", "no_active_auction", "invalid_product", "invalid_customer"]
+    acc = defaultdict(lambda: dict(bid_commands=0, accepted_bids=0, accepted_amount=None,
+                                   auctions_won=0, **{r: 0 for r in reasons}))
+    for r in out.values():
+        customer = customer_of[r["command_id"]]
+        if r["kind"] != "BID" or customer is None:
+            continue
+        a = acc[customer]
+        a["bid_commands"] += 1
+        if r["accepted"]:
+            a["accepted_bids"] += 1
+            a["accepted_amount"] = (a["accepted_amount"] or Decimal(0)) + r["stored_amount"]
+        elif r["reason"] in reasons:
+            a[r["reason"]] += 1
+    for auction in auctions.values():
+        if auction["auction_status"] == "Sold" and auction["winning_customer_id"] in acc:
+            acc[auction["winning_customer_id"]]["auctions_won"] += 1
+    cols = ["customer_id", "bid_commands", "accepted_bids", *reasons, "accepted_amount", "auctions_won"]
+    expected = as_set([dict(customer_id=c, **v) for c, v in acc.items()], cols)
+    check(spark_set(bidding.customer_bid_activity(spark, base), cols), expected)
