@@ -99,3 +99,23 @@ def latest_bid(spark: SparkSession, base_dir: str) -> DataFrame:
     """The latest bid on each product's current Active auction."""
     t = Tables(spark, base_dir)
     return A.latest_bid(t.bid, t.auction)
+
+
+def write_remove_products(spark: SparkSession, base_dir: str, out_dir: str) -> str:
+    """Write the auction snapshot after the CANCEL requests."""
+    return write_table(remove_products(spark, base_dir), out_dir)
+
+
+def write_set_expiry(spark: SparkSession, base_dir: str, changes: DataFrame, out_dir: str) -> str:
+    """Write the auction snapshot after (product_id, new_expire_date) expiry changes."""
+    return write_table(A.set_expiry(Tables(spark, base_dir).auction, changes), out_dir)
+
+
+def write_purge_products(spark: SparkSession, base_dir: str, product_ids: DataFrame, out_dir: str) -> dict[str, str]:
+    """Write the auction and bid tables left after purging the given products."""
+    t = Tables(spark, base_dir)
+    auctions, bids = A.purge_products(t.auction, t.bid, product_ids)
+    return {
+        "auction": write_table(auctions, os.path.join(out_dir, "auction")),
+        "bid": write_table(bids, os.path.join(out_dir, "bid")),
+    }

@@ -14,7 +14,7 @@ from agora.operators import replay as RP
 from agora.operators.auction import BidRules, bid_caps
 from agora.schemas import AUCTION
 from agora.sources import Tables
-from agora.sources.sinks import write_table
+from agora.sources.sinks import current_version, new_version, publish, write_table
 
 
 def _place(spark: SparkSession, base_dir: str, close_at_cap: bool) -> DataFrame:
@@ -58,19 +58,31 @@ def bid_outcome_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_place_bids(spark: SparkSession, base_dir: str, out_dir: str, close_at_cap: bool = True) -> dict[str, str]:
-    """Judge the batch once and write its outcome log, the grown bid table and the merged auctions.
+    """Judge the batch once and publish its outcome log, the grown bid table and the merged auctions.
 
-    All three are written from one checkpointed judgement, under one new
-    folder, so readers switch to the batch's bids and auctions together.
+    The three tables are written under a new version folder and published
+    together (``sinks.publish``), so readers see the batch's bids and
+    auctions at the same moment or not at all.
     """
     t = Tables(spark, base_dir)
     judged = materialize(_place(spark, base_dir, close_at_cap))
-    bids = t.bid.unionByName(RP.accepted_bids(judged))
-    return {
-        "outcomes": write_table(RP.outcomes(judged, RP.BID_OUTCOME_COLUMNS), os.path.join(out_dir, "outcome")),
-        "bid": write_table(bids, os.path.join(out_dir, "bid")),
-        "auction": write_table(RP.merge_auctions(t.auction, judged), os.path.join(out_dir, "auction")),
+    version = new_version()
+    folder = os.path.join(out_dir, version)
+    paths = {
+        "outcomes": write_table(RP.outcomes(judged, RP.BID_OUTCOME_COLUMNS), os.path.join(folder, "outcome")),
+        "bid": write_table(t.bid.unionByName(RP.accepted_bids(judged)), os.path.join(folder, "bid")),
+        "auction": write_table(RP.merge_auctions(t.auction, judged), os.path.join(folder, "auction")),
     }
+    publish(spark, out_dir, version)
+    return paths
+
+
+def published_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """Table ``name`` ('outcome', 'bid' or 'auction') of the last published bid batch."""
+    version = current_version(spark, out_dir)
+    if version is None:
+        raise FileNotFoundError(f"no published batch in {out_dir}")
+    return spark.read.parquet(os.path.join(out_dir, version, name))
 
 
 def _replay(spark: SparkSession, base_dir: str, close_at_cap: bool = True, auto_close: bool = False) -> DataFrame:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from agora.operators import retail
 from agora.sources import Tables
+from agora.sources.sinks import write_table
 
 
 def channel_sales(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -96,3 +99,14 @@ def attribution_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
 def site_selection_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """The final store-site report set as one tagged table."""
     return retail.site_selection_report(Tables(spark, base_dir))
+
+
+def write_market_gap_ranking(spark: SparkSession, base_dir: str, out_dir: str) -> str:
+    """Write the ranking as a table; a rerun replaces it."""
+    return write_table(market_gap_ranking(spark, base_dir), os.path.join(out_dir, "market_gap_ranking"))
+
+
+def write_site_selection_reports(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, str]:
+    """Write each of the four store-site reports as its own table; reruns replace them."""
+    reports = retail.site_selection_reports(Tables(spark, base_dir))
+    return {name: write_table(df, os.path.join(out_dir, name)) for name, df in reports.items()}
