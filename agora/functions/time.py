@@ -12,7 +12,18 @@ def round_to_second(col: Column) -> Column:
 
 
 def add_days(col: Column, days: int | Column) -> Column:
-    return F.timestamp_add("DAY", days if isinstance(days, Column) else F.lit(days), col)
+    """``col`` plus whole days of 24 hours, whatever the session time zone."""
+    hours = (days if isinstance(days, Column) else F.lit(days)) * F.lit(24)
+    return F.timestamp_add("HOUR", hours, col)
+
+
+MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_day(col: Column) -> Column:
+    """The UTC calendar day of a timestamp as ``yyyy-MM-dd``, whatever the session time zone."""
+    days = F.floor(F.unix_micros(col) / F.lit(MICROS_PER_DAY)).cast("int")
+    return F.date_format(F.date_from_unix_date(days), "yyyy-MM-dd")
 
 
 def utc(ts: str) -> Column:
