@@ -46,6 +46,9 @@ from agora.operators.auction import (
 from agora.schemas import AUCTION, MONEY
 
 _MIN_LONG = -(2**63)
+# Fold tasks per core, at most: enough to balance, few enough to keep the
+# per-task start-up of the Python workers small.
+FOLD_WAVES = 4
 _OP = {"LIST": ledger.LIST, "BID": ledger.BID, "CANCEL": ledger.CANCEL, "CLOSE": ledger.CLOSE}
 
 OUTCOME_COLUMNS = [
@@ -258,10 +261,14 @@ def fold_commands(
 
     # One shuffle by product and one sort: copies of a command (same product,
     # same ts) end up next to each other and the fold applies only the first.
-    # The width is fixed to the shuffle setting: adaptive coalescing would
-    # merge the small fold input into a few partitions and serialise the
-    # Python fold, which costs CPU per row rather than bytes.
-    width = width or int(fold_input.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # The width is fixed (the shuffle setting, at most a few waves of the
+    # cluster's cores): adaptive coalescing would merge a small fold input
+    # into a few partitions and serialise the Python fold, whose cost is CPU
+    # per row rather than bytes.
+    spark = fold_input.sparkSession
+    width = width or min(
+        int(spark.conf.get("spark.sql.shuffle.partitions")), FOLD_WAVES * spark.sparkContext.defaultParallelism
+    )
     return (
         fold_input.repartition(width, "product_id")
         .sortWithinPartitions("product_id", "ts_us", "command_id")

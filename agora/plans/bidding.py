@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from agora.functions.joins import broadcast_if_small
 from agora.functions.lineage import materialize
 from agora.functions.money import from_units
+from agora.functions.time import utc_day
 from agora.operators import replay as RP
 from agora.operators.auction import BidRules, bid_caps
 from agora.schemas import AUCTION
@@ -150,6 +151,35 @@ def customer_bid_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def daily_auction_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per UTC day of the replay: listings, bids accepted and refused, accepted amount,
+    and auctions sold, expired and cancelled that day.
+
+    One row per day with at least one command; a single aggregation over
+    the outcome log (partial per map task, so busy days cost no more).
+    """
+    judged = _replay(spark, base_dir).filter(F.col("command_id").isNotNull())
+    accepted = F.col("accepted")
+    kind = F.col("kind")
+
+    def count_if(condition):
+        return F.count(F.when(condition, F.lit(1)))
+
+    return (
+        judged.groupBy(utc_day(F.timestamp_micros("ts_us")).alias("day"))
+        .agg(
+            F.count(F.lit(1)).alias("commands"),
+            count_if((kind == "LIST") & accepted).alias("listings"),
+            count_if((kind == "BID") & accepted).alias("bids_accepted"),
+            count_if((kind == "BID") & ~accepted).alias("bids_refused"),
+            from_units(F.sum(F.when((kind == "BID") & accepted, F.col("stored")))).alias("accepted_amount"),
+            count_if(accepted & (F.col("status_after") == "Sold")).alias("sold"),
+            count_if(accepted & (F.col("status_after") == "Expired")).alias("expired"),
+            count_if(accepted & (F.col("status_after") == "Cancelled")).alias("cancelled"),
+        )
+    )
+
+
 def run_replay(spark: SparkSession, base_dir: str, out_dir: str, close_at_cap: bool = True,
                auto_close: bool = False) -> dict[str, str]:
     """Replay the log once and write the outcome log and final auction and bid tables.

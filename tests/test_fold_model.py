@@ -125,3 +125,30 @@ def test_replay_bids_and_customer_activity(spark, folder):
     cols = ["customer_id", "bid_commands", "accepted_bids", *reasons, "accepted_amount", "auctions_won"]
     expected = as_set([dict(customer_id=c, **v) for c, v in acc.items()], cols)
     check(spark_set(bidding.customer_bid_activity(spark, base), cols), expected)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_daily_auction_activity(spark, folder):
+    from collections import defaultdict
+    from decimal import Decimal
+
+    base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    out, _, _ = model.replay(base)
+    ts_of = {c["command_id"]: c["ts"] for c in model.rows(base, "auction_command")}
+    days = defaultdict(lambda: dict(commands=0, listings=0, bids_accepted=0, bids_refused=0, accepted_amount=None,
+                                    sold=0, expired=0, cancelled=0))
+    for r in out.values():
+        d = days[ts_of[r["command_id"]].strftime("%Y-%m-%d")]
+        d["commands"] += 1
+        if r["kind"] == "LIST" and r["accepted"]:
+            d["listings"] += 1
+        if r["kind"] == "BID":
+            d["bids_accepted" if r["accepted"] else "bids_refused"] += 1
+            if r["accepted"]:
+                d["accepted_amount"] = (d["accepted_amount"] or Decimal(0)) + r["stored_amount"]
+        if r["accepted"] and r["status_after"] in ("Sold", "Expired", "Cancelled"):
+            d[r["status_after"].lower()] += 1
+    cols = ["day", "commands", "listings", "bids_accepted", "bids_refused", "accepted_amount", "sold", "expired",
+            "cancelled"]
+    expected = as_set([dict(day=k, **v) for k, v in days.items()], cols)
+    check(spark_set(bidding.daily_auction_activity(spark, base), cols), expected)
