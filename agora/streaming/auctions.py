@@ -183,14 +183,15 @@ def run_auction_stream(
         )
         judged = judged_stream(spark, stream, products, customers, delay, close_at_cap=close_at_cap,
                                auto_close=auto_close)
-        query = (
-            judged.writeStream.format("parquet")
-            .option("path", sink)
-            .option("checkpointLocation", checkpoint)
-            .outputMode("append")
-            .trigger(availableNow=True)
-            .start()
-        )
+        with sources.state_width(spark):
+            query = (
+                judged.writeStream.format("parquet")
+                .option("path", sink)
+                .option("checkpointLocation", checkpoint)
+                .outputMode("append")
+                .trigger(availableNow=True)
+                .start()
+            )
         query.awaitTermination()
         return sum(
             op.get("numRowsDroppedByWatermark", 0)

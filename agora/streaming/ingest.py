@@ -28,8 +28,9 @@ def _batch_path(root: str, batch_id: int) -> str:
     return os.path.join(root, f"batch_id={batch_id}")
 
 
-def _run(query_builder, checkpoint: str) -> list[dict]:
-    query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def _run(spark: SparkSession, query_builder, checkpoint: str) -> list[dict]:
+    with sources.state_width(spark):
+        query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     return query.recentProgress
 
@@ -69,7 +70,7 @@ def run_command_ingest(
     def split(df: DataFrame):
         return I.ingest_commands(df.select(*schemas.AUCTION_COMMAND.fieldNames()))
 
-    _run(stream.writeStream.foreachBatch(_split_writer(split, clean_dir, quarantine_dir)),
+    _run(spark, stream.writeStream.foreachBatch(_split_writer(split, clean_dir, quarantine_dir)),
          os.path.join(out_dir, "_checkpoint"))
     return {"clean": clean_dir, "quarantine": quarantine_dir}
 
@@ -89,7 +90,7 @@ def run_order_ingest(
     def split(df: DataFrame):
         return I.ingest_orders(df, customers, addresses)
 
-    _run(stream.writeStream.foreachBatch(_split_writer(split, clean_dir, quarantine_dir)),
+    _run(spark, stream.writeStream.foreachBatch(_split_writer(split, clean_dir, quarantine_dir)),
          os.path.join(out_dir, "_checkpoint"))
     return {"clean": clean_dir, "quarantine": quarantine_dir}
 
@@ -143,6 +144,7 @@ def run_city_sales(spark: SparkSession, source_dir: str, t, out_dir: str) -> str
 
     stream = sources.table_stream(spark, source_dir, "order_header")
     _run(
+        spark,
         city_sales_stream(stream, t).writeStream.outputMode("complete").foreachBatch(write),
         os.path.join(out_dir, "_checkpoint"),
     )

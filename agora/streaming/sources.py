@@ -62,3 +62,33 @@ def with_end_marker(spark: SparkSession, stream: DataFrame, marker_dir: str, nam
     """``stream`` plus the marker stream, with the ``end_of_input`` flag column."""
     markers = spark.readStream.schema(_marker_schema(name)).parquet(marker_dir)
     return stream.withColumn(END_OF_INPUT, F.lit(False)).unionByName(markers)
+
+
+# State partitions per core, at most, for a stream started by this library.
+STATE_WAVES = 4
+
+
+class state_width:
+    """Start streaming queries with at most a few waves of the cluster's cores as state partitions.
+
+    A stateful stream fixes its number of state partitions when it first
+    starts (restarts keep the number in the checkpoint); each micro-batch
+    runs one task per partition and operator. The session's shuffle setting
+    is lowered to ``STATE_WAVES`` per core while queries start inside this
+    block, then restored.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.previous = None
+
+    def __enter__(self):
+        conf = self.spark.conf
+        self.previous = conf.get("spark.sql.shuffle.partitions")
+        cap = STATE_WAVES * self.spark.sparkContext.defaultParallelism
+        conf.set("spark.sql.shuffle.partitions", str(min(int(self.previous), cap)))
+        return self
+
+    def __exit__(self, *exc):
+        self.spark.conf.set("spark.sql.shuffle.partitions", self.previous)
+        return False
