@@ -64,12 +64,13 @@ def with_end_marker(spark: SparkSession, stream: DataFrame, marker_dir: str, nam
     return stream.withColumn(END_OF_INPUT, F.lit(False)).unionByName(markers)
 
 
-# State partitions per core, at most, for a stream started by this library.
-STATE_WAVES = 4
+# State partitions per core, at most, for a stream started by this library:
+# one wave, so each micro-batch runs one task per core and operator.
+STATE_WAVES = 1
 
 
 class state_width:
-    """Start streaming queries with at most a few waves of the cluster's cores as state partitions.
+    """Start streaming queries with at most one state partition per core of the cluster.
 
     A stateful stream fixes its number of state partitions when it first
     starts (restarts keep the number in the checkpoint); each micro-batch
