@@ -207,17 +207,26 @@ def channel_sales(t, country: str = UNITED_STATES) -> DataFrame:
     return result
 
 
-def top_resellers(t, n: int = 30, country: str = UNITED_STATES) -> DataFrame:
-    """The n largest reseller (store, city, state) groups by registered address.
+def reseller_groups(t, country: str = UNITED_STATES) -> DataFrame:
+    """Registered reseller sales per (store_id, store_name, city, state) as total_sales.
 
-    A store with addresses in two cities forms two groups. Ties at the cut
-    go to the smaller store_id, then city, then state.
+    The one store-level aggregate behind the top-reseller list and the
+    per-city reseller sums, so both reuse the same plan.
     """
-    groups = (
+    return (
         channel_links(t, RESELLER, REGISTERED, country)
         .groupBy("store_id", "store_name", "city", "state")
         .agg(money_sum(F.col("sales")).alias("total_sales"))
     )
+
+
+def top_resellers(t, n: int = 30, country: str = UNITED_STATES) -> DataFrame:
+    """The n largest reseller (store, city, state) groups by registered address.
+
+    A store with addresses in two cities forms two groups. Ties at the cut
+    go to the smaller store_id, then city, then state.
+    """
+    groups = reseller_groups(t, country)
     return groups.orderBy(
         F.desc_nulls_last("total_sales"), F.asc("store_id"), F.asc("city"), F.asc("state")
     ).limit(n)
@@ -238,8 +247,16 @@ def online_sales_by_city(t, country: str = UNITED_STATES) -> DataFrame:
 
 
 def reseller_sales_by_city(t, country: str = UNITED_STATES) -> DataFrame:
-    """Reseller sales per city, by the stores' registered addresses."""
-    return sales_by_city(t, RESELLER, REGISTERED, country, name="reseller_sales")
+    """Reseller sales per city, by the stores' registered addresses.
+
+    Rolled up from the store-level groups: a sum of group sums (nulls
+    ignored) equals the sum over the orders' links.
+    """
+    return (
+        reseller_groups(t, country)
+        .groupBy("city", "state")
+        .agg(money_sum(F.col("total_sales")).alias("reseller_sales"))
+    )
 
 
 def excluded_cities(t, n: int = 30, country: str = UNITED_STATES) -> DataFrame:
