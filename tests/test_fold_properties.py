@@ -97,3 +97,45 @@ def test_auto_close_matches_model_and_sweep_is_idempotent(spark, rows):
     once = auction.A.close_expired(final, bids, utc("2025-02-01 00:00:00"))
     twice = auction.A.close_expired(once, bids, utc("2025-02-01 00:00:00"))
     assert spark_set(once, AUCTION_COLS) == spark_set(twice, AUCTION_COLS)
+
+
+@st.composite
+def snapshots(draw):
+    """Made-up auction and bid snapshots with the faults real snapshots carry."""
+    auctions = []
+    for i in range(draw(st.integers(min_value=0, max_value=6))):
+        auctions.append(dict(
+            auction_id=10 + i,
+            product_id=draw(st.sampled_from([1, 1, 2, 3, 9])),
+            initial_bid_price=draw(st.decimals(min_value=0, max_value=50, places=2)),
+            expire_date=None if draw(st.booleans()) else START + dt.timedelta(hours=draw(st.integers(0, 24 * 12))),
+            auction_status=draw(st.sampled_from(["Active", "Active", "active", "Sold", "Open"])),
+            listed_date=START - dt.timedelta(days=1),
+            updated_date=None,
+            winning_customer_id=None,
+        ))
+    bids = []
+    for i in range(draw(st.integers(min_value=0, max_value=8))):
+        bids.append(dict(
+            bid_id=500 + i,
+            auction_id=draw(st.sampled_from([a["auction_id"] for a in auctions] or [99])),
+            customer_id=draw(st.sampled_from([1, 2, -1])),
+            bid_amount=draw(st.one_of(st.none(), st.decimals(min_value=0, max_value=45, places=2))),
+            bid_date=START - dt.timedelta(hours=1),
+        ))
+    return auctions, bids
+
+
+@SETTINGS
+@given(rows=command_logs(), snapshot=snapshots(), close_at_cap=st.booleans())
+def test_place_bids_matches_model(spark, rows, snapshot, close_at_cap):
+    from test_fold_model import BID_COLS
+
+    folder = write_tables(rows)
+    auctions, bids = snapshot
+    for name, data in (("auction", auctions), ("bid", bids)):
+        schema = pa.schema([(f.name, _arrow(f.dataType)) for f in schemas.TABLES[name].fields])
+        pq.write_table(pa.Table.from_pylist(data, schema=schema), os.path.join(folder, f"{name}.parquet"))
+    job = bidding.place_bids if close_at_cap else bidding.place_bids_open_cap
+    expected = as_set(model.place_bids(folder, close_at_cap).values(), BID_COLS)
+    check(spark_set(job(spark, folder), BID_COLS), expected)
