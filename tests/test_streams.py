@@ -85,3 +85,9 @@ def test_order_ingest_stream_in_batches(spark, base):
 def test_city_sales_stream(spark, base):
     expected = duck_rows(duck(base), reference_sql("stream_city_sales"))
     assert_same(rows_of(streams.stream_city_sales(spark, base)), expected)
+
+
+def test_auction_stream_on_odd_tables(spark):
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    out_rows, _, _ = model.replay(odd)
+    check(spark_set(streams.stream_auctions(spark, odd), OUT_COLS), as_set(out_rows.values(), OUT_COLS))
