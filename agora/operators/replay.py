@@ -23,7 +23,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from agora.functions.joins import broadcast_if_small
 from agora.functions.shipping import ship_task_code
 from agora.functions.money import BOUGHT_IN_SHARE, MADE_IN_HOUSE_SHARE, from_units, to_money, to_units, units
 from agora.functions.time import add_days, round_to_second

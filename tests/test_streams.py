@@ -8,7 +8,7 @@ import pytest
 
 import model
 from agora.operators import replay as RP
-from agora.plans import bidding, quality, streams
+from agora.plans import quality, streams
 from agora.plans.reference_sql import reference_sql
 from agora.sources import Tables
 from agora.streaming import auctions as SA
