@@ -377,9 +377,15 @@ def auction_status(auctions: DataFrame, product_ids: DataFrame) -> DataFrame:
     )
 
 
-def active_auction_bids(bids: DataFrame, auctions: DataFrame) -> DataFrame:
-    """Bids on each product's current auction; expiry is not checked."""
+def active_auction_bids(bids: DataFrame, auctions: DataFrame, product_ids: DataFrame | None = None) -> DataFrame:
+    """Bids on each product's current auction; expiry is not checked.
+
+    ``product_ids`` (a DataFrame with ``product_id``) limits the result to
+    those products' current auctions.
+    """
     current = current_auctions(auctions).select("product_id", "auction_id")
+    if product_ids is not None:
+        current = current.join(product_ids.select("product_id").distinct(), "product_id", "left_semi")
     return unique_bids(bids).join(current, "auction_id").select(
         "product_id", "auction_id", "bid_id", "customer_id", "bid_amount", "bid_date"
     )

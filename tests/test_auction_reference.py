@@ -31,3 +31,15 @@ def test_matches_reference_sql(spark, name, folder):
     expected = duck_rows(duck(base), reference_sql(name))
     assert len(expected) > 0
     assert_same(rows_of(df), expected)
+
+
+def test_active_auction_bids_for_some_products(spark):
+    from agora.operators import auction as A
+    from agora.sources import Tables
+
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    t = Tables(spark, base)
+    every = A.active_auction_bids(t.bid, t.auction)
+    wanted = every.select("product_id").distinct().orderBy("product_id").limit(3)
+    some = A.active_auction_bids(t.bid, t.auction, wanted)
+    assert rows_of(some) == rows_of(every.join(wanted, "product_id", "left_semi"))
