@@ -35,7 +35,6 @@ from agora.operators.auction import (
     LISTING_DAYS,
     SOLD,
     BidRules,
-    auction_winners,
     bid_caps,
     current_auctions,
     unique_auctions,
@@ -124,15 +123,30 @@ def _stateless(df: DataFrame, reason: Column, error_code: Column) -> DataFrame:
 def snapshot_seeds(auctions: DataFrame, bids: DataFrame) -> DataFrame:
     """Fold seeds from a snapshot: each product's current auction and its bid state."""
     current = current_auctions(auctions).select("product_id", "auction_id", "initial_bid_price", "expire_date")
+    # One aggregate gives the high bid, the bid count and the best bid (largest
+    # amount, then smallest bid_id; a null amount ranks below every number).
+    best = F.max(
+        F.struct(
+            F.col("bid_amount").isNotNull().alias("has_amount"),
+            F.coalesce(F.col("bid_amount"), F.lit(0).cast(MONEY)).alias("amount"),
+            (-F.col("bid_id")).alias("neg_bid_id"),
+            F.col("bid_id"),
+            F.col("customer_id"),
+            F.col("bid_amount"),
+        )
+    )
     stats = unique_bids(bids).groupBy("auction_id").agg(
-        F.max("bid_amount").alias("high"), F.count(F.lit(1)).alias("bids")
+        F.max("bid_amount").alias("high"), F.count(F.lit(1)).alias("bids"), best.alias("best")
+    ).select(
+        "auction_id",
+        "high",
+        "bids",
+        F.col("best.bid_id").alias("best_id"),
+        F.col("best.customer_id").alias("best_customer"),
+        F.col("best.bid_amount").alias("best_amount"),
     )
-    best = auction_winners(bids).select("auction_id", F.col("bid_id").alias("best_id"),
-                                        F.col("customer_id").alias("best_customer"),
-                                        F.col("bid_amount").alias("best_amount"))
     return (
         current.join(stats, "auction_id", "left")
-        .join(best, "auction_id", "left")
         .select(
             "product_id",
             F.lit(_MIN_LONG).alias("ts_us"),
