@@ -1,39 +1,33 @@
-"""Cut lineage by checkpointing to the cluster's shared checkpoint folder."""
+"""Intermediate tables in the folder that all machines of the cluster share."""
 
 from __future__ import annotations
 
-import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; on local masters one is made if unset.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder for intermediate tables: ``spark.checkpoint.dir``, else one in the warehouse.
 
-    On a cluster the folder must be shared storage named by the deployment
-    (``spark.checkpoint.dir``); a machine-local folder would lose the
-    checkpoint with its executor, so an unset folder is an error there.
+    Both are shared by the driver and all executors, so what is written
+    there outlives any executor.
     """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir()
-    if sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="agora-checkpoint-"))
-        return sc.getCheckpointDir()
-    raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and read it back from the checkpoint folder.
-
-    Used after the sequential auction fold, whose result feeds several
-    outputs: the fold runs once, survives executor loss through the reliable
-    checkpoint, and later stages start from the saved rows.
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (named or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/intermediate").rstrip("/")
+
+
+def run_folder(spark: SparkSession, name: str) -> str:
+    """A path in the shared folder that no other run uses; nothing is created yet."""
+    return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+    """Compute ``df`` once and read it back from a Parquet table in the shared folder.
+
+    For results that several later steps use: they start from the written
+    rows, read only the columns they need, and survive lost executors.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

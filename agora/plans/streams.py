@@ -7,14 +7,11 @@ executor loss, then returns the final table read back from the sink.
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agora.functions.joins import broadcast_if_small
-from agora.functions.lineage import ensure_checkpoint_dir
+from agora.functions.lineage import run_folder
 from agora.functions.money import lit_money
 from agora.operators import replay as RP
 from agora.operators.auction import ACTIVE, BidRules, bid_caps
@@ -24,13 +21,9 @@ from agora.streaming import auctions as SA
 from agora.streaming import ingest as SI
 
 
-def _run_dir(spark: SparkSession, name: str) -> str:
-    return os.path.join(ensure_checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex}")
-
-
 def _auction_stream(spark: SparkSession, base_dir: str, name: str, auto_close: bool = False) -> DataFrame:
     t = Tables(spark, base_dir)
-    out_dir = _run_dir(spark, name)
+    out_dir = run_folder(spark, name)
     SA.run_auction_stream(spark, base_dir, t.product, t.sales_customer, out_dir, auto_close=auto_close)
     return SA.read_judged(spark, out_dir)
 
@@ -73,18 +66,18 @@ def stream_bid_quotes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_ingest_commands(spark: SparkSession, base_dir: str) -> DataFrame:
     """The clean command table written by the streaming ingest."""
-    paths = SI.run_command_ingest(spark, base_dir, _run_dir(spark, "stream-ingest-commands"))
+    paths = SI.run_command_ingest(spark, base_dir, run_folder(spark, "stream-ingest-commands"))
     return SI.read_batches(spark, paths["clean"], AUCTION_COMMAND)
 
 
 def stream_order_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """The curated order table written by the streaming ingest."""
     t = Tables(spark, base_dir)
-    paths = SI.run_order_ingest(spark, base_dir, t.sales_customer, t.address, _run_dir(spark, "stream-order-ingest"))
+    paths = SI.run_order_ingest(spark, base_dir, t.sales_customer, t.address, run_folder(spark, "stream-order-ingest"))
     return SI.read_batches(spark, paths["clean"], ORDER_HEADER)
 
 
 def stream_city_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running ship-to online and reseller sales per city after the order stream."""
-    target = SI.run_city_sales(spark, base_dir, Tables(spark, base_dir), _run_dir(spark, "stream-city-sales"))
+    target = SI.run_city_sales(spark, base_dir, Tables(spark, base_dir), run_folder(spark, "stream-city-sales"))
     return spark.read.parquet(target)

@@ -81,7 +81,7 @@ def product_state_function(increment: int, close_at_cap: bool, auto_close: bool)
             for row in frame[names].itertuples(index=False, name=None):
                 pending.append(tuple(_decode(v) if i in nullable else v for i, v in enumerate(row)))
         watermark_ms = max(state.getCurrentWatermarkMs(), 0)
-        until_us = watermark_ms * 1000 + 999
+        until_us = watermark_ms * 1000
         pending.sort(key=lambda r: (r[1], r[2]))
         ready = [r for r in pending if r[1] <= until_us]
         waiting = [r for r in pending if r[1] > until_us]
@@ -201,11 +201,12 @@ def run_auction_stream(
 
     late = run_once()
     if finish:
-        last = spark.read.schema(sources.schemas.AUCTION_COMMAND).option(
-            "pathGlobFilter", "auction_command*.parquet"
-        ).parquet(source_dir).agg(F.max("ts")).first()[0]
+        commands = spark.read.schema(sources.schemas.AUCTION_COMMAND).parquet(
+            sources.table_glob(source_dir, "auction_command")
+        )
+        last = commands.agg(F.max("ts")).first()[0]
         if last is not None:
-            sources.append_end_marker(spark, marker_dir, "auction_command", "ts", last + delay)
+            sources.append_end_marker(spark, marker_dir, "auction_command", "ts", last + delay + dt.timedelta(milliseconds=1))
             late += run_once()
     return {"judged": sink, "late_rows": late}
 

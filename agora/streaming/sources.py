@@ -20,12 +20,17 @@ from agora import schemas
 END_OF_INPUT = "end_of_input"
 
 
+def table_glob(base_dir: str, name: str) -> str:
+    """Matches a table whether it is one file or a folder of part files."""
+    return f"{base_dir.rstrip('/')}/{name}*.parquet"
+
+
 def table_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The files of table ``name`` in ``base_dir`` as a stream, with its declared schema."""
-    reader = spark.readStream.schema(schemas.TABLES[name]).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(base_dir)
+    return reader.parquet(table_glob(base_dir, name))
 
 
 def _marker_schema(name: str) -> T.StructType:
