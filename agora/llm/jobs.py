@@ -11,6 +11,7 @@ from agora.functions.lineage import run_folder
 from agora.llm import (
     chat_format,
     decontamination,
+    ngram_join,
     page_text,
     piece_encoding,
     quality_classifier,
@@ -136,3 +137,8 @@ def chat_digests(records: DataFrame, id_col: str = "conv_id") -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The visible text of every web page, with lists and tables laid out."""
     return page_text.extract(table(spark, folder, "pages"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose five-word shingles overlap by 80 % or more."""
+    return ngram_join.groups(table(spark, folder, "documents"))

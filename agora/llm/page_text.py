@@ -194,8 +194,7 @@ def visible_text(page: str | None) -> str:
                 at = stop
     while len(stack) > 1:
         _close(stack)
-    return "\n".join(_lines(stack[0].parts)).strip("
-")
+    return "\n".join(_lines(stack[0].parts)).strip("\n")
 
 
 def _say(element: Element, text: str) -> None:
