@@ -11,8 +11,8 @@ before the sets themselves are compared.
    count once. Shingles that a single set has are dropped at once.
 3. Compare every set with one leading set for each shared shingle. This joins
    large groups of near copies with few comparisons.
-4. Compare all pairs that share an indexed shingle and still lie in different
-   groups. No link between groups can be missing after that.
+4. Compare pairs that share an indexed shingle and still lie in different
+   groups: first a share of them, then all that are left. No link between groups can be missing after that.
 """
 
 from __future__ import annotations
@@ -31,9 +31,10 @@ from agora.llm import segments as sg
 from agora.llm.components import components
 
 WIDTH = 5
-COMMON = 48  # texts that hold a shingle, from which on it counts as common
-MAX_COMMON = 500_000
+COMMON = 3  # texts that hold a shingle, from which on it counts as common
+MAX_COMMON = 2_000_000
 FLUSH = 1 << 21
+SHARES = (32, 4, 1)  # of the pairs between groups, one in so many; the last takes all
 _TOKEN = np.uint64((1 << 52) - 1)
 
 
@@ -91,7 +92,7 @@ def common_shingles(docs: DataFrame, text_col: str, parts: int) -> tuple[np.ndar
         tokens, where = np.unique(tokens, return_inverse=True)
         sums = np.bincount(where, counts, len(tokens))
         often = sums >= COMMON
-        level = np.log2(sums[often] / COMMON).astype(np.int32) + 1
+        level = np.minimum(np.log2(sums[often] / COMMON).astype(np.int32) + 1, 31)
         yield pa.RecordBatch.from_arrays([pa.array(tokens[often].astype(np.int64)), pa.array(level)], ["token", "level"])
 
     counted = docs.select(text_col).mapInArrow(count, "part int, tokens binary, counts binary")
@@ -99,7 +100,7 @@ def common_shingles(docs: DataFrame, text_col: str, parts: int) -> tuple[np.ndar
     sizes = dict(often.groupBy("level").count().collect())
     least = min((k for k in sizes if sum(n for j, n in sizes.items() if j >= k) <= MAX_COMMON), default=99)
     chosen = often.filter(F.col("level") >= least).orderBy("token").toArrow()
-    return (chosen.column("token").to_numpy().astype("<u4"), chosen.column("level").to_numpy().astype(np.uint64))
+    return (chosen.column("token").to_numpy().astype("<u4"), chosen.column("level").to_numpy().astype(np.uint8))
 
 
 def _gathered(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -122,12 +123,12 @@ class Orders:
     """Total orders of shingles that put common ones last."""
 
     def __init__(self, common: np.ndarray, level: np.ndarray):
-        self.common, self.level = np.append(common, np.uint32(2**32 - 1)), np.append(level, np.uint64(0))
+        self.common, self.level = np.append(common, np.uint32(2**32 - 1)), np.append(level, np.uint8(0))
 
     def levels(self, tokens: np.ndarray) -> np.ndarray:
         short = (tokens >> np.uint64(20)).astype("<u4")
         at = np.searchsorted(self.common[:-1], short)
-        return np.where(self.common[at] == short, self.level[at], np.uint64(0))
+        return np.where(self.common[at] == short, self.level[at], np.uint8(0)).astype(np.uint64)
 
     def sort(self, text: np.ndarray, tokens: np.ndarray, order: int) -> np.ndarray:
         """Positions by text and then by rank; ``text`` counts from 0 to 4095."""
@@ -144,7 +145,7 @@ def _set_ids(text: np.ndarray, tokens: np.ndarray, size: int) -> np.ndarray:
 
 
 def index(docs: DataFrame, orders: Orders, id_col: str, text_col: str, parts: int) -> DataFrame:
-    """Rows of two kinds: id, set and size of every text; and set, size and ``token`` of shared first shingles."""
+    """Rows of two kinds: id, set and size of every text; and set, size, ``token`` and its ``place`` of shared first shingles."""
     kind = docs.schema[id_col].dataType.simpleString()
     arrow_kind = docs.select(id_col).limit(0).toArrow().schema.field(0).type
 
@@ -158,8 +159,10 @@ def index(docs: DataFrame, orders: Orders, id_col: str, text_col: str, parts: in
                 yield rows(batch.column(0).slice(chunk.first, chunk.size), sets, count)
                 order = orders.sort(text, tokens, 0)
                 begin = np.cumsum(count) - count
-                chosen = order[np.arange(len(order)) - begin[text] <= count[text] // 5]
-                waiting.append((tokens[chosen], sets[text[chosen]], count[text[chosen]]))
+                place = np.arange(len(order)) - begin[text]
+                early = place <= count[text] // 5
+                chosen = order[early]
+                waiting.append((tokens[chosen], sets[text[chosen]], count[text[chosen]], place[early]))
                 size += len(chosen)
                 if size >= FLUSH:
                     yield from postings(*map(np.concatenate, zip(*waiting)))
@@ -171,15 +174,15 @@ def index(docs: DataFrame, orders: Orders, id_col: str, text_col: str, parts: in
         none = pa.nulls(len(ids), pa.binary())
         part = pa.array((sets & (parts - 1)).astype(np.int32))
         return pa.RecordBatch.from_arrays(
-            [part, ids, pa.array(sets), pa.array(count.astype(np.int64)), none, none, none, pa.nulls(len(ids), pa.bool_())],
+            [part, ids, pa.array(sets), pa.array(count.astype(np.int64)), none, none, none, none, pa.nulls(len(ids), pa.bool_())],
             names)
 
-    def postings(tokens: np.ndarray, sets: np.ndarray, count: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def postings(tokens: np.ndarray, sets: np.ndarray, count: np.ndarray, place: np.ndarray) -> Iterator[pa.RecordBatch]:
         often = orders.levels(tokens) > 0
         for common in (False, True):
             chosen = np.flatnonzero(often == common)
             chosen = chosen[np.argsort(tokens[chosen])]
-            columns = [tokens[chosen], sets[chosen], count[chosen].astype("<u4")]
+            columns = [tokens[chosen], sets[chosen], count[chosen].astype("<u4"), place[chosen].astype("<u4")]
             some, blobs = _dealt(columns, tokens[chosen], parts)
             none = len(some)
             yield pa.RecordBatch.from_arrays(
@@ -195,32 +198,32 @@ def index(docs: DataFrame, orders: Orders, id_col: str, text_col: str, parts: in
             yield out(*(batch.filter(common.is_null()).column(name) for name in (id_col, "set", "size")))
             yield found(*_joined([batch.filter(pc.fill_null(common, False))], **blob_kinds))
             rare.append(batch.filter(pc.fill_null(pc.invert(common), False)).select(list(blob_kinds)))
-        tokens, sets, count = _joined(rare, **blob_kinds)
+        tokens, sets, count, place = _joined(rare, **blob_kinds)
         order = np.lexsort((sets, tokens))
-        tokens, sets, count = tokens[order], sets[order], count[order]
+        tokens, sets, count, place = tokens[order], sets[order], count[order], place[order]
         new = np.ones(len(tokens), bool)
         new[1:] = (tokens[1:] != tokens[:-1]) | (sets[1:] != sets[:-1])
-        tokens, sets, count = tokens[new], sets[new], count[new]
+        tokens, sets, count, place = tokens[new], sets[new], count[new], place[new]
         same = tokens[1:] == tokens[:-1]
         several = np.append(same, False) | np.append(False, same) if len(tokens) else new[new]
-        yield found(tokens[several], sets[several], count[several])
+        yield found(tokens[several], sets[several], count[several], place[several])
 
-    def found(tokens: np.ndarray, sets: np.ndarray, count: np.ndarray) -> pa.RecordBatch:
+    def found(tokens: np.ndarray, sets: np.ndarray, count: np.ndarray, place: np.ndarray) -> pa.RecordBatch:
         return out(pa.nulls(len(tokens), arrow_kind), pa.array(sets), pa.array(count.astype(np.int64)),
-                   pa.array(tokens.astype(np.int64)))
+                   pa.array(tokens.astype(np.int64)), pa.array(place.astype(np.int64)))
 
-    def out(ids: pa.Array, sets: pa.Array, size: pa.Array, tokens: pa.Array | None = None) -> pa.RecordBatch:
-        tokens = pa.nulls(len(ids), pa.int64()) if tokens is None else tokens
-        return pa.RecordBatch.from_arrays([ids, sets, size, tokens], [id_col, "set", "size", "token"])
+    def out(ids: pa.Array, sets: pa.Array, size: pa.Array, *first: pa.Array) -> pa.RecordBatch:
+        first = first or (pa.nulls(len(ids), pa.int64()),) * 2
+        return pa.RecordBatch.from_arrays([ids, sets, size, *first], [id_col, "set", "size", "token", "place"])
 
-    blob_kinds = {"tokens": "<u8", "sets": "<i8", "sizes": "<u4"}
+    blob_kinds = {"tokens": "<u8", "sets": "<i8", "sizes": "<u4", "places": "<u4"}
     names = ["part", id_col, "set", "size", *blob_kinds, "common"]
     return (
         docs.select(id_col, text_col)
         .mapInArrow(first_shingles, f"part int, `{id_col}` {kind}, `set` bigint, size bigint, tokens binary, sets binary, "
-                                    "sizes binary, common boolean")
+                                    "sizes binary, places binary, common boolean")
         .repartition("part")
-        .mapInArrow(shared, f"`{id_col}` {kind}, `set` bigint, size bigint, token bigint")
+        .mapInArrow(shared, f"`{id_col}` {kind}, `set` bigint, size bigint, token bigint, place bigint")
     )
 
 
@@ -242,18 +245,42 @@ def _whole_sets(docs: DataFrame, orders: Orders, text_col: str) -> DataFrame:
 
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) that pass the second order's filter and overlap by ``percent``."""
-    for side in "ab":
-        pairs = pairs.join(sets.select(F.col("set").alias(side), F.col("tokens").alias(f"_{side}")), side)
-    first = [F.slice(x, F.lit(1), F.floor(F.size(x) / 5).cast("int") + 1) for x in ("_a", "_b")]
-    both = F.size(F.array_intersect("_a", "_b"))
-    return pairs.filter(F.arrays_overlap(*first)).filter(
-        100 * both >= percent * (F.size("_a") + F.size("_b") - both)
-    ).select("a", "b")
+    first = F.slice("tokens", F.lit(1), F.floor(F.size("tokens") / 5).cast("int") + 1)
+    for shown in (first, F.col("tokens")):
+        for side in "ab":
+            pairs = pairs.join(sets.select(F.col("set").alias(side), shown.alias(f"_{side}")), side)
+        both = F.size(F.array_intersect("_a", "_b"))
+        alike = 100 * both >= percent * (F.size("_a") + F.size("_b") - both)
+        pairs = pairs.filter(F.arrays_overlap("_a", "_b") if shown is first else alike).select("a", "b")
+    return pairs.distinct()
 
 
-def _alike(a: str, b: str) -> str:
-    """Sizes that allow an overlap of 80 %."""
-    return f"5 * {a} >= 4 * {b} and 5 * {b} >= 4 * {a}"
+def _may_link(x: str, y: str) -> str:
+    """Whether the sizes allow an overlap of 80 %, and so do the shingles before the shared one, which differ.
+
+    For the first shared shingle of a pair, none before it is in the other set,
+    and linked sets differ in a ninth of their shingles at most.
+    """
+    return (f"5 * {x}.size >= 4 * {y}.size and 5 * {y}.size >= 4 * {x}.size "
+            f"and 9 * ({x}.place + {y}.place) <= {x}.size + {y}.size")
+
+
+def _between(shared: DataFrame, part_of: DataFrame) -> DataFrame:
+    """All pairs of sets that share an indexed shingle, fit in size, and lie in different components."""
+    placed = shared.join(part_of.withColumnRenamed("node", "set"), "set", "left").withColumn(
+        "component", F.coalesce("component", "set"))
+    most = placed.groupBy("token", "component").count().groupBy("token").agg(
+        F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("several"))
+    mixed = placed.join(most.filter("several > 1"), "token")
+    # One side leaves out the largest component, so that its rows never meet each other.
+    return (
+        mixed.filter("component != largest").alias("x")
+        .join(mixed.alias("y"), "token")
+        .filter("x.component != y.component and (y.component = y.largest or x.`set` < y.`set`)")
+        .filter(_may_link("x", "y"))
+        .select(F.least("x.set", "y.set").alias("a"), F.greatest("x.set", "y.set").alias("b"))
+        .distinct()
+    )
 
 
 def groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -272,33 +299,28 @@ def groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
     orders = Orders(*common_shingles(docs, "text", parts))
     indexed = materialize(index(docs, orders, id_col, "text", parts), "shingle-index")
     texts = indexed.filter(F.col("token").isNull())
-    shared = indexed.filter(F.col("token").isNotNull()).select("token", "set", "size").distinct()
+    shared = indexed.filter(F.col("token").isNotNull()).select("token", "set", "size", "place").distinct()
     shared = materialize(shared, "shared-shingles")
 
     holders = texts.join(shared.select("set").distinct(), "set").groupBy("set").agg(F.min(id_col).alias("_id"))
     candidates = docs.join(holders.select("_id").distinct(), F.col(id_col).eqNullSafe(F.col("_id")), "left_semi")
-    sets = materialize(_whole_sets(candidates, orders, "text").dropDuplicates(["set"]), "shingle-sets")
-
-    leading = shared.groupBy("token").agg(F.min(F.struct("set", "size")).alias("lead"))
-    led = shared.join(leading, "token").filter("`set` != lead.`set`").filter(_alike("size", "lead.size"))
+    candidates = candidates.withColumn("_text", F.xxhash64("text")).dropDuplicates([id_col, "_text"])
+    sets = materialize(_whole_sets(candidates, orders, "text"), "shingle-sets")
+
+    # The text that others were copied from has the fewest shingles of its own: it leads its copies.
+    holding = shared.groupBy("token").agg(F.count("*").alias("holders"))
+    central = shared.join(holding, "token").groupBy("set").agg(F.avg("holders").alias("central"))
+    leading = shared.join(central, "set").groupBy("token").agg(
+        F.max(F.struct("central", "set", "size", "place")).alias("lead"))
+    led = shared.alias("own").join(leading, "token").filter("own.`set` != lead.`set`").filter(_may_link("own", "lead"))
     first_pairs = led.select(F.col("lead.set").alias("a"), F.col("set").alias("b")).distinct()
     first_links = materialize(_links(first_pairs, sets, 80), "shingle-links")
 
-    part_of = components(first_links)
-    placed = shared.join(part_of.withColumnRenamed("node", "set"), "set", "left").withColumn(
-        "component", F.coalesce("component", "set"))
-    most = placed.groupBy("token", "component").count().groupBy("token").agg(
-        F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("several"))
-    mixed = placed.join(most.filter("several > 1"), "token")
-    pairs = (
-        mixed.filter("component != largest").alias("x")
-        .join(mixed.alias("y"), "token")
-        .filter("x.component != y.component and (y.component = y.largest or x.`set` < y.`set`)")
-        .filter(_alike("x.size", "y.size"))
-        .select(F.least("x.set", "y.set").alias("a"), F.greatest("x.set", "y.set").alias("b"))
-        .distinct()
-    )
-    links = first_links.union(_links(pairs, sets, 80))
+    # A share of the pairs joins most of what belongs together; in the end, all pairs between what is left follow.
+    links = first_links
+    for share in SHARES:
+        pairs = _between(shared, components(links)).filter(F.pmod(F.xxhash64("a", "b"), F.lit(share)) == 0)
+        links = materialize(links.union(_links(pairs, sets, 80)), "shingle-links")
     joined = texts.join(components(links).withColumnRenamed("node", "set"), "set", "left")
     joined = joined.withColumn("component", F.when(F.col("size") > 0, F.coalesce("component", "set")))
     least = joined.filter("component is not null").groupBy("component").agg(F.min(id_col).alias("_least"))

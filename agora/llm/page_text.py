@@ -21,7 +21,7 @@ from agora.functions.shipping import ship_task_code
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S
 )
-INVISIBLE = {"head", "script", "style", "template", "noscript", "iframe", "object", "svg", "math", "datalist"}
+INVISIBLE = {"head", "title", "script", "style", "template", "noscript", "iframe", "object", "svg", "math", "datalist"}
 # Their content is text up to the end tag, whatever it holds.
 RAW = {"script", "style", "textarea", "title", "iframe", "noscript"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
