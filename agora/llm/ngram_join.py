@@ -265,6 +265,15 @@ def _may_link(x: str, y: str) -> str:
             f"and 9 * ({x}.place + {y}.place) <= {x}.size + {y}.size")
 
 
+def _with_partners(shared: DataFrame) -> DataFrame:
+    """Drop rows that ``_may_link`` lets pair with no other row of their shingle."""
+    slack = F.col("size") - 9 * F.col("place")
+    most = shared.groupBy("token").agg(F.max(slack).alias("most"))
+    able = shared.join(most, "token").filter(slack + F.col("most") >= 0).drop("most")
+    several = able.groupBy("token").agg(F.count("*").alias("several")).filter("several > 1")
+    return able.join(several.select("token"), "token")
+
+
 def _between(shared: DataFrame, part_of: DataFrame) -> DataFrame:
     """All pairs of sets that share an indexed shingle, fit in size, and lie in different components."""
     placed = shared.join(part_of.withColumnRenamed("node", "set"), "set", "left").withColumn(
@@ -300,7 +309,7 @@ def groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
     indexed = materialize(index(docs, orders, id_col, "text", parts), "shingle-index")
     texts = indexed.filter(F.col("token").isNull())
     shared = indexed.filter(F.col("token").isNotNull()).select("token", "set", "size", "place").distinct()
-    shared = materialize(shared, "shared-shingles")
+    shared = materialize(_with_partners(shared), "shared-shingles")
 
     holders = texts.join(shared.select("set").distinct(), "set").groupBy("set").agg(F.min(id_col).alias("_id"))
     candidates = docs.join(holders.select("_id").distinct(), F.col(id_col).eqNullSafe(F.col("_id")), "left_semi")
