@@ -13,6 +13,10 @@ before the sets themselves are compared.
    large groups of near copies with few comparisons.
 4. Compare pairs that share an indexed shingle and still lie in different
    groups: first a share of them, then all that are left. No link between groups can be missing after that.
+
+Each comparison begins with the indexed shingles alone: linked sets have many
+of them in common. Only the texts of pairs that pass are read again, for the
+second order and the exact overlap.
 """
 
 from __future__ import annotations
@@ -255,6 +259,34 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.distinct()
 
 
+def _early(indexed: DataFrame) -> DataFrame:
+    """Each set's size and those of its first shingles that other sets have too."""
+    rows = indexed.filter(F.col("token").isNotNull())
+    return rows.groupBy("set").agg(F.first("size").alias("size"), F.collect_set("token").alias("tokens"))
+
+
+def _share_enough(pairs: DataFrame, early: DataFrame) -> DataFrame:
+    """Pairs with as many first shingles in common as an overlap of 80 % implies.
+
+    Of two sets, take the one whose first shingles end earlier in the order. All
+    of them that the other set has are among the other's first ones too, so the
+    rest are shingles that the other set lacks, and these are few.
+    """
+    for side in "ab":
+        pairs = pairs.join(early.select(F.col("set").alias(side), F.struct("size", "tokens").alias(f"_{side}")), side)
+    later = "greatest(_a.size - _a.size div 5, _b.size - _b.size div 5) - 1"
+    overlap = f"size(array_intersect(_a.tokens, _b.tokens)) + {later}"
+    return pairs.filter(f"9 * ({overlap}) >= 4 * (_a.size + _b.size)").select("a", "b")
+
+
+def _texts_of(pairs: DataFrame, docs: DataFrame, holders: DataFrame, id_col: str) -> DataFrame:
+    """One text for each set in ``pairs``. Their ids are stored first, so that Spark knows how many there are."""
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
+    chosen = materialize(nodes.join(holders, "set").select("_id").distinct(), "set-holders")
+    texts = docs.join(chosen, F.col(id_col).eqNullSafe(F.col("_id")), "left_semi")
+    return texts.withColumn("_text", F.xxhash64("text")).dropDuplicates([id_col, "_text"])
+
+
 def _may_link(x: str, y: str) -> str:
     """Whether the sizes allow an overlap of 80 %, and so do the shingles before the shared one, which differ.
 
@@ -311,10 +343,12 @@ def groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
     shared = indexed.filter(F.col("token").isNotNull()).select("token", "set", "size", "place").distinct()
     shared = materialize(_with_partners(shared), "shared-shingles")
 
-    holders = texts.join(shared.select("set").distinct(), "set").groupBy("set").agg(F.min(id_col).alias("_id"))
-    candidates = docs.join(holders.select("_id").distinct(), F.col(id_col).eqNullSafe(F.col("_id")), "left_semi")
-    candidates = candidates.withColumn("_text", F.xxhash64("text")).dropDuplicates([id_col, "_text"])
-    sets = materialize(_whole_sets(candidates, orders, "text"), "shingle-sets")
+    holders = texts.groupBy("set").agg(F.min(id_col).alias("_id"))
+    early = materialize(_early(indexed), "early-shingles")
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        close = materialize(_share_enough(pairs, early), "close-pairs")
+        return _links(close, materialize(_whole_sets(_texts_of(close, docs, holders, id_col), orders, "text"), "shingle-sets"), 80)
 
     # The text that others were copied from has the fewest shingles of its own: it leads its copies.
     holding = shared.groupBy("token").agg(F.count("*").alias("holders"))
@@ -323,13 +357,13 @@ def groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
         F.max(F.struct("central", "set", "size", "place")).alias("lead"))
     led = shared.alias("own").join(leading, "token").filter("own.`set` != lead.`set`").filter(_may_link("own", "lead"))
     first_pairs = led.select(F.col("lead.set").alias("a"), F.col("set").alias("b")).distinct()
-    first_links = materialize(_links(first_pairs, sets, 80), "shingle-links")
+    first_links = materialize(linked(first_pairs), "shingle-links")
 
     # A share of the pairs joins most of what belongs together; in the end, all pairs between what is left follow.
     links = first_links
     for share in SHARES:
         pairs = _between(shared, components(links)).filter(F.pmod(F.xxhash64("a", "b"), F.lit(share)) == 0)
-        links = materialize(links.union(_links(pairs, sets, 80)), "shingle-links")
+        links = materialize(links.union(linked(pairs)), "shingle-links")
     joined = texts.join(components(links).withColumnRenamed("node", "set"), "set", "left")
     joined = joined.withColumn("component", F.when(F.col("size") > 0, F.coalesce("component", "set")))
     least = joined.filter("component is not null").groupBy("component").agg(F.min(id_col).alias("_least"))
