@@ -11,7 +11,6 @@ folders.
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,20 +52,15 @@ def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(os.path.join(root, "batch_id=*"))
 
 
-def run_command_ingest(
-    spark: SparkSession, source_dir: str, out_dir: str, delay: dt.timedelta = dt.timedelta(days=4)
-) -> dict[str, str]:
+def run_command_ingest(spark: SparkSession, source_dir: str, out_dir: str) -> dict[str, str]:
     """Stream the command log into ``out_dir/command`` and ``out_dir/command_quarantine``.
 
-    Copies are dropped within a watermark of ``delay`` on ts: the state
-    holds only the ids seen in the last ``delay`` of event time.
+    Commands arrive however late they are, so copies are dropped on
+    command_id with no lateness bound: the state keeps one key per command.
     """
     clean_dir, quarantine_dir = os.path.join(out_dir, "command"), os.path.join(out_dir, "command_quarantine")
-    stream = (
-        sources.table_stream(spark, source_dir, "auction_command")
-        .withWatermark("ts", f"{int(delay.total_seconds())} seconds")
-        .dropDuplicatesWithinWatermark(["command_id"])
-    )
+    stream = sources.table_stream(spark, source_dir, "auction_command").dropDuplicates(["command_id"])
+
     def split(df: DataFrame):
         return I.ingest_commands(df.select(*schemas.AUCTION_COMMAND.fieldNames()))
 

@@ -73,6 +73,18 @@ def test_command_ingest_stream_in_batches(spark, base):
     assert rows_of(clean) == rows_of(quality.ingest_commands(spark, base))
 
 
+def test_command_ingest_keeps_rows_that_arrive_late(spark, base):
+    """The newest commands arrive first, months before older ones in a second file."""
+    table = pq.read_table(os.path.join(base, "auction_command.parquet")).sort_by([("ts", "descending")])
+    source, out = tempfile.mkdtemp(prefix="agora-late-"), tempfile.mkdtemp(prefix="agora-ingest-")
+    half = table.num_rows // 2
+    for number, part in enumerate((table.slice(0, half), table.slice(half))):
+        pq.write_table(part, os.path.join(source, f"auction_command-{number}.parquet"))
+        paths = SI.run_command_ingest(spark, source, out)
+    clean = SI.read_batches(spark, paths["clean"], Tables(spark, base).auction_command.schema)
+    assert rows_of(clean) == rows_of(quality.ingest_commands(spark, base))
+
+
 def test_order_ingest_stream_in_batches(spark, base):
     source = split_table(base, "order_header", 3)
     t = Tables(spark, base)
