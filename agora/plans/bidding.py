@@ -128,7 +128,7 @@ def customer_bid_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     judged = materialize(_replay(spark, base_dir))
     bids = judged.filter((F.col("kind") == "BID") & F.col("command_id").isNotNull() & F.col("customer_id").isNotNull())
-    reasons = ["too_low", "expired", "no_active_auction", "invalid_product", "invalid_customer"]
+    reasons = ["too_low", "expired", "no_active_auction", "invalid_product", "invalid_customer", "invalid_command"]
     activity = bids.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("bid_commands"),
         F.count(F.when(F.col("accepted"), F.lit(1))).alias("accepted_bids"),

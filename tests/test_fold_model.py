@@ -105,7 +105,7 @@ def test_replay_bids_and_customer_activity(spark, folder):
     check(spark_set(bidding.replay_final_bids(spark, base), bid_cols), as_set(bids.values(), bid_cols))
 
     customer_of = {c["command_id"]: c["customer_id"] for c in model.rows(base, "auction_command")}
-    reasons = ["too_low", "expired", "no_active_auction", "invalid_product", "invalid_customer"]
+    reasons = ["too_low", "expired", "no_active_auction", "invalid_product", "invalid_customer", "invalid_command"]
     acc = defaultdict(lambda: dict(bid_commands=0, accepted_bids=0, accepted_amount=None,
                                    auctions_won=0, **{r: 0 for r in reasons}))
     for r in out.values():
@@ -117,7 +117,7 @@ def test_replay_bids_and_customer_activity(spark, folder):
         if r["accepted"]:
             a["accepted_bids"] += 1
             a["accepted_amount"] = (a["accepted_amount"] or Decimal(0)) + r["stored_amount"]
-        elif r["reason"] in reasons:
+        else:
             a[r["reason"]] += 1
     for auction in auctions.values():
         if auction["auction_status"] == "Sold" and auction["winning_customer_id"] in acc:
