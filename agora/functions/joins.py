@@ -1,45 +1,10 @@
-"""Join helpers: broadcast only what is proven small."""
+"""Join helpers. Which tables to broadcast is left to Spark, which knows their sizes."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimension rows we are willing to ship to every task.
-BROADCAST_ROW_LIMIT = 100_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast when ``df`` has at most ``max_rows`` rows, checked now.
-
-    The check reads at most ``max_rows + 1`` rows, so it is cheap for the
-    small dimensions it is meant for; a side that turns out larger is left to
-    the planner (sort-merge or shuffled hash join), so growth never sends an
-    unbounded table to every executor.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def broadcast_dimension(t, name: str, df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` (derived from table ``name`` of ``t``) when that table is small.
-
-    The size check runs once per table folder and is remembered on ``t``,
-    so a plan that reads a dimension several times checks it once.
-    """
-    memo = getattr(t, "_small_tables", None)
-    if memo is None:
-        memo = {}
-        try:
-            setattr(t, "_small_tables", memo)
-        except AttributeError:
-            pass
-    if name not in memo:
-        table = getattr(t, name)
-        memo[name] = table.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if memo[name] else df
-
 
 def bounded_broadcast(df: DataFrame) -> DataFrame:
     """Broadcast a side whose size is bounded by construction (e.g. a top-n)."""

@@ -22,7 +22,6 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from agora.functions.joins import broadcast_if_small
 from agora.functions.money import (
     BOUGHT_IN_SHARE,
     DEFAULT_INCREMENT,
@@ -119,7 +118,7 @@ def listing_defaults(commands: DataFrame, products: DataFrame) -> DataFrame:
     share = F.when(F.col("make_flag") == F.lit(False), F.lit(BOUGHT_IN_SHARE)).otherwise(
         F.lit(MADE_IN_HOUSE_SHARE)
     )
-    return lists.join(broadcast_if_small(eligible), "product_id", "left").select(
+    return lists.join(eligible, "product_id", "left").select(
         "command_id",
         "product_id",
         F.coalesce(F.col("amount"), to_money(share * F.col("list_price"))).cast(MONEY).alias(
@@ -204,7 +203,7 @@ def bid_quote(auctions: DataFrame, bids: DataFrame, products: DataFrame, rules:
     current = F.coalesce(F.col("high_bid"), F.col("initial_bid_price"))
     return (
         active.join(high_bids(bids), "auction_id", "left")
-        .join(broadcast_if_small(bid_caps(products, rules).select("product_id", "cap")), "product_id", "left")
+        .join(bid_caps(products, rules).select("product_id", "cap"), "product_id", "left")
         .select(
             "auction_id",
             "product_id",
@@ -331,9 +330,10 @@ def remove_products(auctions: DataFrame, commands: DataFrame) -> DataFrame:
 def set_expiry(auctions: DataFrame, changes: DataFrame) -> DataFrame:
     """Overwrite the expiry of Active auctions from (product_id, new_expire_date) changes.
 
-    ``updated_date`` stays as it was. One change per product is expected.
+    ``updated_date`` stays as it was. Of several changes for a product, the
+    latest expiry holds.
     """
-    changes = changes.select("product_id", "new_expire_date").dropDuplicates(["product_id"])
+    changes = changes.groupBy("product_id").agg(F.max("new_expire_date").alias("new_expire_date"))
     hit = is_active() & F.col("new_expire_date").isNotNull()
     return (
         unique_auctions(auctions)
@@ -417,7 +417,7 @@ def bid_history(
     ``newest_first`` adds a global sort for display; leave it off for jobs.
     """
     req = requests.select("customer_id", "start_time", "end_time", "active")
-    in_window = unique_bids(bids).join(broadcast_if_small(req), "customer_id").filter(
+    in_window = unique_bids(bids).join(req, "customer_id").filter(
         F.col("bid_date").between(F.col("start_time"), F.col("end_time"))
     )
     auction_info = unique_auctions(auctions).select("auction_id", "product_id", "auction_status")

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from agora.functions.joins import broadcast_if_small
 from agora.functions.money import lit_money
 from agora.operators.auction import (
     KINDS,
@@ -114,7 +113,7 @@ def audit_listings(auctions: DataFrame, products: DataFrame, rules: BidRules = B
     ``cap_below_first_bid``: the cap is below the first valid bid.
     ``unknown_status``: a status outside Active, Sold, Expired, Cancelled.
     """
-    caps = broadcast_if_small(bid_caps(products, rules).select("product_id", "cap"))
+    caps = bid_caps(products, rules).select("product_id", "cap")
     listed = unique_auctions(auctions).join(caps, "product_id", "left")
     first_valid = F.col("initial_bid_price") + lit_money(rules.increment)
     checks = {
@@ -168,7 +167,7 @@ def audit_bids(bids: DataFrame, auctions: DataFrame, products: DataFrame, rules:
     ``above_cap``: over the cap; ``after_cap``: an earlier bid already
     reached the cap; ``after_expiry``: placed at or after the expiry.
     """
-    caps = broadcast_if_small(bid_caps(products, rules).select("product_id", "cap"))
+    caps = bid_caps(products, rules).select("product_id", "cap")
     info = unique_auctions(auctions).select("auction_id", "product_id", "initial_bid_price", "expire_date")
     judged = earlier_high_bids(unique_bids(bids).join(info, "auction_id")).join(caps, "product_id", "left")
     has_amount = F.col("bid_amount").isNotNull()

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from agora.functions.joins import bounded_broadcast, broadcast_dimension
+from agora.functions.joins import bounded_broadcast
 from agora.functions.money import money_sum
 from agora.schemas import MONEY_SUM
 
@@ -62,7 +62,7 @@ def states(t, country: str = UNITED_STATES, state: str | None = None) -> DataFra
     sp = t.state_province.filter(F.col("country_name") == country)
     if state is not None:
         sp = sp.filter(F.col("name") == state)
-    return broadcast_dimension(t, "state_province", sp.select("state_province_id", F.col("name").alias("state")))
+    return sp.select("state_province_id", F.col("name").alias("state"))
 
 
 def places(t, country: str = UNITED_STATES, state: str | None = None) -> DataFrame:
@@ -352,7 +352,7 @@ def top_online_city_per_state(t, country: str = UNITED_STATES) -> DataFrame:
     best = cities.groupBy("state").agg(F.max("online_sales").alias("best"))
     # At most one row per state of the geography.
     return (
-        cities.join(broadcast_dimension(t, "state_province", best), "state")
+        cities.join(best, "state")
         .filter(F.col("online_sales") == F.col("best"))
         .select("state", "city", "online_sales")
     )
@@ -383,11 +383,7 @@ def territory_city_sales(t, code: str = "US", n: int = 30) -> DataFrame:
     (city, state_province_id); the state id is not output, so a city name
     can repeat.
     """
-    territories = broadcast_dimension(
-        t,
-        "sales_territory",
-        t.sales_territory.filter(F.col("country_region_code") == code).select("territory_id"),
-    )
+    territories = t.sales_territory.filter(F.col("country_region_code") == code).select("territory_id")
     per_salesperson = (
         unique_orders(t.order_header, "territory_id", "sales_person_id", "total_due")
         .filter(F.col("sales_person_id").isNotNull())

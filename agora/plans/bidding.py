@@ -7,7 +7,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.functions.joins import broadcast_if_small
 from agora.functions.lineage import materialize
 from agora.functions.money import from_units
 from agora.functions.time import utc_day
@@ -45,7 +44,7 @@ def bid_outcome_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many bids of the batch were accepted below or at the cap, or refused per reason."""
     t = Tables(spark, base_dir)
     outcome = place_bids(spark, base_dir)
-    caps = broadcast_if_small(bid_caps(t.product, BidRules()).select("product_id", "cap"))
+    caps = bid_caps(t.product, BidRules()).select("product_id", "cap")
     label = (
         F.when(F.col("accepted") & (F.col("stored_amount") == F.col("cap")), F.lit("accepted_at_cap"))
         .when(F.col("accepted"), F.lit("accepted_below_cap"))

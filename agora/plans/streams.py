@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.functions.joins import broadcast_if_small
 from agora.functions.lineage import run_folder
 from agora.functions.money import lit_money
 from agora.operators import replay as RP
@@ -43,7 +42,7 @@ def quotes_from_judged(judged: DataFrame, products: DataFrame, rules: BidRules =
     """Current price, minimum next bid and cap of the open auctions of a judged log."""
     auctions = RP.merge_auctions(None, judged).filter(F.col("auction_status") == ACTIVE)
     high = RP.accepted_bids(judged).groupBy("auction_id").agg(F.max("bid_amount").alias("high"))
-    caps = broadcast_if_small(bid_caps(products, rules).select("product_id", "cap"))
+    caps = bid_caps(products, rules).select("product_id", "cap")
     current = F.coalesce(F.col("high"), F.col("initial_bid_price"))
     return (
         auctions.join(high, "auction_id", "left")

@@ -20,6 +20,7 @@ from agora import schemas
 from agora.operators import ingest as I
 from agora.operators import retail
 from agora.schemas import MONEY_SUM
+from agora.sources.sinks import current_version, new_version, publish
 from agora.streaming import sources
 
 
@@ -130,11 +131,17 @@ def _finish_city_sales(totals: DataFrame) -> DataFrame:
 
 
 def run_city_sales(spark: SparkSession, source_dir: str, t, out_dir: str) -> str:
-    """Keep ``out_dir/city_sales`` equal to the running totals, rewritten each batch."""
+    """Keep the running totals under ``out_dir/city_sales``; returns the folder of the newest ones.
+
+    Each batch writes a new version and then publishes it, so readers that go
+    through ``current_version`` never find half a table.
+    """
     target = os.path.join(out_dir, "city_sales")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _finish_city_sales(batch).write.mode("overwrite").parquet(target)
+        version = new_version()
+        _finish_city_sales(batch).write.parquet(os.path.join(target, version))
+        publish(spark, target, version)
 
     stream = sources.table_stream(spark, source_dir, "order_header")
     _run(
@@ -142,4 +149,4 @@ def run_city_sales(spark: SparkSession, source_dir: str, t, out_dir: str) -> str
         city_sales_stream(stream, t).writeStream.outputMode("complete").foreachBatch(write),
         os.path.join(out_dir, "_checkpoint"),
     )
-    return target
+    return os.path.join(target, current_version(spark, target))

@@ -57,3 +57,16 @@ def test_order_scan_reads_only_needed_columns(spark, base):
     assert scans
     for scan in scans:
         assert "comment" not in scan and "tax_amt" not in scan and "freight" not in scan
+
+
+def test_building_a_batch_query_starts_no_job(spark):
+    """Schemas are declared and sizes are Spark's to judge, so nothing runs before the result is asked for."""
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    context = spark.sparkContext
+    context.setJobGroup("building", "plans only")
+    try:
+        for query in {**BATCH, **FOLD}.values():
+            query(spark, base)
+        assert not context.statusTracker().getJobIdsForGroup("building")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)

@@ -1,7 +1,10 @@
 """Jobs that write tables: reruns replace, batches publish together."""
 
+import datetime as dt
 import os
 
+from agora.operators.auction import set_expiry
+from agora.schemas import AUCTION
 from agora.plans import auction, bidding, retail
 from compare import rows_of
 
@@ -37,3 +40,14 @@ def test_snapshot_writers(spark, sf0001, scratch):
     products = auction.Tables(spark, sf0001).product.select("product_id")
     paths = auction.write_purge_products(spark, sf0001, products, os.path.join(scratch, "purged"))
     assert spark.read.parquet(paths["auction"]).join(products, "product_id", "left_semi").count() == 0
+
+
+def test_latest_of_several_expiry_changes_holds(spark):
+    start = dt.datetime(2025, 1, 1)
+    auctions = spark.createDataFrame(
+        [(1, 7, None, start, "Active", start, start, None), (2, 8, None, start, "Sold", start, start, 5)], AUCTION)
+    changes = spark.createDataFrame(
+        [(7, start + dt.timedelta(days=k)) for k in (2, 9, 4)] + [(8, start + dt.timedelta(days=1))],
+        "product_id bigint, new_expire_date timestamp")
+    found = {row.auction_id: row.expire_date for row in set_expiry(auctions, changes).collect()}
+    assert found == {1: start + dt.timedelta(days=9), 2: start}
