@@ -61,7 +61,8 @@ class WordEncoder:
     spans both sides, so the tokenizer sees each new word once.
     """
 
-    CHUNK = re.compile("[A-Za-zÀ-ɏ]+(?=[.,])|[^ \t\n\r\x0b\x0c]+")
+    # Without × and ÷, which are signs, and İ, whose lower case ends in a combining dot: these join a mark after them.
+    CHUNK = re.compile("[A-Za-zÀ-ÖØ-öø-įı-ɏ]+(?=[.,])|[^ \t\n\r\x0b\x0c]+")
     # Where lower case and the composing of accents could change places, or a marker could arise.
     KEEP_CASE = re.compile("[̀-ͯ]|<\\|")
     LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))

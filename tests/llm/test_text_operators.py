@@ -109,6 +109,8 @@ def test_piece_encoding_equals_the_library(docs, none):
 def test_token_files_round_trip(spark, docs, none, scratch):
     model = jobs.tokenizer(jobs.WORD_MODEL)
     library = Tokenizer.from_file(model)
+    signs = "a×. a×, a÷. a÷, aİ. aİ, aé. aé,"
+    docs = docs.union(spark.createDataFrame([(20, signs, None, None, None), (21, "after", None, None, None)], SCHEMA))
     found = token_files.read(token_files.write(docs, scratch, model, 2), scratch).orderBy("start").collect()
     start = 0
     least = -(2**63)
