@@ -21,7 +21,9 @@ from agora.functions.shipping import ship_task_code
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S
 )
-INVISIBLE = {"head", "title", "script", "style", "template", "noscript", "iframe", "object", "svg", "math", "datalist"}
+INVISIBLE = {"head", "title", "script", "style", "template", "noscript", "iframe", "object", "datalist"}
+# Parts of drawings and formulas that browsers don't show where they stand.
+UNSEEN = {"svg": {"defs", "symbol", "clippath", "mask", "marker", "pattern"}, "math": {"annotation", "annotation-xml"}}
 # Their content is text up to the end tag, whatever it holds.
 RAW = {"script", "style", "textarea", "title", "iframe", "noscript"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -41,26 +43,51 @@ CLOSES = {
     "tfoot": ({"thead", "tbody", "tfoot", "caption"}, {"table"}),
     "body": ({"head"}, set()),
 }
-SCOPES = {"table", "td", "th", "caption", "button", "html"}
-HIDDEN = re.compile(
-    r"(?:^|\s)hidden(?:[\s=/]|$)|style\s*=\s*(?:\"[^\"]*|'[^']*|\S*)(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I
-)
+SCOPES = {"table", "td", "th", "caption", "button", "html", "foreignobject"}
+MAY_HIDE = re.compile("hidden|style", re.I)
+ATTRIBUTE = re.compile(r"([^\s/>][^\s/>=]*)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]*)))?")
 SPACES = re.compile(r"[ \t\n\r\f]+")
 ROWS_PER_BATCH = 200
 
 
 class Element:
-    """An open element. ``parts`` holds text, numbers of line breaks, and finished lines (as tuples)."""
+    """An open element. ``parts`` holds text, numbers of line breaks, and finished lines (as tuples).
+
+    ``inside`` is "svg" in a drawing, which shows only what its text elements
+    hold, "text" in those, "math" in a formula, and empty elsewhere.
+    """
 
-    __slots__ = ("tag", "visible", "kept_spaces", "parts", "rows", "count")
+    __slots__ = ("tag", "visible", "kept_spaces", "inside", "parts", "rows", "count")
 
-    def __init__(self, tag: str, visible: bool, kept_spaces: bool):
-        self.tag, self.visible, self.kept_spaces = tag, visible, kept_spaces
+    def __init__(self, tag: str, visible: bool, kept_spaces: bool, inside: str = ""):
+        self.tag, self.visible, self.kept_spaces, self.inside = tag, visible, kept_spaces, inside
         self.parts: list = []
         self.rows: list[list[str]] = []
         self.count = 0
 
 
+def _hides(attributes: str) -> bool:
+    """Whether a start tag hides its element, by the attribute ``hidden`` or by its style."""
+    if not MAY_HIDE.search(attributes):
+        return False
+    values: dict[str, str] = {}
+    for name, *value in ATTRIBUTE.findall(attributes):
+        values.setdefault(name.lower(), "".join(value))
+    style: dict[str, str] = {}
+    for rule in html.unescape(values.get("style", "")).lower().split(";"):
+        name, _, value = rule.partition(":")
+        if "!" in value or "!" not in style.get(name.strip(), ""):  # !important outdoes later rules
+            style[name.strip()] = value
+    shown = {name: value.partition("!")[0].strip() for name, value in style.items()}
+    return "hidden" in values or shown.get("display") == "none" or shown.get("visibility") == "hidden"
+
+
+def _inside(parent: str, tag: str) -> str:
+    if tag in ("svg", "math"):
+        return tag
+    return "text" if parent == "svg" and tag == "text" else "" if tag == "foreignobject" else parent
+
+
 def _lines(parts: list) -> list[str]:
     """Join text to lines, with the most line breaks asked for between two pieces."""
     lines: list[str] = []
@@ -128,7 +155,9 @@ def _close(stack: list[Element]) -> None:
     if tag == "dd":
         parent.parts += [1, *(("  " + line if line else "",) for line in _lines(element.parts)), 1]
         return
-    breaks = BLOCKS.get(tag)
+    if tag == "mtd":
+        element.parts.append(" ")
+    breaks = 1 if element.inside and tag in ("text", "mtr") else BLOCKS.get(tag)
     if tag in ("ul", "ol") and any(e.tag == "li" for e in stack):
         breaks = 1
     inner = element.parts + [1, *((line,) for line in _table(element.rows))] if element.rows else element.parts
@@ -155,7 +184,7 @@ def visible_text(page: str | None) -> str:
         found = TOKEN.search(page, at)
         end = found.start() if found else len(page)
         top = stack[-1]
-        if end > at and top.visible:
+        if end > at and top.visible and top.inside != "svg":
             _say(top, page[at:end])
         if not found:
             break
@@ -183,9 +212,10 @@ def visible_text(page: str | None) -> str:
         elif tag in VOID:
             if tag == "hr":
                 top.parts.append(2)
-        else:
-            visible = top.visible and tag not in INVISIBLE and not HIDDEN.search(found[3])
-            stack.append(Element(tag, visible, top.kept_spaces or tag in ("pre", "textarea")))
+        elif not (top.inside and found[3].endswith("/")):  # only drawings and formulas have tags that close themselves
+            unseen = tag in INVISIBLE or tag in UNSEEN.get(top.inside, ())
+            visible = top.visible and not unseen and not _hides(found[3])
+            stack.append(Element(tag, visible, top.kept_spaces or tag in ("pre", "textarea"), _inside(top.inside, tag)))
             if tag in RAW:
                 close = re.compile(f"</{re.escape(tag)}[\\s/>]", re.I).search(page, at)
                 stop = close.start() if close else len(page)

@@ -255,5 +255,19 @@ def test_page_text(spark):
     assert {tuple(r) for r in page_text.extract(pages).collect()} == {(1, "deep"), (2, ""), (3, "<")}
 
 
+@pytest.mark.parametrize("page, text", [
+    ('<a title="the hidden cost">a</a><div class="nav hidden md:block">b</div>', "a\nb"),
+    ("<p data-style='display:none' title=\"style='display:none'\">a<p style='--display:none'>b", "a\n\nb"),
+    ("<i HIDDEN>a</i><i hidden=''>b</i><i class=x hidden/>c</i><i style='color:red; Display : none !important'>d</i>e", "e"),
+    ("<i style=visibility:hidden>a</i><i style='display:none;display:inline'>b</i>", "b"),
+    ("up<svg><title>t</title><defs/> <path d='M0'/> <text x=1>Jan</text><text>F<tspan>eb</tspan></text><defs><text>no</text></defs>"
+     "</svg>down", "up\nJan\nFeb\ndown"),
+    ("so <math><semantics><mi>x</mi><mo>=</mo><mn>1</mn><annotation>x=1</annotation></semantics></math> holds", "so x=1 holds"),
+    ("<math><mtable><mtr><mtd>1</mtd><mtd>0</mtd></mtr><mtr><mtd>0</mtd><mtd>1</mtd></mtr></mtable></math>", "1 0\n0 1"),
+])
+def test_page_text_keeps_what_browsers_show(page, text):
+    assert page_text.visible_text(page) == text
+
+
 def test_tokenizer_folder_is_named():
     assert os.path.exists(jobs.tokenizer(jobs.PIECE_MODEL))
