@@ -1,14 +1,16 @@
-"""Finds passages of benchmark items in documents with one Aho-Corasick automaton.
+"""Finds passages of benchmark items in documents with Aho-Corasick automata.
 
 Questions and answers are normalised to lower-case words; every run of
 ``width`` words, or the whole of a shorter item, becomes a pattern. A document
-is normalised the same way and scanned once. Matches are mapped back to word
+is normalised the same way and scanned. Matches are mapped back to word
 numbers and to places in the original text.
+
+A benchmark whose automaton would outgrow its share of memory is searched with
+several, one after another, and each document's matches are merged.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 
 import ahocorasick
@@ -20,7 +22,9 @@ from agora.functions.shipping import ship_task_code
 from agora.llm.shared import built, share
 
 WIDTH = 10
-MAX_BENCHMARK_BYTES = 64 << 20
+MAX_AUTOMATON_BYTES = 256 << 20
+OWNER_BYTES = 300  # of the item ids that a pattern keeps, at most
+BYTES_AT_ONCE = 64 << 20  # of documents, for which each of several automata is built again
 ROWS_PER_BATCH = 1000
 # Lower-case letters and digits stay, as does everything beyond ASCII; the rest separates words.
 NORMAL = bytes(
@@ -37,23 +41,58 @@ def _joined(words: list[bytes]) -> str:
     return (b" " + b" ".join(words) + b" ").decode("latin-1")
 
 
+def _merged(runs: list[tuple[int, int]], more: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Runs of both lists; those that touch or overlap become one."""
+    if not runs or not more:
+        return runs or more
+    merged: list[tuple[int, int]] = []
+    for first, end in sorted(runs + more):
+        if merged and merged[-1][1] >= first:
+            merged[-1] = (merged[-1][0], max(end, merged[-1][1]))
+        else:
+            merged.append((first, end))
+    return merged
+
+
 class Passages:
-    """The automaton over all windows of all items."""
+    """The windows of all items, in one automaton if ``most`` bytes can hold it (``whole``), else in several."""
 
-    def __init__(self, items: list[tuple[str, str]], width: int = WIDTH):
+    def __init__(self, items: list[tuple[str, str]], width: int = WIDTH, most: int = MAX_AUTOMATON_BYTES):
+        self.items, self.width, self.most, self.whole = items, width, most, False
+        next(self.load())
+
+    def load(self) -> Iterator[None]:
+        """Build one automaton after another; only the latest is kept, and ``scan`` uses it."""
+        if self.whole:
+            yield
+            return
         self.automaton = ahocorasick.Automaton()
-        owners = defaultdict(set)
-        for item, text in items:
+        windows, unmeasured, several = 0, 0, False
+        for item, text in self.items:
             words = [word for word in normalised(text) if word]
-            for k in range(max(1, len(words) - width + 1) if words else 0):
-                owners[tuple(words[k : k + width])].add(item)
-        for words, found in owners.items():
-            pattern = _joined(list(words))
-            self.automaton.add_word(pattern, (len(pattern), len(words), frozenset(found)))
+            for k in range(max(1, len(words) - self.width + 1) if words else 0):
+                if unmeasured > self.most >> 8:
+                    unmeasured = 0
+                    if self.automaton.get_stats()["total_size"] + OWNER_BYTES * windows > self.most:
+                        several = True
+                        self.automaton.make_automaton()
+                        yield
+                        self.automaton, windows = ahocorasick.Automaton(), 0
+                window = words[k : k + self.width]
+                pattern = _joined(window)
+                known = self.automaton.get(pattern, None)
+                if known is None:
+                    known = (len(pattern), len(window), set())
+                    self.automaton.add_word(pattern, known)
+                known[2].add(item)
+                windows += 1
+                unmeasured += len(pattern)
         self.automaton.make_automaton()
+        self.whole = not several
+        yield
 
     def scan(self, text: str | None) -> tuple[int, list[tuple[int, int]], set[str]]:
-        """Number of words, runs of hit words (first, end), and the items found."""
+        """Number of words, runs of hit words (first, end), and the items found, by the automaton loaded last."""
         words = [word for word in normalised(text) if word]
         runs: list[tuple[int, int]] = []
         found: set[str] = set()
@@ -92,32 +131,49 @@ class Passages:
         return list(zip(found[::2], found[1::2]))
 
 
+def _groups(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[list[pa.RecordBatch]]:
+    """Small batches in groups of ``least`` bytes or a little more; the last may have less."""
+    group, size = [], 0
+    for batch in batches:
+        for first in range(0, batch.num_rows, ROWS_PER_BATCH):
+            group.append(batch.slice(first, ROWS_PER_BATCH))
+            size += group[-1].nbytes
+            if size >= least:
+                yield group
+                group, size = [], 0
+    if group:
+        yield group
+
+
 def find(
     docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = WIDTH
 ) -> DataFrame:
     """Per document: id, ``n_words``, ``n_hit``, ``items`` (sorted ids) and ``places`` in the text.
 
-    The benchmark is sent to all executors, so it may hold ``MAX_BENCHMARK_BYTES``
-    of text at most; larger ones raise an error and go in several calls. Null
-    and empty texts have no words and no hits; an empty benchmark hits nothing;
-    repeated rows and items change no result.
+    The benchmark's text is sent to all executors, which hold one automaton of
+    ``MAX_AUTOMATON_BYTES`` at a time for each task. Null and empty texts have
+    no words and no hits; an empty benchmark hits nothing; repeated rows and
+    items change no result.
     """
     ship_task_code("agora.llm.decontamination", "agora.llm.shared")
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string")).dropna()
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > MAX_BENCHMARK_BYTES:
-        raise ValueError(f"the benchmark has {size} bytes of text; split it into parts of {MAX_BENCHMARK_BYTES}")
-    questions = share(docs.sparkSession, [tuple(row) for row in items.collect()], width)
+    questions = share(docs.sparkSession, [tuple(row) for row in items.collect()], width, MAX_AUTOMATON_BYTES)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         passages = built(questions, Passages)
-        for batch in batches:
-            for first in range(0, batch.num_rows, ROWS_PER_BATCH):
-                part = batch.slice(first, ROWS_PER_BATCH)
-                rows = []
-                for text in part.column(1).to_pylist():
-                    count, runs, found = passages.scan(text)
-                    rows.append((count, sum(b - a for a, b in runs), sorted(found), passages.places(text, runs)))
+        for group in _groups(batches, 0 if passages.whole else BYTES_AT_ONCE):
+            hits = [[(0, [], set())] * part.num_rows for part in group]
+            for _ in passages.load():
+                for part, before in zip(group, hits):
+                    for k, text in enumerate(part.column(1).to_pylist()):
+                        count, runs, found = passages.scan(text)
+                        before[k] = (count, _merged(before[k][1], runs), before[k][2] | found)
+            for part, scanned in zip(group, hits):
+                rows = [
+                    (count, sum(b - a for a, b in runs), sorted(found),
+                     passages.places(part.column(1)[k].as_py(), runs) if runs else [])
+                    for k, (count, runs, found) in enumerate(scanned)
+                ]
                 count, hit, found, places = zip(*rows)
                 spans = pa.array([[{"start": a, "end": b} for a, b in x] for x in places],
                                  pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))

@@ -144,6 +144,20 @@ def test_decontamination(spark, docs, none):
     assert decontamination.find(none, benchmark).count() == 0
 
 
+def test_decontamination_with_several_automata(spark, monkeypatch):
+    random.seed(7)
+    items = [(k, " ".join(f"w{random.randrange(400)}" for _ in range(random.randrange(3, 40)))) for k in range(300)]
+    items.append((300, " ".join(f"v{k}" for k in range(2000))))
+    benchmark = spark.createDataFrame(items, "item_id int, text string")
+    texts = [" ".join(random.choice(items)[1][random.randrange(20):] for _ in range(8)) for _ in range(200)] + [items[300][1], None]
+    rows = spark.createDataFrame([(k % 150, text) for k, text in enumerate(texts)], "doc_id int, text string")
+    expected = Counter(map(str, decontamination.find(rows, benchmark).collect()))
+    monkeypatch.setattr(decontamination, "MAX_AUTOMATON_BYTES", 1 << 20)
+    passages = decontamination.Passages([(str(k), text) for k, text in items], most=1 << 20)
+    assert not passages.whole and sum(1 for _ in passages.load()) > 3
+    assert Counter(map(str, decontamination.find(rows, benchmark).collect())) == expected
+
+
 def test_shingle_groups_equal_all_pairs(spark, none):
     random.seed(5)
     base = [[f"w{random.randrange(10**6)}" for _ in range(60)] for _ in range(12)]
