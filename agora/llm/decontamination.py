@@ -57,7 +57,7 @@ def _merged(runs: list[tuple[int, int]], more: list[tuple[int, int]]) -> list[tu
 class Passages:
     """The windows of all items, in one automaton if ``most`` bytes can hold it (``whole``), else in several."""
 
-    def __init__(self, items: list[tuple[str, str]], width: int = WIDTH, most: int = MAX_AUTOMATON_BYTES):
+    def __init__(self, items: list[tuple[str | None, str]], width: int = WIDTH, most: int = MAX_AUTOMATON_BYTES):
         self.items, self.width, self.most, self.whole = items, width, most, False
         next(self.load())
 
@@ -84,7 +84,8 @@ class Passages:
                 if known is None:
                     known = (len(pattern), len(window), set())
                     self.automaton.add_word(pattern, known)
-                known[2].add(item)
+                if item is not None:
+                    known[2].add(item)
                 windows += 1
                 unmeasured += len(pattern)
         self.automaton.make_automaton()
@@ -153,10 +154,11 @@ def find(
     The benchmark's text is sent to all executors, which hold one automaton of
     ``MAX_AUTOMATON_BYTES`` at a time for each task. Null and empty texts have
     no words and no hits; an empty benchmark hits nothing; repeated rows and
-    items change no result.
+    items change no result. Items without an id count as hits, but ``items``
+    can't name them.
     """
     ship_task_code("agora.llm.decontamination", "agora.llm.shared")
-    items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string")).dropna()
+    items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string")).dropna(subset=["text"])
     questions = share(docs.sparkSession, [tuple(row) for row in items.collect()], width, MAX_AUTOMATON_BYTES)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -132,12 +132,12 @@ def test_packed_ids_of_any_width():
 
 def test_decontamination(spark, docs, none):
     question = "What is the name of the 3rd planet from our sun today?"
-    benchmark = spark.createDataFrame([(1, question), (2, "tiny one"), (2, "tiny one"), (3, None), (4, "")], "item_id int, text string")
-    texts = [f"He asked: {question.upper()} Nobody knew.", "a tiny ONE!", "tiny", question[:30], None]
+    benchmark = spark.createDataFrame([(1, question), (2, "tiny one"), (2, "tiny one"), (3, None), (4, ""), (None, "nameless item")], "item_id int, text string")
+    texts = [f"He asked: {question.upper()} Nobody knew.", "a tiny ONE!", "tiny", question[:30], None, "one nameless item"]
     rows = docs.limit(0).union(spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate(texts)], SCHEMA))
     found = {r.doc_id: r for r in decontamination.find(rows, benchmark).collect()}
-    assert [found[i]["items"] for i in range(5)] == [["1"], ["2"], [], [], []]
-    assert [found[i].n_hit for i in range(5)] == [12, 2, 0, 0, 0]
+    assert [found[i]["items"] for i in range(6)] == [["1"], ["2"], [], [], [], []]
+    assert [found[i].n_hit for i in range(6)] == [12, 2, 0, 0, 0, 2]
     (start, end), = found[0].places
     assert texts[0][start:end] == question.upper()[:-1]
     assert decontamination.find(docs, benchmark.limit(0)).filter("n_hit > 0").count() == 0
