@@ -148,16 +148,23 @@ def held_out(id_col: str) -> Column:
     return F.coalesce(F.crc32(F.col(id_col).cast("string")) % 5 == 0, F.lit(False))
 
 
-def classify(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """doc_id and score of every document, learnt from ``labels.quality``.
+def classify(docs: DataFrame, labels: DataFrame, key_col: str = "doc_id") -> DataFrame:
+    """``key_col`` and score of every document, learnt from ``labels.quality``.
 
     Only labelled documents outside ``held_out`` teach the model. Documents
     without text are scored like any other; repeated rows get one score each.
     A document with several labels counts once for each, null labels not at
-    all, and without any label every score is 0.5.
+    all, and without any label every score is 0.5. Labels always go by doc_id;
+    another ``key_col`` tells rows with one doc_id apart.
     """
-    measured = materialize(statistics.measure(docs), "text-statistics")
+    measured = materialize(statistics.measure(docs, key_col), "text-statistics")
     taught = labels.select(F.col("doc_id").alias("id"), F.col("quality").cast("double").alias("label"))
-    rows = measured.filter(~held_out("id")).join(taught.filter(F.col("label").isNotNull()), "id")
+    teachers = measured
+    if key_col == "doc_id":
+        teachers = measured.filter(~held_out("id"))
+    else:
+        keys = docs.select(F.col("doc_id").alias("id"), F.col(key_col).alias("_key"))
+        taught = taught.filter(~held_out("id")).join(keys, "id").select(F.col("_key").alias("id"), "label")
+    rows = teachers.join(taught.filter(F.col("label").isNotNull()), "id")
     model = fit(materialize(rows, "labelled-statistics"))
-    return score(measured, model).withColumnRenamed("id", "doc_id")
+    return score(measured, model).withColumnRenamed("id", key_col)

@@ -13,26 +13,43 @@ from agora.functions.lineage import materialize
 from agora.llm import decontamination, jobs, ngram_join, piece_encoding, quality_classifier, secret_scan
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose id isn't in ``dropped``; those with a null id stay."""
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Stored documents with ``_row``, a number of each row's own that is the same at every reading."""
+    placed = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_index"))
+    files = sorted(row[0] for row in placed.select("_file").distinct().collect())
+    firsts = docs.sparkSession.createDataFrame([(file, k << 40) for k, file in enumerate(files)], "_file string, _first long")
+    numbered = placed.join(F.broadcast(firsts), "_file")
+    return numbered.select(*docs.columns, (F.col("_first") + F.col("_index")).alias("_row"))
+
+
+def _without(numbered: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents whose ``_row`` isn't in ``dropped``."""
+    return numbered.join(dropped.select("_row"), "_row", "left_anti").drop("_row")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that the quality classifier scores below the threshold."""
-    scored = quality_classifier.classify(docs, jobs.table(spark, folder, "labels"))
-    return _without(docs, scored.filter(F.col("score") < jobs.QUALITY_THRESHOLD))
+    rows = _numbered(docs)
+    scored = quality_classifier.classify(rows, jobs.table(spark, folder, "labels"), "_row")
+    return _without(rows, scored.filter(F.col("score") < jobs.QUALITY_THRESHOLD))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates."""
-    return _without(docs, ngram_join.groups(docs).filter("doc_id != component_id"))
+    """Keeps one document of each group of near duplicates: the one with the smallest id, a null id last."""
+    rows = _numbered(docs)
+    grouped = materialize(ngram_join.groups(rows, "_row"), "document-groups")
+    several = grouped.groupBy("component_id").count().filter("count > 1").select("component_id")
+    members = grouped.join(several, "component_id").join(rows.select("_row", "doc_id"), "_row")
+    place = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    kept = members.groupBy("component_id").agg(F.min_by("_row", place).alias("_kept"))
+    return _without(rows, members.join(kept, "component_id").filter("_row != _kept"))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that hold a passage of a benchmark item."""
-    found = decontamination.find(docs, jobs.table(spark, folder, "benchmark"))
-    return _without(docs, found.filter("n_hit > 0"))
+    rows = _numbered(docs)
+    found = decontamination.find(rows, jobs.table(spark, folder, "benchmark"), "_row")
+    return _without(rows, found.filter("n_hit > 0"))
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
