@@ -11,14 +11,17 @@ from agora.functions.lineage import run_folder
 from agora.llm import (
     chat_format,
     decontamination,
+    filter_audit,
     ngram_join,
     page_text,
     piece_encoding,
     quality_classifier,
     quality_rules,
+    resampling,
     secret_scan,
     sharding,
     token_files,
+    warc,
 )
 
 QUALITY_THRESHOLD = 0.3
@@ -142,3 +145,24 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose five-word shingles overlap by 80 % or more."""
     return ngram_join.groups(table(spark, folder, "documents"))
+
+
+def filter_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters keep and remove in every order, per language."""
+    return filter_audit.audit(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All web pages written to WARC archives and read back: size, digest, and the page with the same payload."""
+    archives = run_folder(spark, "archives")
+    records = warc.read(warc.write(table(spark, folder, "pages"), archives), archives)
+    return records.filter(F.col("problem").isNull()).select(
+        warc.page_id("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        warc.page_id("refers_to").cast("long").alias("refers_to"),
+    )
+
+
+def benchmark_like(spark: SparkSession, folder: str) -> DataFrame:
+    """Importance of each document for a corpus that resembles the benchmark, and the ranks of those drawn."""
+    drawn = resampling.resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
