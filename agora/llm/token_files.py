@@ -16,7 +16,6 @@ wrong or repeated ids, at most an unused file.
 
 from __future__ import annotations
 
-import re
 import struct
 import uuid
 import zlib
@@ -42,47 +41,92 @@ TEXTS_AT_ONCE = 500
 MANIFEST = "number int, file string, documents bigint, ids bigint"
 
 
+def _places(bits: int) -> Iterator[tuple[int, int, np.uint64, np.uint64 | None]]:
+    """For each of 64 ids: its number, its first word, its place there, and what is left for the next word, if any."""
+    for k in range(64):
+        word, shift = divmod(k * bits, 64)
+        yield k, word, np.uint64(shift), np.uint64(64 - shift) if shift + bits > 64 else None
+
+
 def pack(ids: np.ndarray, bits: int) -> bytes:
     """Ids in ``bits`` bits each, the lowest bit first; the last byte is filled with zeros."""
-    spread = np.unpackbits(ids.astype("<u4").view(np.uint8).reshape(-1, 4), axis=1, bitorder="little", count=bits)
-    return np.packbits(spread, bitorder="little").tobytes()
+    columns = np.zeros((-(-len(ids) // 64), 64), np.uint64)
+    columns.ravel()[: len(ids)] = ids
+    packed = np.zeros((len(columns), bits), "<u8")
+    for k, word, shift, rest in _places(bits):
+        packed[:, word] |= columns[:, k] << shift
+        if rest is not None:
+            packed[:, word + 1] |= columns[:, k] >> rest
+    return packed.tobytes()[: -(-len(ids) * bits // 8)]
 
 
 def unpack(packed: bytes, bits: int, count: int) -> np.ndarray:
-    spread = np.unpackbits(np.frombuffer(packed, np.uint8), bitorder="little", count=bits * count)
-    full = np.packbits(spread.reshape(-1, bits), axis=1, bitorder="little")
-    return np.pad(full, ((0, 0), (0, 4 - full.shape[1]))).view("<u4").ravel()
+    groups = -(-count // 64)
+    words = np.frombuffer(packed.ljust(8 * groups * bits, b"\0"), "<u8").reshape(groups, bits)
+    ids = np.empty((groups, 64), "<u4")
+    mask = np.uint64((1 << bits) - 1)
+    for k, word, shift, rest in _places(bits):
+        value = words[:, word] >> shift
+        if rest is not None:
+            value |= words[:, word + 1] << rest
+        ids[:, k] = value & mask
+    return ids.ravel()[:count]
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that drops white space, remembering the ids of words.
+    """Encodes UTF-8 texts with a tokenizer that drops white space, remembering the ids of words.
 
-    Between a letter and a full stop or comma, and at white space, no token
-    spans both sides, so the tokenizer sees each new word once.
+    No token spans white space, or a letter from A to Z and a full stop or
+    comma after it, so the tokenizer sees each new word once. Tokenizers that
+    join words are refused.
     """
 
-    # Without × and ÷, which are signs, and İ, whose lower case ends in a combining dot: these join a mark after them.
-    CHUNK = re.compile("[A-Za-zÀ-ÖØ-öø-įı-ɏ]+(?=[.,])|[^ \t\n\r\x0b\x0c]+")
-    # Where lower case and the composing of accents could change places, or a marker could arise.
-    KEEP_CASE = re.compile("[̀-ͯ]|<\\|")
+    # Combining accents, whose order lower case could change, begin with one of the first two. The last could be a marker.
+    KEEP_CASE = (b"\xcc", b"\xcd", b"<|")
     LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
+    WORDS_AT_ONCE = 200
+    MARK = "\x01"
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.words: dict[str, bytes] = {}
+        self.words: dict[bytes, bytes] = {}
+        if self._ids("Two words, a\tmark. ") != [x for word in ("two", "words", ",", "a", "mark", ".") for x in self._ids(word)]:
+            raise ValueError("this tokenizer doesn't encode word by word in lower case")
+        mark = self._ids(self.MARK)
+        self.mark = mark[0] if len(mark) == 1 else None
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        split = [self.CHUNK.findall(self._lowered(text)) for text in texts]
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
+        split = [self._lowered(text).split() for text in texts]
         asked = set().union(*split)
         if len(self.words) + len(asked) > REMEMBERED:
             self.words = {}
-        new = [word for word in asked if word not in self.words]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.words[word] = np.array(found.ids, "<u4").tobytes()
-        return [np.frombuffer(b"".join(map(self.words.__getitem__, chunks)), "<u4") for chunks in split]
-
-    def _lowered(self, text: str) -> str:
-        return text if self.KEEP_CASE.search(text) else text.encode().translate(self.LOWER).decode()
+        self._learn(asked.difference(self.words))
+        return [np.frombuffer(b"".join(map(self.words.__getitem__, words)), "<u4") for words in split]
+
+    def _lowered(self, text: bytes) -> bytes:
+        return text if any(sign in text for sign in self.KEEP_CASE) else text.translate(self.LOWER)
+
+    def _learn(self, words: set[bytes]) -> None:
+        ended = [word for word in words if word.endswith((b".", b",")) and word[-2:-1].isalpha()]
+        whole = words.difference(ended).union([word[:-1] for word in ended], [b".", b","] if ended else [])
+        new = [word.decode() for word in whole.difference(self.words)]
+        apart = [word for word in new if self.mark is None or self.MARK in word]
+        for word, found in zip(apart, self.tokenizer.encode_batch_fast(apart, add_special_tokens=False)):
+            self.words[word.encode()] = np.array(found.ids, "<u4").tobytes()
+        # Many words in one text, with marks between them, cost less than a text for each.
+        together = new if not apart else [word for word in new if self.MARK not in word and self.mark is not None]
+        groups = [together[k : k + self.WORDS_AT_ONCE] for k in range(0, len(together), self.WORDS_AT_ONCE)]
+        lines = [f" {self.MARK} ".join([*group, ""]) for group in groups]
+        for group, found in zip(groups, self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)):
+            ids = np.array(found.ids, "<u4")
+            ends = np.flatnonzero(ids == self.mark).tolist()
+            for word, first, end in zip(group, [0, *(end + 1 for end in ends)], ends):
+                self.words[word.encode()] = ids[first:end].tobytes()
+        for word in ended:
+            self.words[word] = self.words[word[:-1]] + self.words[word[-1:]]
 
 
 def _open(folder: str) -> tuple[fs.FileSystem, str]:
@@ -97,7 +141,7 @@ def write(
 
     Returns the stored manifest: one row per file, in order. ``folder`` must
     be one that all executors share. A null text counts as empty: its document
-    has the end id alone. Repeated rows are documents of their own; a null id
+    has the end id alone. Repeated rows are documents of their own, in the order of their texts; a null id
     comes first and is stored as the smallest long. An empty table gives no file.
     """
     ship_task_code("agora.llm.token_files", "agora.llm.shared")
@@ -121,7 +165,7 @@ def write(
                     out = system.open_output_stream(f"{root}/{name}")
                     out.write(MAGIC)
                 names += part.column(0).to_pylist()
-                for ids in encoder.encode([text or "" for text in part.column(1).to_pylist()]):
+                for ids in encoder.encode([text or b"" for text in part.column(1).to_pylist()]):
                     counts.append(len(ids) + 1)
                     waiting += [ids, np.array([end_id], "<u4")]
                 joined = np.concatenate(waiting)
@@ -143,9 +187,9 @@ def write(
         )
 
     ordered = (
-        docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-(2**63))).alias("id"), F.col(text_col).cast("string"))
+        docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-(2**63))).alias("id"), F.col(text_col).cast("string").cast("binary").alias("text"))
         .repartitionByRange("id")
-        .sortWithinPartitions("id")
+        .sortWithinPartitions("id", "text")
     )
     return materialize(ordered.mapInArrow(run, MANIFEST), "token-manifest")
 
@@ -158,7 +202,7 @@ class TokenFile:
         self.file = system.open_input_file(f"{root}/{name}")
         size = self.file.size()
         self.bits, self.block, documents, self.ids, check = struct.unpack(
-            TRAILER, 
+            TRAILER,
             self.file.read_at(struct.calcsize(TRAILER), size - struct.calcsize(TRAILER)))
         blocks = -(-self.ids // self.block)
         length = 8 * (2 * documents + blocks + 1)
@@ -209,5 +253,5 @@ def read(manifest: DataFrame, folder: str, id_col: str = "doc_id") -> DataFrame:
     # One row per file: far fewer than documents.
     earlier = Window.orderBy("number").rowsBetween(Window.unboundedPreceding, -1)
     located = manifest.withColumn("before", F.coalesce(F.sum("ids").over(earlier), F.lit(0)))
-    spread = located.repartition(F.col("number"))
+    spread = located.repartitionByRange(max(1, manifest.count()), "number")
     return spread.mapInArrow(run, f"`{id_col}` bigint, start bigint, n_tokens bigint, ids binary")
