@@ -37,7 +37,7 @@ from agora.llm.components import components
 WIDTH = 5
 COMMON = 3  # texts that hold a shingle, from which on it counts as common
 MAX_COMMON = 2_000_000
-FLUSH = 1 << 21
+FLUSH = 1 << 18
 SHARES = (32, 4, 1)  # of the pairs between groups, one in so many; the last takes all
 _TOKEN = np.uint64((1 << 52) - 1)
 
@@ -85,7 +85,7 @@ def common_shingles(docs: DataFrame, text_col: str, parts: int) -> tuple[np.ndar
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tokens, _ in _gathered(batches, 0):
+        for tokens in _gathered(batches, 0):
             tokens, counts = np.unique((tokens >> np.uint64(20)).astype("<u4"), return_counts=True)
             some, blobs = _dealt([tokens, counts.astype("<u4")], tokens.astype(np.uint64) << np.uint64(20), parts)
             yield pa.RecordBatch.from_arrays(
@@ -107,20 +107,18 @@ def common_shingles(docs: DataFrame, text_col: str, parts: int) -> tuple[np.ndar
     return (chosen.column("token").to_numpy().astype("<u4"), chosen.column("level").to_numpy().astype(np.uint8))
 
 
-def _gathered(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Shingles of many texts at a time, and the row each comes from."""
-    waiting, size, first = [], 0, 0
+def _gathered(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[np.ndarray]:
+    """Shingles of many texts at a time."""
+    waiting, size = [], 0
     for batch in batches:
         for chunk in sg.chunks(batch.column(column)):
-            text, tokens = shingles(chunk)
-            waiting.append((tokens, text + first))
-            first += chunk.size
-            size += len(tokens)
+            waiting.append(shingles(chunk)[1])
+            size += len(waiting[-1])
             if size >= FLUSH:
-                yield tuple(map(np.concatenate, zip(*waiting)))
+                yield np.concatenate(waiting)
                 waiting, size = [], 0
     if waiting:
-        yield tuple(map(np.concatenate, zip(*waiting)))
+        yield np.concatenate(waiting)
 
 
 class Orders:

@@ -8,6 +8,7 @@ is cut.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -18,6 +19,7 @@ import pyarrow.compute as pc
 
 CHUNK_BYTES = 1 << 20
 CHUNK_TEXTS = 1 << 12
+LONG_BYTES = 256
 WHITE_SPACE = b"\x20\x09\x0a\x0b\x0c\x0d"
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 
@@ -112,13 +114,21 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 
 def hashes(data: np.ndarray, segments: Segments) -> np.ndarray:
-    """A 64-bit hash of each segment's bytes, the same in every process."""
+    """A 64-bit hash of each segment's bytes, the same in every process.
+
+    Different long segments can be made to have equal sums, whatever the base,
+    so those of ``LONG_BYTES`` or more go through blake2b.
+    """
     length = len(data)
     up, down = _powers(max(CHUNK_BYTES, 1 << max(0, length - 1).bit_length()))
     sums = np.zeros(length + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:length], out=sums[1:])
     size = (segments.end - segments.start).astype(np.uint64)
-    return mixed((sums[segments.end] - sums[segments.start]) * down[segments.start] + size)
+    found = mixed((sums[segments.end] - sums[segments.start]) * down[segments.start] + size)
+    for k in np.flatnonzero(size >= LONG_BYTES).tolist():
+        text = data[segments.start[k] : segments.end[k]].tobytes()
+        found[k] = int.from_bytes(hashlib.blake2b(text, digest_size=8).digest(), "little")
+    return found
 
 
 def windows(text: np.ndarray, word_hash: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models
 
 from agora.llm import (
     chat_format,
@@ -63,6 +63,15 @@ def test_statistics(docs, none):
     assert statistics.measure(none).count() == 0
 
 
+def test_long_words_with_equal_sums_differ(spark):
+    """Thue-Morse words, which polynomial hashes modulo a power of two can't tell apart."""
+    bits = [bin(k).count("1") % 2 for k in range(2048)]
+    one, other = "".join("ab"[b] for b in bits), "".join("ba"[b] for b in bits)
+    text = spark.createDataFrame([(1, f"{one}\n{other}"), (2, one), (3, other)], "doc_id long, text string")
+    assert statistics.measure(text).filter("n_dup_lines > 0").count() == 0
+    assert {r.component_id for r in ngram_join.groups(text).collect()} == {1, 2, 3}
+
+
 def test_quality_on_held_out_labels(spark, sf001):
     labels = {r.doc_id: r.quality for r in spark.read.parquet(f"{sf001}/labels.parquet").collect()}
     scores = [r for r in jobs.quality_scores(spark, sf001).collect() if r.held_out and r.doc_id in labels]
@@ -130,6 +139,16 @@ def test_packed_ids_of_any_width():
         assert (token_files.unpack(packed, bits, 1001) == ids).all()
 
 
+def test_word_encoder_equals_the_library():
+    definition = open(jobs.tokenizer(jobs.WORD_MODEL), encoding="utf-8").read()
+    library = Tokenizer.from_str(definition)
+    texts = ["A,b. c., .d ,", "mark \x01 alone\x01. x", "\x01", "É. e\u0301. ×. ÷, İ.", "<|endoftext|>. x", "\u00a0a.\u2003b", *filter(None, TEXTS)]
+    found = token_files.WordEncoder(definition).encode([text.encode() for text in texts])
+    assert [ids.tolist() for ids in found] == [library.encode(text, add_special_tokens=False).ids for text in texts]
+    with pytest.raises(ValueError):
+        token_files.WordEncoder(Tokenizer(models.BPE({"a": 0, " ": 1}, [])).to_str())
+
+
 def test_decontamination(spark, docs, none):
     question = "What is the name of the 3rd planet from our sun today?"
     benchmark = spark.createDataFrame([(1, question), (2, "tiny one"), (2, "tiny one"), (3, None), (4, ""), (None, "nameless item")], "item_id int, text string")
