@@ -24,6 +24,8 @@ ACTIVE, SOLD, EXPIRED, CANCELLED = "Active", "Sold", "Expired", "Cancelled"
 # auction into the fold; it sorts first within its product.
 SEED, LIST, BID, CANCEL, CLOSE = 0, 1, 2, 3, 4
 
+UNIT = 10_000  # of money and of rates
+
 # Error codes of rejected bids.
 INVALID_PRODUCT_CODE = 50011
 NO_ACTIVE_AUCTION_CODE = 50003
@@ -291,6 +293,48 @@ class Fold:
             raise ValueError(f"unknown operation {op}")
 
 
+class Tally(Fold):
+    """Counts what one set of bid rules does, without a row per command."""
+
+    def __init__(self, increment: int):
+        super().__init__(increment)
+        self.accepted = self.refused = self.sold = self.amount = 0
+
+    def _emit(self, command_id, kind, product_id, customer_id, auction_id, accepted, *_, status_after=None, **__):
+        if kind == "BID":
+            self.accepted += accepted
+            self.refused += not accepted
+        if accepted and status_after == SOLD:
+            self.sold += 1
+            self.amount += self.auction.best_amount
+
+
+def bid_cap(limit: int, list_price: int) -> int:
+    """``limit`` (ten-thousandths) times the list price, rounded half up, away from zero."""
+    product = limit * list_price
+    cap = (2 * abs(product) + UNIT) // (2 * UNIT)
+    return cap if product >= 0 else -cap
+
+
+def tally_batches(batches: Iterator[pa.RecordBatch], rules: list[tuple[int, int, int]]) -> Iterator[pa.RecordBatch]:
+    """Walk one sorted partition once, with a state for each rule (id, increment, limit); yields a row per rule.
+
+    The input's ``cap`` holds the list price.
+    """
+    tallies = [(Tally(increment), limit) for _, increment, limit in rules]
+    names = FOLD_INPUT.names
+    at = names.index("cap")
+    for batch in batches:
+        for row in zip(*[batch.column(name).to_pylist() for name in names]):
+            for tally, limit in tallies:
+                tally.apply(*row[:at], bid_cap(limit, row[at]), *row[at + 1 :])
+    columns = zip(*[(t.accepted, t.refused, t.sold, t.amount) for t, _ in tallies])
+    yield pa.RecordBatch.from_arrays(
+        [pa.array([rule[0] for rule in rules], pa.int64()), *(pa.array(values, pa.int64()) for values in columns)],
+        ["rule_id", "accepted", "refused", "sold", "amount"],
+    )
+
+
 def fold_batches(batches: Iterator[pa.RecordBatch], increment: int, close_at_cap: bool, auto_close: bool,
                  horizon_us: int | None, keep_sold: bool, emit_state: bool = False) -> Iterator[pa.RecordBatch]:
     """Apply the sorted rows of one partition; yields the outcome batches."""

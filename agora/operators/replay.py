@@ -11,6 +11,8 @@ The plan:
    command are adjacent (the fold applies the first). The sort key is a
    total order on unique ids, so a re-run task after an executor loss sees
    the same sequence and produces the same outcomes.
+   The commands of a busy product are split at midnights when none of its
+   auctions can be open (``quiet_points``), so they spread over many tasks.
 3. The fold (``ledger``) walks each partition with one product's state in
    memory and emits one outcome per command, plus close events.
 4. The bid and auction tables are projections of the outcomes.
@@ -22,10 +24,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from agora.functions.shipping import ship_task_code
 from agora.functions.money import BOUGHT_IN_SHARE, MADE_IN_HOUSE_SHARE, from_units, to_money, to_units, units
-from agora.functions.time import add_days, round_to_second
+from agora.functions.time import MICROS_PER_DAY, add_days, round_to_second
 from agora.operators import ledger
 from agora.operators.auction import (
     ACTIVE,
@@ -47,6 +50,10 @@ _MIN_LONG = -(2**63)
 # Fold tasks per core, at most: enough to balance, few enough to keep the
 # per-task start-up of the Python workers small.
 FOLD_WAVES = 4
+# Commands from which on a product's log is split, and how many products are, at most. Any
+# product beyond the thousand busiest has less than a thousandth of the log.
+SEGMENT_COMMANDS = 10_000
+SPLIT_PRODUCTS = 1000
 _OP = {"LIST": ledger.LIST, "BID": ledger.BID, "CANCEL": ledger.CANCEL, "CLOSE": ledger.CLOSE}
 
 OUTCOME_COLUMNS = [
@@ -248,6 +255,69 @@ def prepare_commands(
     return fold_input, malformed.unionByName(refused)
 
 
+def quiet_points(commands: DataFrame, auto_close: bool = False, least: int = SEGMENT_COMMANDS) -> DataFrame:
+    """(product_id, quiet): for busy products, midnights (UTC, in microseconds) when none of their auctions can be open.
+
+    That holds before the first listing, and when the latest listing was
+    followed by a CANCEL, or by a CLOSE no earlier than any expiry so far; with
+    ``auto_close``, also once all expiries have passed. Commands after such a
+    point don't depend on those before it. At most one point is kept for each
+    ``least`` commands.
+    """
+    kind, at = F.col("kind"), F.unix_micros("ts")
+    usable = commands.filter(kind.isin(*KINDS) & F.col("product_id").isNotNull())
+    busy = (
+        usable.groupBy("product_id").count().filter(F.col("count") > least)
+        .orderBy(F.desc("count"), "product_id").limit(SPLIT_PRODUCTS).select("product_id")
+    )
+    expiry = round_to_second(F.coalesce(F.col("expire_date"), add_days(F.col("ts"), LISTING_DAYS)))
+    daily = (
+        usable.join(F.broadcast(busy), "product_id")
+        .groupBy("product_id", ((F.floor(at / F.lit(MICROS_PER_DAY)) + 1) * MICROS_PER_DAY).alias("midnight"))
+        .agg(
+            F.count("*").alias("commands"),
+            *[F.max(F.when(kind == name, at)).alias(name) for name in ("LIST", "CANCEL", "CLOSE")],
+            F.max(F.when(kind == "LIST", F.unix_micros(expiry))).alias("expiry"),
+        )
+    )
+    so_far = Window.partitionBy("product_id").orderBy("midnight")
+    running = daily.select(
+        "product_id", "midnight", F.sum("commands").over(so_far).alias("commands"),
+        *[F.max(name).over(so_far).alias(name) for name in ("LIST", "CANCEL", "CLOSE", "expiry")],
+    )
+    closed = (F.col("CLOSE") > F.col("LIST")) & (F.col("CLOSE") >= F.col("expiry"))
+    quiet = F.col("LIST").isNull() | (F.col("CANCEL") > F.col("LIST")) | closed
+    if auto_close:
+        quiet = quiet | (F.col("expiry") <= F.col("midnight"))
+    spaced = running.filter(quiet).groupBy("product_id", F.floor(F.col("commands") / least)).agg(F.min("midnight").alias("midnight"))
+    return spaced.groupBy("product_id").agg(F.collect_list("midnight").alias("quiet"))
+
+
+def in_order(fold_input: DataFrame, quiet: DataFrame | None = None, width: int | None = None) -> DataFrame:
+    """Commands partitioned by product, and by stretch between its ``quiet`` points, in the order of the log.
+
+    One shuffle and one sort: copies of a command (same product, same ts) end
+    up next to each other. The width is fixed (the shuffle setting, at most a
+    few waves of the cluster's cores): adaptive coalescing would merge a small
+    input into a few partitions and serialise the Python fold, whose cost is
+    CPU per row rather than bytes.
+    """
+    spark = fold_input.sparkSession
+    width = width or min(
+        int(spark.conf.get("spark.sql.shuffle.partitions")), FOLD_WAVES * spark.sparkContext.defaultParallelism
+    )
+    stretch = F.lit(0)
+    if quiet is not None:
+        fold_input = fold_input.join(F.broadcast(quiet), "product_id", "left")
+        passed = F.filter(F.coalesce("quiet", F.array().cast("array<bigint>")), lambda point: point <= F.col("ts_us"))
+        stretch = F.size(passed)
+    return (
+        fold_input.repartition(width, "product_id", stretch)
+        .sortWithinPartitions("product_id", "ts_us", "command_id")
+        .drop("quiet")
+    )
+
+
 def fold_commands(
     fold_input: DataFrame,
     rules: BidRules = BidRules(),
@@ -255,13 +325,14 @@ def fold_commands(
     seeds: DataFrame | None = None,
     horizon_us: int | None = None,
     width: int | None = None,
+    quiet: DataFrame | None = None,
 ) -> DataFrame:
     """Run the ordered fold over prepared commands (and seeds), one task per product group.
 
     A seed of a product without commands only sets state, so it costs one
     row in the fold and emits nothing unless state rows or automatic
-    closing ask for it. ``width`` is the number of fold tasks (default: the
-    shuffle setting).
+    closing ask for it. ``width`` and ``quiet`` are those of ``in_order``;
+    ``quiet`` points know nothing of seeds, so pass one or the other.
     """
     if seeds is not None:
         fold_input = fold_input.unionByName(seeds)
@@ -272,21 +343,7 @@ def fold_commands(
     def fold(batches):
         return ledger.fold_batches(batches, increment, close_at_cap, auto_close, horizon_us, keep_sold, emit_state)
 
-    # One shuffle by product and one sort: copies of a command (same product,
-    # same ts) end up next to each other and the fold applies only the first.
-    # The width is fixed (the shuffle setting, at most a few waves of the
-    # cluster's cores): adaptive coalescing would merge a small fold input
-    # into a few partitions and serialise the Python fold, whose cost is CPU
-    # per row rather than bytes.
-    spark = fold_input.sparkSession
-    width = width or min(
-        int(spark.conf.get("spark.sql.shuffle.partitions")), FOLD_WAVES * spark.sparkContext.defaultParallelism
-    )
-    return (
-        fold_input.repartition(width, "product_id")
-        .sortWithinPartitions("product_id", "ts_us", "command_id")
-        .mapInArrow(fold, ledger.FOLD_OUTPUT_DDL)
-    )
+    return in_order(fold_input, quiet, width).mapInArrow(fold, ledger.FOLD_OUTPUT_DDL)
 
 
 def judge_commands(
@@ -316,7 +373,8 @@ def judge_commands(
     if mode.auto_close:
         horizon_col = F.max("ts") if horizon is None else horizon
         horizon_us = commands.agg(F.unix_micros(horizon_col).alias("h")).first()["h"]
-    return fold_commands(fold_input, rules, mode, seeds, horizon_us).unionByName(stateless)
+    quiet = quiet_points(commands, mode.auto_close) if seeds is None else None
+    return fold_commands(fold_input, rules, mode, seeds, horizon_us, quiet=quiet).unionByName(stateless)
 
 
 def open_seeds(state: DataFrame) -> DataFrame:

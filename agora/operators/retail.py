@@ -322,10 +322,15 @@ def state_channel_rank(
 
 
 def city_gaps(t, attribution: str, country: str = UNITED_STATES, state: str | None = None) -> DataFrame:
-    """(state, city, online_sales, reseller_sales, market_gap) for every online city."""
+    """(state, city, online_sales, reseller_sales, market_gap) for every online city.
+
+    ``reseller_sales`` is 0 without reseller orders, and also when none of them has an amount.
+    """
     online = sales_by_city(t, ONLINE, attribution, country, state, name="online_sales")
     reseller = sales_by_city(t, RESELLER, attribution, country, state, name="reseller_sales")
-    gaps = _with_absent_as_zero(online, reseller, ["city", "state"], "reseller_sales")
+    gaps = online.join(reseller, ["city", "state"], "left").withColumn(
+        "reseller_sales", F.coalesce("reseller_sales", F.lit(0).cast(MONEY_SUM))
+    )
     return gaps.withColumn("market_gap", _gap()).select(
         "state", "city", "online_sales", "reseller_sales", "market_gap"
     )

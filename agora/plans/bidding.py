@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from agora.functions.lineage import materialize
 from agora.functions.money import from_units
-from agora.functions.time import utc_day
+from agora.functions.time import utc, utc_day
 from agora.operators import replay as RP
+from agora.operators import restate, rules
 from agora.operators.auction import BidRules, bid_caps
 from agora.schemas import AUCTION
 from agora.sources import Tables
@@ -118,6 +119,25 @@ def replay_final_bids(spark: SparkSession, base_dir: str) -> DataFrame:
     return RP.accepted_bids(_replay(spark, base_dir))
 
 
+def auction_snapshot_as_of(spark: SparkSession, base_dir: str, day: str = "2025-03-31") -> DataFrame:
+    """The auction table as it stood at the end of a UTC day, from the commands up to then."""
+    t = Tables(spark, base_dir)
+    earlier = t.auction_command.filter(F.col("ts") < utc(f"{day} 00:00:00") + F.expr("INTERVAL 24 HOURS"))
+    return RP.merge_auctions(None, materialize(RP.replay_commands(earlier, t.product, t.sales_customer)))
+
+
+def compare_bid_rules(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accepted and refused bids, sold auctions and their amount under every candidate set of bid rules."""
+    t = Tables(spark, base_dir)
+    return rules.compare_bid_rules(t.auction_command, t.product, t.sales_customer, t.bid_rule)
+
+
+def restate_auction_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Auctions whose result at the end of a day changed once later known commands were applied."""
+    t = Tables(spark, base_dir)
+    return restate.restated_days(t.auction_command, t.command_arrival, t.product, t.sales_customer)
+
+
 def customer_bid_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per bidding customer over the replay: BID commands, accepted bids, refusals by reason,
     accepted amount and auctions won.

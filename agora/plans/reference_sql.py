@@ -16,6 +16,7 @@ SQL_DIR = Path(__file__).with_name("sql")
 # Shared view blocks: placeholder -> file.
 SHARED = {
     "{common}": "_retail_common.sql",
+    "{conformed}": "_conformed.sql",
     "{eligible}": "_eligible.sql",
     "{sweep}": "_sweep.sql",
     "{current}": "_current.sql",

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from agora.operators import retail
+from agora.operators import cities, retail
 from agora.sources import Tables
 from agora.sources.sinks import write_table
 
@@ -101,6 +101,31 @@ def site_selection_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return retail.site_selection_report(Tables(spark, base_dir))
 
 
+def conformed_addresses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The address table with one spelling per city."""
+    return cities.conformed_addresses(Tables(spark, base_dir).address)
+
+
+def city_demand_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly online sales per United States city with the change over a year."""
+    return cities.city_demand_trend(Tables(spark, base_dir))
+
+
+def recommend_store_sites(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cities for new stores: online demand, and no top reseller within about an hour's drive."""
+    return cities.recommend_store_sites(Tables(spark, base_dir))
+
+
+def write_conformed_addresses(spark: SparkSession, base_dir: str, out_dir: str) -> str:
+    """Write the conformed address table; a rerun replaces it."""
+    return write_table(conformed_addresses(spark, base_dir), os.path.join(out_dir, "address"))
+
+
+def write_store_sites(spark: SparkSession, base_dir: str, out_dir: str) -> str:
+    """Write the recommended sites as a table; a rerun replaces it."""
+    return write_table(recommend_store_sites(spark, base_dir), os.path.join(out_dir, "store_sites"))
+
+
 def write_market_gap_ranking(spark: SparkSession, base_dir: str, out_dir: str) -> str:
     """Write the ranking as a table; a rerun replaces it."""
     return write_table(market_gap_ranking(spark, base_dir), os.path.join(out_dir, "market_gap_ranking"))

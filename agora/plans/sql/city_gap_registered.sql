@@ -2,6 +2,6 @@ WITH {common},
 on_city AS (SELECT city, SUM(sub_total) AS online_sales FROM online_registered WHERE state = 'Oregon' GROUP BY city),
 re_city AS (SELECT city, SUM(sub_total) AS reseller_sales FROM reseller_registered WHERE state = 'Oregon' GROUP BY city)
 SELECT n.city, n.online_sales,
-       CASE WHEN r.city IS NULL THEN CAST(0 AS DECIMAL(38,4)) ELSE r.reseller_sales END AS reseller_sales,
-       n.online_sales - CASE WHEN r.city IS NULL THEN CAST(0 AS DECIMAL(38,4)) ELSE r.reseller_sales END AS market_gap
+       COALESCE(r.reseller_sales, 0) AS reseller_sales,
+       n.online_sales - COALESCE(r.reseller_sales, 0) AS market_gap
 FROM on_city n LEFT JOIN re_city r ON n.city = r.city

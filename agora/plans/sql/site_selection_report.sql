@@ -17,7 +17,7 @@ or_on AS (SELECT city, SUM(sub_total) AS online_sales FROM online_ship_to WHERE
 or_re AS (SELECT city, SUM(sub_total) AS reseller_sales FROM reseller_ship_to WHERE state = 'Oregon' GROUP BY city),
 oregon AS (
   SELECT n.city, n.online_sales,
-         CASE WHEN r.city IS NULL THEN CAST(0 AS DECIMAL(38,4)) ELSE r.reseller_sales END AS reseller_sales
+         COALESCE(r.reseller_sales, 0) AS reseller_sales
   FROM or_on n LEFT JOIN or_re r ON n.city = r.city)
 SELECT 'gap_top10' AS report, state, city, online_sales, reseller_sales, market_gap,
        CAST(NULL AS INTEGER) AS online_rank, CAST(NULL AS INTEGER) AS reseller_rank FROM top10

@@ -129,6 +129,19 @@ AUCTION_COMMAND = _schema(
     ("expire_date", TS),
 )
 
+COMMAND_ARRIVAL = _schema(("command_id", L), ("arrived_at", TS))
+
+# Candidate bid rules: the least raise, and the cap as a multiple of the list price.
+BID_RULE = _schema(("rule_id", L), ("increment", MONEY), ("maximum_bid_limit", T.DecimalType(10, 4)))
+
+CITY_LOCATION = _schema(
+    ("city_id", L),
+    ("city", S),
+    ("state_province_id", L),
+    ("latitude", T.DoubleType()),
+    ("longitude", T.DoubleType()),
+)
+
 # One row per judged command: the result of a listing, bid, cancel or close.
 OUTCOME = _schema(
     ("command_id", L),
@@ -158,4 +171,7 @@ TABLES: dict[str, T.StructType] = {
     "auction": AUCTION,
     "bid": BID,
     "auction_command": AUCTION_COMMAND,
+    "command_arrival": COMMAND_ARRIVAL,
+    "bid_rule": BID_RULE,
+    "city_location": CITY_LOCATION,
 }

@@ -32,6 +32,12 @@ class Tables:
         self._cache: dict[str, DataFrame] = {}
         self._small_tables: dict[str, bool] = {}
 
+    def replaced(self, **tables: DataFrame) -> Tables:
+        """The same folder with other DataFrames in place of some tables."""
+        other = Tables(self.spark, self.base_dir)
+        other._cache = self._cache | tables
+        return other
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in schemas.TABLES:
             raise AttributeError(name)

@@ -124,9 +124,7 @@ def _finish_city_sales(totals: DataFrame) -> DataFrame:
         "city",
         "state",
         F.when(F.col("_online_orders") == 0, zero).otherwise(F.col("_online_sum").cast(MONEY_SUM)).alias("online_sales"),
-        F.when(F.col("_reseller_orders") == 0, zero)
-        .otherwise(F.col("_reseller_sum").cast(MONEY_SUM))
-        .alias("reseller_sales"),
+        F.coalesce(F.col("_reseller_sum").cast(MONEY_SUM), zero).alias("reseller_sales"),
     )
 
 

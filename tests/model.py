@@ -104,12 +104,12 @@ def place_bids(base, close_at_cap=True):
     return out
 
 
-def replay(base, close_at_cap=True, auto_close=False):
-    """Returns (outcomes by command_id, auctions by auction_id, bids by bid_id)."""
+def replay(base, close_at_cap=True, auto_close=False, increment=INC, limit=Decimal("1.0"), chosen=lambda c: True):
+    """Returns (outcomes by command_id, auctions by auction_id, bids by bid_id) of the ``chosen`` commands."""
     products = eligible(base)
     customers = {c["customer_id"] for c in rows(base, "sales_customer")}
-    cmds = unique(rows(base, "auction_command"), "command_id")
-    horizon = max(c["ts"] for c in cmds)
+    cmds = [c for c in unique(rows(base, "auction_command"), "command_id") if chosen(c)]
+    horizon = max((c["ts"] for c in cmds), default=None)
     cmds.sort(key=lambda c: (c["ts"], c["command_id"]))
     auctions, bids, active, out = {}, {}, {}, {}
 
@@ -171,12 +171,12 @@ def replay(base, close_at_cap=True, auto_close=False):
                 continue
             amounts = [b["bid_amount"] for b in bids.values() if b["auction_id"] == a["auction_id"]]
             cur = max(amounts) if amounts else a["initial_bid_price"]
-            min_next = cur + INC
+            min_next = cur + increment
             amount = min_next if c["amount"] is None else c["amount"]
             if amount < min_next:
                 r.update(reason="too_low", error_code=50005)
                 continue
-            cap = (products[pid]["list_price"] * Decimal("1.0")).quantize(Q)
+            cap = (products[pid]["list_price"] * limit).quantize(Q, rounding=ROUND_HALF_UP)
             amount = min(amount, cap)
             if c["customer_id"] is None or c["customer_id"] not in customers:
                 r["reason"] = "invalid_customer"
