@@ -56,7 +56,8 @@ FOLD_INPUT = pa.schema(
 FOLD_OUTPUT_DDL = (
     "command_id bigint, kind string, product_id bigint, customer_id bigint, auction_id bigint, "
     "accepted boolean, reason string, error_code int, stored bigint, status_after string, "
-    "ts_us bigint, event_us bigint, winner bigint, init bigint, expire_us bigint, best_id bigint, bids bigint"
+    "ts_us bigint, event_us bigint, winner bigint, init bigint, expire_us bigint, best_id bigint, bids bigint, "
+    "outbid_customer bigint, outbid_amount bigint"
 )
 
 OUTPUT_FIELDS = [
@@ -77,6 +78,8 @@ OUTPUT_FIELDS = [
     ("expire_us", pa.int64()),
     ("best_id", pa.int64()),
     ("bids", pa.int64()),
+    ("outbid_customer", pa.int64()),
+    ("outbid_amount", pa.int64()),
 ]
 FOLD_OUTPUT = pa.schema(OUTPUT_FIELDS)
 
@@ -154,7 +157,7 @@ class Fold:
 
     def _emit(self, command_id, kind, product_id, customer_id, auction_id, accepted, reason=None,
               error_code=None, stored=None, status_after=None, ts_us=None, event_us=None, winner=None,
-              init=None, expire_us=None, best_id=None, bids=None):
+              init=None, expire_us=None, best_id=None, bids=None, outbid=(None, None)):
         o = self.out
         o["command_id"].append(command_id)
         o["kind"].append(kind)
@@ -173,6 +176,8 @@ class Fold:
         o["expire_us"].append(expire_us)
         o["best_id"].append(best_id)
         o["bids"].append(bids)
+        o["outbid_customer"].append(outbid[0])
+        o["outbid_amount"].append(outbid[1])
 
     def flush(self) -> pa.RecordBatch | None:
         if not self.out["product_id"]:
@@ -258,14 +263,15 @@ class Fold:
                     emit(command_id, kind, product_id, customer_id, a.auction_id, False, "invalid_customer",
                          ts_us=ts_us)
                     return
+                outbid = a.best_customer, a.best_amount
                 a.record_bid(command_id, customer_id, offer)
                 if self.close_at_cap and offer == cap:
                     a.status = SOLD
                     emit(command_id, kind, product_id, customer_id, a.auction_id, True, stored=offer,
-                         status_after=SOLD, ts_us=ts_us, event_us=ts_us, winner=customer_id)
+                         status_after=SOLD, ts_us=ts_us, event_us=ts_us, winner=customer_id, outbid=outbid)
                 else:
                     emit(command_id, kind, product_id, customer_id, a.auction_id, True, stored=offer,
-                         status_after=ACTIVE, ts_us=ts_us)
+                         status_after=ACTIVE, ts_us=ts_us, outbid=outbid)
         elif op == LIST:
             if a is not None:
                 emit(command_id, kind, product_id, customer_id, None, False, "already_active", ts_us=ts_us)

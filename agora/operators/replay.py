@@ -124,6 +124,8 @@ def _stateless(df: DataFrame, reason: Column, error_code: Column) -> DataFrame:
         F.lit(None).cast("bigint").alias("expire_us"),
         F.lit(None).cast("bigint").alias("best_id"),
         F.lit(None).cast("bigint").alias("bids"),
+        F.lit(None).cast("bigint").alias("outbid_customer"),
+        F.lit(None).cast("bigint").alias("outbid_amount"),
     )
 
 
@@ -417,6 +419,24 @@ def accepted_bids(judged: DataFrame) -> DataFrame:
     )
 
 
+def outbid_notices(judged: DataFrame, rules: BidRules = BidRules()) -> DataFrame:
+    """For each accepted bid that beat another customer's: whom, their amount, and what they must offer now.
+
+    ``min_next_bid`` is null where the new bid sold the auction.
+    """
+    beaten = F.col("accepted") & (F.col("outbid_customer") != F.col("customer_id"))
+    return judged.filter((F.col("kind") == "BID") & beaten).select(
+        "command_id",
+        F.timestamp_micros("ts_us").alias("ts"),
+        "auction_id",
+        "product_id",
+        F.col("outbid_customer").alias("outbid_customer_id"),
+        from_units(F.col("outbid_amount")).alias("outbid_amount"),
+        from_units(F.col("stored")).alias("new_amount"),
+        F.when(F.col("status_after") == ACTIVE, from_units(F.col("stored") + units(rules.increment))).alias("min_next_bid"),
+    )
+
+
 def new_auctions(judged: DataFrame) -> DataFrame:
     """Auction rows for accepted LIST commands, as listed."""
     return judged.filter((F.col("kind") == "LIST") & F.col("accepted")).select(

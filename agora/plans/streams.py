@@ -13,54 +13,60 @@ from pyspark.sql import functions as F
 from agora.functions.lineage import run_folder
 from agora.functions.money import lit_money
 from agora.operators import replay as RP
-from agora.operators.auction import ACTIVE, BidRules, bid_caps
+from agora.operators.auction import BidRules, bid_caps
 from agora.schemas import AUCTION, AUCTION_COMMAND, MONEY, ORDER_HEADER
 from agora.sources import Tables
 from agora.streaming import auctions as SA
 from agora.streaming import ingest as SI
+from agora.streaming import late as SL
 
 
-def _auction_stream(spark: SparkSession, base_dir: str, name: str, auto_close: bool = False) -> DataFrame:
+def _auction_stream(spark: SparkSession, base_dir: str, name: str, auto_close: bool = False) -> str:
     t = Tables(spark, base_dir)
     out_dir = run_folder(spark, name)
     SA.run_auction_stream(spark, base_dir, t.product, t.sales_customer, out_dir, auto_close=auto_close)
-    return SA.read_judged(spark, out_dir)
+    return out_dir
 
 
 def stream_auctions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Outcomes of the command log applied as a stream, in event-time order per product."""
-    return RP.outcomes(_auction_stream(spark, base_dir, "stream-auctions"))
+    return RP.outcomes(SA.read_stream_table(spark, _auction_stream(spark, base_dir, "stream-auctions"), "judged"))
 
 
 def stream_auction_close(spark: SparkSession, base_dir: str) -> DataFrame:
     """The final auction table of the stream with auctions closing at expiry."""
-    judged = _auction_stream(spark, base_dir, "stream-auction-close", auto_close=True)
-    return RP.merge_auctions(None, judged).select(*AUCTION.fieldNames())
+    out_dir = _auction_stream(spark, base_dir, "stream-auction-close", auto_close=True)
+    return SA.read_stream_table(spark, out_dir, "auction").select(*AUCTION.fieldNames())
 
 
-def quotes_from_judged(judged: DataFrame, products: DataFrame, rules: BidRules = BidRules()) -> DataFrame:
-    """Current price, minimum next bid and cap of the open auctions of a judged log."""
-    auctions = RP.merge_auctions(None, judged).filter(F.col("auction_status") == ACTIVE)
-    high = RP.accepted_bids(judged).groupBy("auction_id").agg(F.max("bid_amount").alias("high"))
+def quotes(open_auctions: DataFrame, products: DataFrame, rules: BidRules = BidRules()) -> DataFrame:
+    """Current price, minimum next bid and cap of open auctions with their highest bid (``high``)."""
     caps = bid_caps(products, rules).select("product_id", "cap")
     current = F.coalesce(F.col("high"), F.col("initial_bid_price"))
-    return (
-        auctions.join(high, "auction_id", "left")
-        .join(caps, "product_id", "left")
-        .select(
-            "product_id",
-            "auction_id",
-            current.cast(MONEY).alias("current_price"),
-            (current + lit_money(rules.increment)).cast(MONEY).alias("min_next_bid"),
-            "cap",
-        )
+    return open_auctions.join(caps, "product_id", "left").select(
+        "product_id",
+        "auction_id",
+        current.cast(MONEY).alias("current_price"),
+        (current + lit_money(rules.increment)).cast(MONEY).alias("min_next_bid"),
+        "cap",
     )
 
 
 def stream_bid_quotes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Quotes of every auction still open after the command stream."""
-    judged = _auction_stream(spark, base_dir, "stream-bid-quotes")
-    return quotes_from_judged(judged, Tables(spark, base_dir).product)
+    """Quotes of every auction still open after the command stream, from the table that the stream keeps."""
+    out_dir = _auction_stream(spark, base_dir, "stream-bid-quotes")
+    return quotes(SA.open_auctions(spark, out_dir), Tables(spark, base_dir).product)
+
+
+def stream_outbid_notices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A notice for each bid that another customer's bid beat, and what the beaten customer must offer now."""
+    return SA.read_stream_table(spark, _auction_stream(spark, base_dir, "stream-outbid-notices"), "notice")
+
+
+def stream_late_commands(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Commands that a stream with a watermark delay of one day drops as late, with their lateness."""
+    arrivals = Tables(spark, base_dir).command_arrival
+    return spark.read.parquet(SL.run_late_commands(spark, base_dir, arrivals, run_folder(spark, "stream-late-commands")))
 
 
 def stream_ingest_commands(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,9 +10,15 @@ replay. An event-time timeout wakes a product when the watermark passes its
 next waiting command (or, with automatic closing, its auction's expiry).
 State is removed once a product has nothing open and nothing waiting.
 
-Outcome rows go to a Parquet sink with a checkpoint, so a restart resumes
-from the last committed batch and writes nothing twice; the auction and bid
-tables are projections of that log (see ``replay.merge_auctions``).
+Every micro-batch writes its outcomes and what follows from them, each into a
+folder named by the batch (a batch that runs again after a stop replaces its
+own output, so nothing is lost or written twice):
+
+- ``judged``: the outcome of each command, and automatic closes,
+- ``bid``: accepted bids,
+- ``notice``: customers whose bid was beaten, and what they must offer now,
+- ``auction``: auctions that were listed or ended, as they are then,
+- ``open``: all open auctions with their highest bid, published as a version.
 """
 
 from __future__ import annotations
@@ -24,13 +30,16 @@ import pickle
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from agora.functions.money import units
 from agora.functions.shipping import ship_task_code
 from agora.operators import ledger
 from agora.operators import replay as RP
-from agora.operators.auction import BidRules
+from agora.operators.auction import ACTIVE, BidRules
+from agora.schemas import AUCTION, MONEY
+from agora.sources.sinks import current_version, publish, write_table
 from agora.streaming import sources
 
 # Nullable longs cross into pandas as this value instead of null, so they
@@ -41,7 +50,7 @@ _LONG_INPUTS = ["customer_id", "amount", "cap", "init", "expire_us", "seed_aucti
                 "seed_best_id", "seed_best_customer", "seed_bids"]
 _STATE_SCHEMA = "blob binary"
 _INT_OUTPUTS = {"command_id", "product_id", "customer_id", "auction_id", "stored", "ts_us", "event_us",
-                "winner", "init", "expire_us", "best_id", "bids"}
+                "winner", "init", "expire_us", "best_id", "bids", "outbid_customer", "outbid_amount"}
 
 
 def _plain(value):
@@ -150,6 +159,36 @@ def judged_stream(
     return folded.unionByName(stateless)
 
 
+OPEN_AUCTION = T.StructType([*AUCTION.fields, T.StructField("high", MONEY)])
+
+
+def write_batch(out_dir: str, batch: DataFrame, batch_id: int) -> None:
+    """Store one micro-batch of judged commands and bring the tables under ``out_dir`` up to date."""
+    spark = batch.sparkSession
+    version = f"batch_id={batch_id:09d}"
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        path = write_table(df, os.path.join(out_dir, name, version))
+        return spark.read.schema(df.schema).parquet(path)
+
+    judged = stored(batch, "judged")
+    bids = stored(RP.accepted_bids(judged), "bid")
+    stored(RP.outbid_notices(judged), "notice")
+    # Only an open auction can change, so the table of all auctions is never read.
+    earlier = current_version(spark, os.path.join(out_dir, "open"), before=version)
+    before = (
+        spark.read.schema(OPEN_AUCTION).parquet(os.path.join(out_dir, "open", earlier))
+        if earlier else spark.createDataFrame([], OPEN_AUCTION)
+    )
+    now = RP.merge_auctions(before, judged)
+    news = RP.new_auctions(judged).select("auction_id").union(RP.status_changes(judged).select("auction_id")).distinct()
+    stored(now.join(news, "auction_id", "left_semi"), "auction")
+    highs = before.select("auction_id", "high").union(bids.select("auction_id", "bid_amount"))
+    highest = highs.groupBy("auction_id").agg(F.max("high").alias("high"))
+    stored(now.filter(F.col("auction_status") == ACTIVE).join(highest, "auction_id", "left").select(*OPEN_AUCTION.fieldNames()), "open")
+    publish(spark, os.path.join(out_dir, "open"), version)
+
+
 def run_auction_stream(
     spark: SparkSession,
     source_dir: str,
@@ -164,14 +203,12 @@ def run_auction_stream(
 ) -> dict:
     """Run the command stream over what ``source_dir`` holds now, into ``out_dir``.
 
-    Writes the judged rows to ``out_dir/judged`` (checkpoint in
-    ``out_dir/_checkpoint``). With ``finish``, an end-of-input marker is then
+    Writes the tables of ``write_batch`` (checkpoint in ``out_dir/_checkpoint``). With ``finish``, an end-of-input marker is then
     appended and the stream run once more, so every waiting command is
     applied; without it the stream stops with commands still waiting for
     the watermark, and a later call resumes from the checkpoint.
-    Returns the sink path and the number of rows dropped as late.
+    Returns the outcome folder and the number of rows dropped as late.
     """
-    sink = os.path.join(out_dir, "judged")
     checkpoint = os.path.join(out_dir, "_checkpoint")
     marker_dir = os.path.join(out_dir, "_end_of_input")
     sources.prepare_marker_folder(spark, marker_dir, "auction_command")
@@ -185,18 +222,17 @@ def run_auction_stream(
                                auto_close=auto_close)
         with sources.state_width(spark):
             query = (
-                judged.writeStream.format("parquet")
-                .option("path", sink)
+                judged.writeStream.foreachBatch(lambda batch, batch_id: write_batch(out_dir, batch, batch_id))
                 .option("checkpointLocation", checkpoint)
                 .outputMode("append")
                 .trigger(availableNow=True)
                 .start()
             )
         query.awaitTermination()
+        # Several operators read the same rows, and each counts the late ones.
         return sum(
-            op.get("numRowsDroppedByWatermark", 0)
+            max((op.get("numRowsDroppedByWatermark", 0) for op in progress.get("stateOperators", [])), default=0)
             for progress in query.recentProgress
-            for op in progress.get("stateOperators", [])
         )
 
     late = run_once()
@@ -208,8 +244,21 @@ def run_auction_stream(
         if last is not None:
             sources.append_end_marker(spark, marker_dir, "auction_command", "ts", last + delay + dt.timedelta(milliseconds=1))
             late += run_once()
-    return {"judged": sink, "late_rows": late}
+    return {"judged": os.path.join(out_dir, "judged"), "late_rows": late}
+
+
+def read_stream_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """``judged``, ``bid``, ``notice`` or ``auction`` (the latest row of each) as written by all micro-batches."""
+    rows = spark.read.option("basePath", os.path.join(out_dir, name)).parquet(os.path.join(out_dir, name, "batch_id=*"))
+    if name != "auction":
+        return rows.drop("batch_id")
+    latest = rows.groupBy("auction_id").agg(F.max_by(F.struct(*AUCTION.fieldNames()), "batch_id").alias("row"))
+    return latest.select("row.*")
 
 
-def read_judged(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(out_dir, "judged"))
+def open_auctions(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All auctions open now, with their highest bid; empty before the first batch."""
+    version = current_version(spark, os.path.join(out_dir, "open"))
+    if version is None:
+        return spark.createDataFrame([], OPEN_AUCTION)
+    return spark.read.schema(OPEN_AUCTION).parquet(os.path.join(out_dir, "open", version))

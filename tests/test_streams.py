@@ -13,6 +13,7 @@ from agora.plans.reference_sql import reference_sql
 from agora.sources import Tables
 from agora.streaming import auctions as SA
 from agora.streaming import ingest as SI
+from agora.streaming import late as SL
 from compare import assert_same, duck, duck_rows, rows_of
 from test_fold_model import AUCTION_COLS, OUT_COLS, as_set, check, spark_set
 
@@ -39,14 +40,66 @@ def test_auction_stream_in_batches_with_restart(spark, base):
     # stop before the end of input: commands still wait for the watermark
     first = SA.run_auction_stream(spark, source, t.product, t.sales_customer, out, finish=False,
                                   max_files_per_trigger=1)
-    partial = SA.read_judged(spark, out).filter("command_id is not null").count()
+    partial = SA.read_stream_table(spark, out, "judged").filter("command_id is not null").count()
     # restart from the checkpoint and finish
     second = SA.run_auction_stream(spark, source, t.product, t.sales_customer, out, max_files_per_trigger=1)
     assert first["late_rows"] == 0 and second["late_rows"] == 0
-    result = RP.outcomes(SA.read_judged(spark, out))
-    out_rows, _, _ = model.replay(base)
+    result = RP.outcomes(SA.read_stream_table(spark, out, "judged"))
+    out_rows, auctions, bids = model.replay(base)
     assert partial < len(out_rows)
     check(spark_set(result, OUT_COLS), as_set(out_rows.values(), OUT_COLS))
+    check(spark_set(SA.read_stream_table(spark, out, "auction"), AUCTION_COLS), as_set(auctions.values(), AUCTION_COLS))
+    check(spark_set(SA.read_stream_table(spark, out, "bid"), BID_COLS), as_set(bids.values(), BID_COLS))
+    check(spark_set(SA.read_stream_table(spark, out, "notice"), NOTICE_COLS), as_set(notices(out_rows, bids, base), NOTICE_COLS))
+    still = [a for a in auctions.values() if a["auction_status"] == "Active"]
+    check(spark_set(SA.open_auctions(spark, out), AUCTION_COLS), as_set(still, AUCTION_COLS))
+
+
+BID_COLS = ["bid_id", "auction_id", "customer_id", "bid_amount", "bid_date"]
+NOTICE_COLS = ["command_id", "ts", "auction_id", "product_id", "outbid_customer_id", "outbid_amount", "new_amount", "min_next_bid"]
+
+
+def notices(outcomes, bids, base):
+    """What each accepted bid tells the customer with the best bid before it."""
+    best, found = {}, []
+    for bid in sorted(bids.values(), key=lambda b: (b["bid_date"], b["bid_id"])):
+        out, last = outcomes[bid["bid_id"]], best.get(bid["auction_id"])
+        if last and last["customer_id"] != bid["customer_id"]:
+            found.append(dict(
+                command_id=bid["bid_id"], ts=bid["bid_date"], auction_id=bid["auction_id"], product_id=out["product_id"],
+                outbid_customer_id=last["customer_id"], outbid_amount=last["bid_amount"], new_amount=bid["bid_amount"],
+                min_next_bid=None if out["status_after"] == "Sold" else bid["bid_amount"] + model.INC))
+        if not last or bid["bid_amount"] > last["bid_amount"]:
+            best[bid["auction_id"]] = bid
+    return found
+
+
+def test_late_rows_count_once(spark, base):
+    """A second file holds commands from months before the watermark."""
+    table = pq.read_table(os.path.join(base, "auction_command.parquet")).sort_by([("ts", "ascending")])
+    source, out = tempfile.mkdtemp(prefix="agora-late-"), tempfile.mkdtemp(prefix="agora-stream-out-")
+    t = Tables(spark, base)
+    pq.write_table(table.slice(30), os.path.join(source, "auction_command-0.parquet"))
+    assert SA.run_auction_stream(spark, source, t.product, t.sales_customer, out)["late_rows"] == 0
+    pq.write_table(table.slice(0, 30), os.path.join(source, "auction_command-1.parquet"))
+    assert SA.run_auction_stream(spark, source, t.product, t.sales_customer, out, finish=False)["late_rows"] == 30
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_late_commands_in_batches_with_restart(spark, folder):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    expected = duck_rows(duck(base), reference_sql("stream_late_commands"))
+    source, out = split_table(base, "auction_command", 3), tempfile.mkdtemp(prefix="agora-late-")
+    held = os.path.join(source, "auction_command-001.parquet")
+    table = pq.read_table(held)
+    os.rename(held, held + ".later")
+    arrivals = Tables(spark, base).command_arrival
+    SL.run_late_commands(spark, source, arrivals, out)
+    pq.write_table(table, os.path.join(source, "auction_command-009.parquet"))
+    found = spark.read.parquet(SL.run_late_commands(spark, source, arrivals, out, max_files_per_trigger=1))
+    assert_same(rows_of(found), expected)
+    assert_same(rows_of(spark.read.parquet(SL.run_late_commands(spark, source, arrivals, out))), expected)
+    assert len(expected) > 0
 
 
 def test_auction_close_stream(spark, base):
@@ -55,12 +108,16 @@ def test_auction_close_stream(spark, base):
 
 
 def test_bid_quotes_stream(spark, base):
-    judged = RP.replay_commands(Tables(spark, base).auction_command, Tables(spark, base).product,
-                                Tables(spark, base).sales_customer)
-    expected = rows_of(streams.quotes_from_judged(judged, Tables(spark, base).product))
-    assert rows_of(streams.stream_bid_quotes(spark, base)) == expected
-    _, auctions, _ = model.replay(base)
-    assert len(expected) == sum(1 for a in auctions.values() if a["auction_status"] == "Active")
+    _, auctions, bids = model.replay(base)
+    expected = []
+    for a in auctions.values():
+        if a["auction_status"] == "Active":
+            amounts = [b["bid_amount"] for b in bids.values() if b["auction_id"] == a["auction_id"]]
+            price = max(amounts, default=a["initial_bid_price"])
+            expected.append(dict(product_id=a["product_id"], auction_id=a["auction_id"], current_price=price,
+                                 min_next_bid=price + model.INC, cap=model.eligible(base)[a["product_id"]]["list_price"]))
+    columns = ["product_id", "auction_id", "current_price", "min_next_bid", "cap"]
+    check(spark_set(streams.stream_bid_quotes(spark, base), columns), as_set(expected, columns))
 
 
 def test_command_ingest_stream_in_batches(spark, base):
