@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -297,10 +298,33 @@ def test_page_text(spark):
      "</svg>down", "up\nJan\nFeb\ndown"),
     ("so <math><semantics><mi>x</mi><mo>=</mo><mn>1</mn><annotation>x=1</annotation></semantics></math> holds", "so x=1 holds"),
     ("<math><mtable><mtr><mtd>1</mtd><mtd>0</mtd></mtr><mtr><mtd>0</mtd><mtd>1</mtd></mtr></mtable></math>", "1 0\n0 1"),
+    ("<table><tr><td><h1>T</h1><p>one<p>two<ul><li>x<li>y</ul><td>side</table>", "T\n\none\n\ntwo\n\n- x\n- y\nside"),
+    ("<table><tr><th colspan=2>wide one<th>c<tr><td rowspan=2>a<td>b<td>c<tr><td>bb<td>cc</table>",
+     "wide one  c\na  b   c\n   bb  cc"),
+    ("<table><tr><td>a<br>b<td><p>c</p></table>", "a b  c"),
+    ("<pre>\na <b>bold</b> c\n\n  d\n</pre>e", "a bold c\n\n  d\n\ne"),
+    ("<div style='visibility:hidden'>a<i style='visibility:visible'>b</i>c</div>", "b"),
+    ('<a title="never closed>a</a><p>b', "a\n\nb"),
+    ("a < b <!--> c <!-- d", "a < b c"),
 ])
 def test_page_text_keeps_what_browsers_show(page, text):
     assert page_text.visible_text(page) == text
 
 
+@pytest.mark.parametrize("piece", [
+    "<b>", "<div>", "<p><b>", "<li>", "<ul><li>", "<table><tr><td>", "</i>", "<a \"", "<a '>", "<!-", "<", "<x", "<td>a", "<svg><p>",
+    "<table><b><div>", "<tr><td colspan=1000 rowspan=1000>a", "<pre>\n", "&amp", "a<br>",
+])
+def test_broken_pages_take_linear_time(piece):
+    """Made-up pages of one piece repeated: ten times the page may take little more than ten times as long."""
+
+    def seconds(times):
+        page, begin = "x" + piece * times, time.process_time()
+        page_text.visible_text(page)
+        return time.process_time() - begin
+
+    assert min(seconds(20_000) for _ in range(2)) < 25 * max(0.02, min(seconds(2000) for _ in range(3)))
+
+
 def test_tokenizer_folder_is_named():
     assert os.path.exists(jobs.tokenizer(jobs.PIECE_MODEL))
