@@ -37,7 +37,7 @@ from agora.llm.components import components
 WIDTH = 5
 COMMON = 3  # texts that hold a shingle, from which on it counts as common
 MAX_COMMON = 2_000_000
-FLUSH = 1 << 18
+FLUSH = 1 << 17
 SHARES = (32, 4, 1)  # of the pairs between groups, one in so many; the last takes all
 _TOKEN = np.uint64((1 << 52) - 1)
 

@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 CHUNK_TEXTS = 1 << 12
 LONG_BYTES = 256
 WHITE_SPACE = b"\x20\x09\x0a\x0b\x0c\x0d"
