@@ -82,7 +82,7 @@ def test_restated_days(spark, base):
     t = Tables(spark, base)
     found = restate.restated_days(t.auction_command, arrivals, t.product, t.sales_customer)
     expected, seen = [], model.rows(base, "auction_command")
-    for day in sorted({c["ts"].date() for c in seen})[::40]:
+    for day in sorted({c["ts"].date() for c in seen})[::20]:
         end = dt.datetime.combine(day, dt.time(), next(c["ts"].tzinfo for c in seen)) + dt.timedelta(days=1)
         _, final, _ = model.replay(base, chosen=lambda c: c["ts"] < end)
         _, first, _ = model.replay(base, chosen=lambda c: c["ts"] < end and late[c["command_id"]] < end)
@@ -93,7 +93,7 @@ def test_restated_days(spark, base):
     days = {row[0] for row in expected}
     assert len(expected) > 3
     rows = [tuple(r) for r in found.collect()]
-    sampled = set(sorted({c["ts"].date() for c in seen})[::40])
+    sampled = set(sorted({c["ts"].date() for c in seen})[::20])
     key = lambda row: row[:2]
     assert sorted((r for r in rows if r[0] in sampled), key=key) == sorted(expected, key=key) and days <= sampled
 
