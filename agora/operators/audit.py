@@ -131,8 +131,8 @@ def audit_listings(auctions: DataFrame, products: DataFrame, rules: BidRules = B
 BID_BUCKET = "hour"
 
 
-def earlier_high_bids(bids: DataFrame) -> DataFrame:
-    """Each bid with ``earlier_high``: the largest non-null amount of earlier bids.
+def earlier_high_bids(bids: DataFrame, amount: str = "bid_amount", name: str = "earlier_high") -> DataFrame:
+    """Each bid with ``earlier_high``: the largest non-null ``amount`` of earlier bids.
 
     Earlier means before in (bid_date, bid_id) order within the auction. A
     running maximum is associative, so it is computed in two levels: the
@@ -141,7 +141,7 @@ def earlier_high_bids(bids: DataFrame) -> DataFrame:
     bucket. No window partition holds more than one bucket of one auction.
     """
     bucketed = bids.withColumn("_bucket", F.date_trunc(BID_BUCKET, F.col("bid_date")))
-    per_bucket = bucketed.groupBy("auction_id", "_bucket").agg(F.max("bid_amount").alias("_bucket_high"))
+    per_bucket = bucketed.groupBy("auction_id", "_bucket").agg(F.max(amount).alias("_bucket_high"))
     before_bucket = Window.partitionBy("auction_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     prefix = per_bucket.select(
         "auction_id", "_bucket", F.max("_bucket_high").over(before_bucket).alias("_prior_buckets_high")
@@ -152,9 +152,9 @@ def earlier_high_bids(bids: DataFrame) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     return (
-        bucketed.withColumn("_in_bucket_high", F.max("bid_amount").over(in_bucket))
+        bucketed.withColumn("_in_bucket_high", F.max(amount).over(in_bucket))
         .join(prefix, ["auction_id", "_bucket"])
-        .withColumn("earlier_high", F.greatest("_prior_buckets_high", "_in_bucket_high"))
+        .withColumn(name, F.greatest("_prior_buckets_high", "_in_bucket_high"))
         .drop("_bucket", "_in_bucket_high", "_prior_buckets_high")
     )
 

@@ -108,8 +108,8 @@ def distance_km(latitude: Column, longitude: Column, other: Column) -> Column:
     return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(square, F.lit(1.0))))
 
 
-def recommend_store_sites(t, country: str = retail.UNITED_STATES, nearest_km: float = NEAREST_HUB_KM) -> DataFrame:
-    """Cities with online demand and no top reseller within ``nearest_km``, ranked in their state by online sales.
+def store_sites(t, country: str = retail.UNITED_STATES, nearest_km: float = NEAREST_HUB_KM) -> DataFrame:
+    """Cities with online demand and no top reseller within ``nearest_km``: their sales, position ``at`` and nearest hub.
 
     Cities without a known position are left out. Where no top reseller's
     city has one, the distance is null and all cities with a position stay.
@@ -133,14 +133,18 @@ def recommend_store_sites(t, country: str = retail.UNITED_STATES, nearest_km: fl
     points = hubs.join(placed, ["state", "city"]).agg(F.collect_list("at")).scalar()
     here = F.col("at")
     distances = F.transform(F.col("_hubs"), lambda hub: distance_km(here["latitude"], here["longitude"], hub))
-    sites = (
+    return (
         sales.join(F.broadcast(hubs), ["state", "city"], "left_anti")
         .join(placed.filter("at IS NOT NULL"), ["state", "city"])
         .withColumn("_hubs", points)
         .withColumn("nearest_hub_km", F.array_min(distances))
         .filter(F.col("nearest_hub_km").isNull() | (F.col("nearest_hub_km") >= nearest_km))
     )
+
+
+def recommend_store_sites(t, country: str = retail.UNITED_STATES, nearest_km: float = NEAREST_HUB_KM) -> DataFrame:
+    """The cities of ``store_sites``, ranked in their state by online sales."""
     rank = F.rank().over(Window.partitionBy("state").orderBy(F.desc_nulls_last("online_sales")))
-    return sites.select(
+    return store_sites(t, country, nearest_km).select(
         "state", "city", "online_sales", "reseller_sales", "market_gap", "nearest_hub_km", rank.alias("state_rank")
     )

@@ -11,7 +11,7 @@ from agora.functions.lineage import materialize
 from agora.functions.money import from_units
 from agora.functions.time import utc, utc_day
 from agora.operators import replay as RP
-from agora.operators import restate, rules
+from agora.operators import recheck, restate, rules
 from agora.operators.auction import BidRules, bid_caps
 from agora.schemas import AUCTION
 from agora.sources import Tables
@@ -138,6 +138,26 @@ def restate_auction_days(spark: SparkSession, base_dir: str) -> DataFrame:
     return restate.restated_days(t.auction_command, t.command_arrival, t.product, t.sales_customer)
 
 
+def _rejudged(t: Tables) -> DataFrame:
+    return recheck.judged_bids(t.auction, t.bid, t.product, t.sales_customer)
+
+
+def recheck_sold_auctions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sold auctions that, by the bid rules, are due to another customer or at another price than stored."""
+    t = Tables(spark, base_dir)
+    return recheck.recheck_sold_auctions(t.auction, _rejudged(t))
+
+
+def write_recheck(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, str]:
+    """Judge the bids of sold auctions once; write the auctions to correct and the refused bids with their reason."""
+    t = Tables(spark, base_dir)
+    judged = materialize(_rejudged(t), "judged-bids")
+    return {
+        "auction": write_table(recheck.recheck_sold_auctions(t.auction, judged), os.path.join(out_dir, "auction")),
+        "refused_bid": write_table(recheck.refused_bids(judged), os.path.join(out_dir, "refused_bid")),
+    }
+
+
 def customer_bid_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per bidding customer over the replay: BID commands, accepted bids, refusals by reason,
     accepted amount and auctions won.

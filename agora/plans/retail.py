@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from agora.operators import cities, retail
+from agora.operators import cities, retail, store_network
 from agora.sources import Tables
 from agora.sources.sinks import write_table
 
@@ -116,6 +116,11 @@ def recommend_store_sites(spark: SparkSession, base_dir: str) -> DataFrame:
     return cities.recommend_store_sites(Tables(spark, base_dir))
 
 
+def plan_store_network(spark: SparkSession, base_dir: str) -> DataFrame:
+    """New stores in the order to open them, each adding the most online demand that no earlier one reaches."""
+    return store_network.plan_store_network(cities.store_sites(Tables(spark, base_dir)))
+
+
 def write_conformed_addresses(spark: SparkSession, base_dir: str, out_dir: str) -> str:
     """Write the conformed address table; a rerun replaces it."""
     return write_table(conformed_addresses(spark, base_dir), os.path.join(out_dir, "address"))
