@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from agora.functions.lineage import materialize
 from agora.functions.shipping import ship_task_code
 from agora.llm import segments as sg
+from agora.llm.batches import small_batches
 from agora.llm.components import components
 
 WIDTH = 5
@@ -42,6 +43,12 @@ SHARES = (32, 4, 1)  # of the pairs between groups, one in so many; the last tak
 _TOKEN = np.uint64((1 << 52) - 1)
 
 
+def _stored(from_texts: DataFrame, name: str) -> DataFrame:
+    """A table made from texts in Python, which get there a few megabytes at a time."""
+    with small_batches(from_texts.sparkSession):
+        return materialize(from_texts, name)
+
+
 def shingles(chunk: sg.Chunk) -> tuple[np.ndarray, np.ndarray]:
     """Text number and 52-bit hash of each distinct shingle, sorted; a text of one to four words is one shingle."""
     lower = chunk._replace(data=sg.LOWER[chunk.data])
@@ -100,7 +107,7 @@ def common_shingles(docs: DataFrame, text_col: str, parts: int) -> tuple[np.ndar
         yield pa.RecordBatch.from_arrays([pa.array(tokens[often].astype(np.int64)), pa.array(level)], ["token", "level"])
 
     counted = docs.select(text_col).mapInArrow(count, "part int, tokens binary, counts binary")
-    often = materialize(counted.repartition("part").mapInArrow(total, "token bigint, level int"), "common-shingles")
+    often = _stored(counted.repartition("part").mapInArrow(total, "token bigint, level int"), "common-shingles")
     sizes = dict(often.groupBy("level").count().collect())
     least = min((k for k in sizes if sum(n for j, n in sizes.items() if j >= k) <= MAX_COMMON), default=99)
     chosen = often.filter(F.col("level") >= least).orderBy("token").toArrow()
@@ -336,7 +343,7 @@ def groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     parts = 1 << max(6, (4 * partitions - 1).bit_length())
     orders = Orders(*common_shingles(docs, "text", parts))
-    indexed = materialize(index(docs, orders, id_col, "text", parts), "shingle-index")
+    indexed = _stored(index(docs, orders, id_col, "text", parts), "shingle-index")
     texts = indexed.filter(F.col("token").isNull())
     shared = indexed.filter(F.col("token").isNotNull()).select("token", "set", "size", "place").distinct()
     shared = materialize(_with_partners(shared), "shared-shingles")
@@ -346,7 +353,7 @@ def groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
 
     def linked(pairs: DataFrame) -> DataFrame:
         close = materialize(_share_enough(pairs, early), "close-pairs")
-        return _links(close, materialize(_whole_sets(_texts_of(close, docs, holders, id_col), orders, "text"), "shingle-sets"), 80)
+        return _links(close, _stored(_whole_sets(_texts_of(close, docs, holders, id_col), orders, "text"), "shingle-sets"), 80)
 
     # The text that others were copied from has the fewest shingles of its own: it leads its copies.
     holding = shared.groupBy("token").agg(F.count("*").alias("holders"))
