@@ -14,8 +14,9 @@ before the sets themselves are compared.
 4. Compare pairs that share an indexed shingle and still lie in different
    groups: first a share of them, then all that are left. No link between groups can be missing after that.
 
-Each comparison begins with the indexed shingles alone: linked sets have many
-of them in common. Only the texts of pairs that pass are read again, for the
+Pairs of the last step must also have sketches of their whole sets that differ
+in few bits. Each comparison begins with the indexed shingles alone: linked sets
+have many of them in common. Only the texts of pairs that pass are read again, for the
 second order and the exact overlap.
 """
 
@@ -39,6 +40,7 @@ WIDTH = 5
 COMMON = 3  # texts that hold a shingle, from which on it counts as common
 MAX_COMMON = 2_000_000
 FLUSH = 1 << 17
+SKETCH = ("s0", "s1", "s2", "s3")  # 64 bits each
 SHARES = (32, 4, 1)  # of the pairs between groups, one in so many; the last takes all
 _TOKEN = np.uint64((1 << 52) - 1)
 
@@ -153,8 +155,18 @@ def _set_ids(text: np.ndarray, tokens: np.ndarray, size: int) -> np.ndarray:
     return sg.mixed(sums[end] - sums[np.concatenate([[0], end[:-1]])]).view(np.int64)
 
 
+def _sketches(text: np.ndarray, tokens: np.ndarray, size: int) -> np.ndarray:
+    """For each text 256 bits, each telling whether an odd number of its shingles fall on it.
+
+    Two sets differ in at least as many shingles as their sketches do in bits.
+    """
+    bits = 64 * len(SKETCH)
+    falls = np.bincount(text * bits + (tokens % np.uint64(bits)).astype(np.int64), minlength=size * bits)
+    return np.packbits((falls & 1).astype(np.uint8).reshape(size, bits), axis=1)
+
+
 def index(docs: DataFrame, orders: Orders, id_col: str, text_col: str, parts: int) -> DataFrame:
-    """Rows of two kinds: id, set and size of every text; and set, size, ``token`` and its ``place`` of shared first shingles."""
+    """Rows of two kinds: id, set, size and sketch of every text; and set, size, ``token`` and its ``place`` of shared first shingles."""
     kind = docs.schema[id_col].dataType.simpleString()
     arrow_kind = docs.select(id_col).limit(0).toArrow().schema.field(0).type
 
@@ -165,7 +177,7 @@ def index(docs: DataFrame, orders: Orders, id_col: str, text_col: str, parts: in
                 text, tokens = shingles(chunk)
                 count = np.bincount(text, minlength=chunk.size)
                 sets = _set_ids(text, tokens, chunk.size)
-                yield rows(batch.column(0).slice(chunk.first, chunk.size), sets, count)
+                yield rows(batch.column(0).slice(chunk.first, chunk.size), sets, count, _sketches(text, tokens, chunk.size))
                 order = orders.sort(text, tokens, 0)
                 begin = np.cumsum(count) - count
                 place = np.arange(len(order)) - begin[text]
@@ -179,11 +191,12 @@ def index(docs: DataFrame, orders: Orders, id_col: str, text_col: str, parts: in
         if waiting:
             yield from postings(*map(np.concatenate, zip(*waiting)))
 
-    def rows(ids: pa.Array, sets: np.ndarray, count: np.ndarray) -> pa.RecordBatch:
+    def rows(ids: pa.Array, sets: np.ndarray, count: np.ndarray, sketches: np.ndarray) -> pa.RecordBatch:
         none = pa.nulls(len(ids), pa.binary())
         part = pa.array((sets & (parts - 1)).astype(np.int32))
         return pa.RecordBatch.from_arrays(
-            [part, ids, pa.array(sets), pa.array(count.astype(np.int64)), none, none, none, none, pa.nulls(len(ids), pa.bool_())],
+            [part, ids, pa.array(sets), pa.array(count.astype(np.int64)), pa.array([x.tobytes() for x in sketches], pa.binary()),
+             none, none, none, pa.nulls(len(ids), pa.bool_())],
             names)
 
     def postings(tokens: np.ndarray, sets: np.ndarray, count: np.ndarray, place: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -204,7 +217,10 @@ def index(docs: DataFrame, orders: Orders, id_col: str, text_col: str, parts: in
         rare = []
         for batch in batches:
             common = batch.column("common")
-            yield out(*(batch.filter(common.is_null()).column(name) for name in (id_col, "set", "size")))
+            texts = batch.filter(common.is_null())
+            sketches = np.frombuffer(b"".join(texts.column("tokens").to_pylist()), "<i8").reshape(-1, len(SKETCH))
+            none = pa.nulls(len(texts), pa.int64())
+            yield out(*(texts.column(name) for name in (id_col, "set", "size")), none, none, *map(pa.array, sketches.T))
             yield found(*_joined([batch.filter(pc.fill_null(common, False))], **blob_kinds))
             rare.append(batch.filter(pc.fill_null(pc.invert(common), False)).select(list(blob_kinds)))
         tokens, sets, count, place = _joined(rare, **blob_kinds)
@@ -221,9 +237,10 @@ def index(docs: DataFrame, orders: Orders, id_col: str, text_col: str, parts: in
         return out(pa.nulls(len(tokens), arrow_kind), pa.array(sets), pa.array(count.astype(np.int64)),
                    pa.array(tokens.astype(np.int64)), pa.array(place.astype(np.int64)))
 
-    def out(ids: pa.Array, sets: pa.Array, size: pa.Array, *first: pa.Array) -> pa.RecordBatch:
-        first = first or (pa.nulls(len(ids), pa.int64()),) * 2
-        return pa.RecordBatch.from_arrays([ids, sets, size, *first], [id_col, "set", "size", "token", "place"])
+    def out(ids: pa.Array, sets: pa.Array, size: pa.Array, token: pa.Array, place: pa.Array, *sketch: pa.Array) -> pa.RecordBatch:
+        sketch = sketch or (pa.nulls(len(ids), pa.int64()),) * len(SKETCH)
+        return pa.RecordBatch.from_arrays(
+            [ids, sets, size, token, place, *sketch], [id_col, "set", "size", "token", "place", *SKETCH])
 
     blob_kinds = {"tokens": "<u8", "sets": "<i8", "sizes": "<u4", "places": "<u4"}
     names = ["part", id_col, "set", "size", *blob_kinds, "common"]
@@ -232,7 +249,8 @@ def index(docs: DataFrame, orders: Orders, id_col: str, text_col: str, parts: in
         .mapInArrow(first_shingles, f"part int, `{id_col}` {kind}, `set` bigint, size bigint, tokens binary, sets binary, "
                                     "sizes binary, places binary, common boolean")
         .repartition("part")
-        .mapInArrow(shared, f"`{id_col}` {kind}, `set` bigint, size bigint, token bigint, place bigint")
+        .mapInArrow(shared, f"`{id_col}` {kind}, `set` bigint, size bigint, token bigint, place bigint, "
+                            + ", ".join(f"{name} bigint" for name in SKETCH))
     )
 
 
@@ -302,6 +320,11 @@ def _may_link(x: str, y: str) -> str:
             f"and 9 * ({x}.place + {y}.place) <= {x}.size + {y}.size")
 
 
+def _differ_little(x: str, y: str) -> str:
+    """Whether the sketches allow an overlap of 80 %: linked sets differ in a ninth of their summed sizes at most."""
+    return f"9 * ({' + '.join(f'bit_count({x}.{name} ^ {y}.{name})' for name in SKETCH)}) <= {x}.size + {y}.size"
+
+
 def _with_partners(shared: DataFrame) -> DataFrame:
     """Drop rows that ``_may_link`` lets pair with no other row of their shingle."""
     slack = F.col("size") - 9 * F.col("place")
@@ -324,6 +347,7 @@ def _between(shared: DataFrame, part_of: DataFrame) -> DataFrame:
         .join(mixed.alias("y"), "token")
         .filter("x.component != y.component and (y.component = y.largest or x.`set` < y.`set`)")
         .filter(_may_link("x", "y"))
+        .filter(_differ_little("x", "y"))
         .select(F.least("x.set", "y.set").alias("a"), F.greatest("x.set", "y.set").alias("b"))
         .distinct()
     )
@@ -346,7 +370,8 @@ def groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
     indexed = _stored(index(docs, orders, id_col, "text", parts), "shingle-index")
     texts = indexed.filter(F.col("token").isNull())
     shared = indexed.filter(F.col("token").isNotNull()).select("token", "set", "size", "place").distinct()
-    shared = materialize(_with_partners(shared), "shared-shingles")
+    sketches = texts.filter("size > 0").groupBy("set").agg(*[F.first(name).alias(name) for name in SKETCH])
+    shared = materialize(_with_partners(shared).join(sketches, "set"), "shared-shingles")
 
     holders = texts.groupBy("set").agg(F.min(id_col).alias("_id"))
     early = materialize(_early(indexed), "early-shingles")
