@@ -387,14 +387,16 @@ def groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
         F.max(F.struct("central", "set", "size", "place")).alias("lead"))
     led = shared.alias("own").join(leading, "token").filter("own.`set` != lead.`set`").filter(_may_link("own", "lead"))
     first_pairs = led.select(F.col("lead.set").alias("a"), F.col("set").alias("b")).distinct()
-    first_links = materialize(linked(first_pairs), "shingle-links")
+    part_of = components(materialize(linked(first_pairs), "shingle-links"))
 
     # A share of the pairs joins most of what belongs together; in the end, all pairs between what is left follow.
-    links = first_links
     for share in SHARES:
-        pairs = _between(shared, components(links)).filter(F.pmod(F.xxhash64("a", "b"), F.lit(share)) == 0)
-        links = materialize(links.union(linked(pairs)), "shingle-links")
-    joined = texts.join(components(links).withColumnRenamed("node", "set"), "set", "left")
+        pairs = _between(shared, part_of).filter(F.pmod(F.xxhash64("a", "b"), F.lit(share)) == 0)
+        links = materialize(linked(pairs), "shingle-links")
+        if not links.isEmpty():
+            # The groups so far stand for the links that made them.
+            part_of = components(part_of.union(links))
+    joined = texts.join(part_of.withColumnRenamed("node", "set"), "set", "left")
     joined = joined.withColumn("component", F.when(F.col("size") > 0, F.coalesce("component", "set")))
     least = joined.filter("component is not null").groupBy("component").agg(F.min(id_col).alias("_least"))
     own = F.when(F.col(id_col).isNotNull(), F.coalesce("_least", id_col))
