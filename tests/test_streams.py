@@ -1,5 +1,6 @@
 """Streams equal their batch jobs: several micro-batches, late file order and a restart."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -7,9 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 
 import model
+from agora.operators import ingest as I
 from agora.operators import replay as RP
 from agora.plans import quality, streams
 from agora.plans.reference_sql import reference_sql
+from agora.schemas import AUCTION_COMMAND
 from agora.sources import Tables
 from agora.streaming import auctions as SA
 from agora.streaming import ingest as SI
@@ -123,7 +126,7 @@ def test_bid_quotes_stream(spark, base):
 def test_command_ingest_stream_in_batches(spark, base):
     source = split_table(base, "auction_command", 3)
     out = tempfile.mkdtemp(prefix="agora-ingest-")
-    paths = SI.run_command_ingest(spark, source, out)
+    paths = SI.run_command_ingest(spark, source, out, max_files_per_trigger=1)
     # a second run over the same folder adds nothing
     SI.run_command_ingest(spark, source, out)
     clean = SI.read_batches(spark, paths["clean"], Tables(spark, base).auction_command.schema)
@@ -142,11 +145,30 @@ def test_command_ingest_keeps_rows_that_arrive_late(spark, base):
     assert rows_of(clean) == rows_of(quality.ingest_commands(spark, base))
 
 
+def test_ingest_drops_copies_of_earlier_batches(spark):
+    """Copies come again in later batches, and a batch cut off by a failure runs twice."""
+    day, later = dt.datetime(2025, 1, 31, 23, 59), dt.datetime(2025, 2, 1, 0, 1)
+
+    def commands(*rows):
+        return spark.createDataFrame([(number, ts, kind, 1, None, None, None) for number, ts, kind in rows], AUCTION_COMMAND)
+
+    clean, odd = (os.path.join(tempfile.mkdtemp(prefix="agora-ingest-"), name) for name in ("clean", "odd"))
+    write = SI._writer(I.ingest_commands, "command_id", "ts", clean, odd)
+    first = commands((1, day, "LIST"), (2, day, "list "), (1, day, "LIST"), (3, later, "BID"))
+    write(first, 0)
+    write(first, 0)
+    write(commands((3, later, "BID"), (2, day, "list "), (4, day, "BID")), 1)
+    write(commands((1, day, "LIST"), (2, day, "list ")), 2)
+    write(commands(), 3)
+    assert sorted(r.command_id for r in SI.read_batches(spark, clean, AUCTION_COMMAND).collect()) == [1, 3, 4]
+    assert [r.command_id for r in SI.read_batches(spark, odd, AUCTION_COMMAND).collect()] == [2]
+
+
 def test_order_ingest_stream_in_batches(spark, base):
     source = split_table(base, "order_header", 3)
     t = Tables(spark, base)
     out = tempfile.mkdtemp(prefix="agora-orders-")
-    paths = SI.run_order_ingest(spark, source, t.sales_customer, t.address, out)
+    paths = SI.run_order_ingest(spark, source, t.sales_customer, t.address, out, max_files_per_trigger=1)
     clean = SI.read_batches(spark, paths["clean"], t.order_header.schema)
     assert rows_of(clean) == rows_of(quality.ingest_orders(spark, base))
 
