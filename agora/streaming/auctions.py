@@ -1,192 +1,122 @@
 """The auction run over a stream of commands.
 
-Commands are read as a file stream; a watermark of ``delay`` on ``ts``
-bounds lateness. Copies are dropped within the watermark, the stateless
-checks are stream-static joins (the same code as the batch jobs), and the
-ordered part runs in ``applyInPandasWithState`` keyed by product: each
-product's commands wait in its state until the watermark passes their ts,
-then apply in (ts, command_id) order through the same fold as the batch
-replay. An event-time timeout wakes a product when the watermark passes its
-next waiting command (or, with automatic closing, its auction's expiry).
-State is removed once a product has nothing open and nothing waiting.
+Commands are read as a file stream; a watermark of ``delay`` behind the newest
+``ts`` bounds lateness. A command waits until the watermark passes its ts, and
+is then judged with all others that are due, in (ts, command_id) order per
+product, by the same code as in the batch replay. Copies share their ts, so
+they fall due together and apply once; what arrives behind the watermark is
+dropped and counted.
+
+What one micro-batch leaves for the next are tables, not operator state:
+waiting commands, open auctions with their bids, and the watermark. Memory
+therefore doesn't grow with the log. A product with nothing open and nothing
+waiting has no row in them.
 
 Every micro-batch writes its outcomes and what follows from them, each into a
 folder named by the batch (a batch that runs again after a stop replaces its
 own output, so nothing is lost or written twice):
 
-- ``judged``: the outcome of each command, and automatic closes,
+- ``judged``: the outcome of each command, automatic closes, and the state of open auctions,
 - ``bid``: accepted bids,
 - ``notice``: customers whose bid was beaten, and what they must offer now,
 - ``auction``: auctions that were listed or ended, as they are then,
-- ``open``: all open auctions with their highest bid, published as a version.
+- ``open``: all open auctions with their highest bid, published as a version,
+- ``waiting`` and ``progress``: commands not judged before, and the watermark.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import os
-import pickle
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from agora.functions.money import units
-from agora.functions.shipping import ship_task_code
+from agora.functions.money import from_units
 from agora.operators import ledger
 from agora.operators import replay as RP
-from agora.operators.auction import ACTIVE, BidRules
-from agora.schemas import AUCTION, MONEY
+from agora.operators.auction import ACTIVE
+from agora.schemas import AUCTION, AUCTION_COMMAND, MONEY
 from agora.sources.sinks import current_version, publish, write_table
 from agora.streaming import sources
 
-# Nullable longs cross into pandas as this value instead of null, so they
-# stay exact 64-bit integers (pandas would turn a null-holding column into
-# floats).
-NULL_LONG = -(2**63)
-_LONG_INPUTS = ["customer_id", "amount", "cap", "init", "expire_us", "seed_auction_id", "seed_high",
-                "seed_best_id", "seed_best_customer", "seed_bids"]
-_STATE_SCHEMA = "blob binary"
-_INT_OUTPUTS = {"command_id", "product_id", "customer_id", "auction_id", "stored", "ts_us", "event_us",
-                "winner", "init", "expire_us", "best_id", "bids", "outbid_customer", "outbid_amount"}
-
-
-def _plain(value):
-    """A numpy scalar from pandas as the plain Python value, for the state blob."""
-    return value.item() if hasattr(value, "item") else value
-
-
-def _decode(value):
-    return None if value == NULL_LONG else _plain(value)
-
-
-def _output_frame(out: dict[str, list]) -> pd.DataFrame:
-    columns = {}
-    for name, _ in ledger.OUTPUT_FIELDS:
-        values = out[name]
-        if name in _INT_OUTPUTS:
-            columns[name] = pd.array(values, dtype="Int64")
-        elif name == "error_code":
-            columns[name] = pd.array(values, dtype="Int32")
-        elif name == "accepted":
-            columns[name] = pd.array(values, dtype="boolean")
-        else:
-            columns[name] = pd.Series(values, dtype=object)
-    return pd.DataFrame(columns)
-
-
-def product_state_function(increment: int, close_at_cap: bool, auto_close: bool):
-    """The per-product function for ``applyInPandasWithState``."""
-    names = ledger.FOLD_INPUT.names
-    nullable = {i for i, name in enumerate(names) if name in _LONG_INPUTS}
-
-    def apply(key, frames, state):
-        product = key[0]
-        saved, pending = pickle.loads(state.get[0]) if state.exists else (None, [])
-        auction = None if saved is None else ledger.Auction.from_tuple(saved)
-        for frame in frames:
-            for row in frame[names].itertuples(index=False, name=None):
-                pending.append(tuple(_decode(v) if i in nullable else v for i, v in enumerate(row)))
-        watermark_ms = max(state.getCurrentWatermarkMs(), 0)
-        until_us = watermark_ms * 1000
-        pending.sort(key=lambda r: (r[1], r[2]))
-        ready = [r for r in pending if r[1] <= until_us]
-        waiting = [r for r in pending if r[1] > until_us]
-
-        fold = ledger.Fold(increment, close_at_cap, auto_close)
-        fold.product, fold.auction = product, auction
-        for row in ready:
-            fold.apply(*row)
-        if auto_close and watermark_ms > 0:
-            fold.close_due(until_us)
-        live = fold.live()
+OPEN_AUCTION = T.StructType([*AUCTION.fields, T.StructField("high", MONEY)])
+PROGRESS = "watermark_us bigint, late_rows bigint"
 
-        wake = [waiting[0][1] // 1000] if waiting else []
-        if auto_close and live is not None and live.expire_us is not None:
-            wake.append(live.expire_us // 1000)
-        if live is None and not waiting:
-            state.remove()
-        else:
-            kept = None if fold.auction is None else fold.auction.to_tuple()
-            state.update((pickle.dumps((kept, [tuple(_plain(v) for v in r) for r in waiting])),))
-            if wake:
-                state.setTimeoutTimestamp(max(min(wake) - 1, watermark_ms))
-        if fold.out["product_id"]:
-            yield _output_frame(fold.out)
 
-    return apply
+def _is_state():
+    """Marks the rows of ``judged`` that carry open auctions to the next batch."""
+    return F.col("command_id").isNull() & F.col("kind").eqNullSafe(ledger.STATE_KIND)
 
 
-def judged_stream(
+def write_batch(
     spark: SparkSession,
-    commands: DataFrame,
+    out_dir: str,
+    batch: DataFrame,
+    batch_id: int,
     products: DataFrame,
     customers: DataFrame,
     delay: dt.timedelta,
-    rules: BidRules = BidRules(),
-    close_at_cap: bool = True,
-    auto_close: bool = False,
-) -> DataFrame:
-    """Judged command rows (the batch fold's columns) from a command stream.
+    mode: RP.Mode,
+) -> int:
+    """Judge the commands that fall due with one micro-batch and bring the tables under ``out_dir`` up to date.
 
-    ``commands`` carries the ``end_of_input`` flag column of
-    ``sources.with_end_marker``.
+    ``batch`` carries the ``end_of_input`` flag column of ``sources.with_end_marker``.
+    Returns the number of its commands dropped as late.
     """
-    ship_task_code()
-    watermarked = (
-        commands.withWatermark("ts", f"{int(delay.total_seconds())} seconds")
-        .filter(sources.not_marker("ts"))
-        .drop(sources.END_OF_INPUT)
-        .dropDuplicatesWithinWatermark(["command_id"])
-    )
-    fold_input, stateless = RP.prepare_commands(
-        watermarked, products, customers, rules, deduplicate=False, keep_ts=True
-    )
-    encoded = fold_input.select(
-        *[F.coalesce(F.col(c), F.lit(NULL_LONG)).alias(c) if c in _LONG_INPUTS else F.col(c)
-          for c in ledger.FOLD_INPUT.names],
-        "ts",
-    ).withColumn("customer_ok", F.coalesce(F.col("customer_ok"), F.lit(False)))
-    folded = encoded.groupBy("product_id").applyInPandasWithState(
-        product_state_function(units(rules.increment), close_at_cap, auto_close),
-        ledger.FOLD_OUTPUT_DDL,
-        _STATE_SCHEMA,
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
-    )
-    return folded.unionByName(stateless)
-
-
-OPEN_AUCTION = T.StructType([*AUCTION.fields, T.StructField("high", MONEY)])
-
-
-def write_batch(out_dir: str, batch: DataFrame, batch_id: int) -> None:
-    """Store one micro-batch of judged commands and bring the tables under ``out_dir`` up to date."""
-    spark = batch.sparkSession
     version = f"batch_id={batch_id:09d}"
+    earlier = current_version(spark, os.path.join(out_dir, "open"), before=version)
 
     def stored(df: DataFrame, name: str) -> DataFrame:
         path = write_table(df, os.path.join(out_dir, name, version))
         return spark.read.schema(df.schema).parquet(path)
 
-    judged = stored(batch, "judged")
-    bids = stored(RP.accepted_bids(judged), "bid")
+    def left(name: str, schema) -> DataFrame:
+        """What the micro-batch before this one wrote."""
+        if earlier is None:
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(os.path.join(out_dir, name, earlier))
+
+    def due(watermark_us: int | None):
+        return F.lit(False) if watermark_us is None else F.col("ts") <= F.timestamp_micros(F.lit(watermark_us))
+
+    last = left("progress", PROGRESS).first()
+    passed = last.watermark_us if last else None
+    seen = Observation()
+    is_command = ~F.col(sources.END_OF_INPUT)
+    arrived = batch.observe(
+        seen, F.max(F.unix_micros("ts")).alias("newest"), F.count(F.when(is_command & due(passed), 1)).alias("late")
+    )
+    columns = AUCTION_COMMAND.fieldNames()
+    waiting = stored(
+        arrived.filter(is_command & ~due(passed)).select(*columns)
+        .unionByName(left("waiting", AUCTION_COMMAND).filter(~due(passed))),
+        "waiting",
+    )
+    newest, late = seen.get["newest"], seen.get["late"]
+    reached = [] if newest is None else [newest - delay // dt.timedelta(microseconds=1)]
+    watermark = max(reached + ([] if passed is None else [passed]), default=None)
+
+    judged = stored(
+        RP.judge_commands(
+            waiting.filter(due(watermark)), products, customers, mode=mode,
+            seeds=RP.open_seeds(left("judged", ledger.FOLD_OUTPUT_DDL).filter(_is_state())) if earlier else None,
+            horizon=F.timestamp_micros(F.lit(watermark)),
+        ),
+        "judged",
+    )
+    stored(RP.accepted_bids(judged), "bid")
     stored(RP.outbid_notices(judged), "notice")
     # Only an open auction can change, so the table of all auctions is never read.
-    earlier = current_version(spark, os.path.join(out_dir, "open"), before=version)
-    before = (
-        spark.read.schema(OPEN_AUCTION).parquet(os.path.join(out_dir, "open", earlier))
-        if earlier else spark.createDataFrame([], OPEN_AUCTION)
-    )
-    now = RP.merge_auctions(before, judged)
+    now = RP.merge_auctions(left("open", OPEN_AUCTION), judged)
     news = RP.new_auctions(judged).select("auction_id").union(RP.status_changes(judged).select("auction_id")).distinct()
     stored(now.join(news, "auction_id", "left_semi"), "auction")
-    highs = before.select("auction_id", "high").union(bids.select("auction_id", "bid_amount"))
-    highest = highs.groupBy("auction_id").agg(F.max("high").alias("high"))
+    highest = judged.filter(_is_state() & F.col("auction_id").isNotNull()).select("auction_id", from_units(F.col("stored")).alias("high"))
     stored(now.filter(F.col("auction_status") == ACTIVE).join(highest, "auction_id", "left").select(*OPEN_AUCTION.fieldNames()), "open")
+    stored(spark.createDataFrame([(watermark, late)], PROGRESS), "progress")
     publish(spark, os.path.join(out_dir, "open"), version)
+    return late
 
 
 def run_auction_stream(
@@ -203,37 +133,35 @@ def run_auction_stream(
 ) -> dict:
     """Run the command stream over what ``source_dir`` holds now, into ``out_dir``.
 
-    Writes the tables of ``write_batch`` (checkpoint in ``out_dir/_checkpoint``). With ``finish``, an end-of-input marker is then
-    appended and the stream run once more, so every waiting command is
-    applied; without it the stream stops with commands still waiting for
+    Writes the tables of ``write_batch`` (checkpoint in ``out_dir/_checkpoint``).
+    With ``finish``, an end-of-input marker is then appended and the stream run
+    once more, so every waiting command is applied; without it the stream stops with commands still waiting for
     the watermark, and a later call resumes from the checkpoint.
     Returns the outcome folder and the number of rows dropped as late.
     """
     checkpoint = os.path.join(out_dir, "_checkpoint")
     marker_dir = os.path.join(out_dir, "_end_of_input")
     sources.prepare_marker_folder(spark, marker_dir, "auction_command")
+    mode = RP.Mode(close_at_cap, auto_close, emit_state=True)
 
     def run_once() -> int:
         stream = sources.with_end_marker(
             spark, sources.table_stream(spark, source_dir, "auction_command", max_files_per_trigger),
             marker_dir, "auction_command",
         )
-        judged = judged_stream(spark, stream, products, customers, delay, close_at_cap=close_at_cap,
-                               auto_close=auto_close)
-        with sources.state_width(spark):
-            query = (
-                judged.writeStream.foreachBatch(lambda batch, batch_id: write_batch(out_dir, batch, batch_id))
-                .option("checkpointLocation", checkpoint)
-                .outputMode("append")
-                .trigger(availableNow=True)
-                .start()
-            )
-        query.awaitTermination()
-        # Several operators read the same rows, and each counts the late ones.
-        return sum(
-            max((op.get("numRowsDroppedByWatermark", 0) for op in progress.get("stateOperators", [])), default=0)
-            for progress in query.recentProgress
+        late = []
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            late.append(write_batch(spark, out_dir, batch, batch_id, products, customers, delay, mode))
+
+        query = (
+            stream.writeStream.foreachBatch(write)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
         )
+        query.awaitTermination()
+        return sum(late)
 
     late = run_once()
     if finish:
@@ -242,7 +170,7 @@ def run_auction_stream(
         )
         last = commands.agg(F.max("ts")).first()[0]
         if last is not None:
-            sources.append_end_marker(spark, marker_dir, "auction_command", "ts", last + delay + dt.timedelta(milliseconds=1))
+            sources.append_end_marker(spark, marker_dir, "auction_command", "ts", last + delay)
             late += run_once()
     return {"judged": os.path.join(out_dir, "judged"), "late_rows": late}
 
@@ -250,6 +178,8 @@ def run_auction_stream(
 def read_stream_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     """``judged``, ``bid``, ``notice`` or ``auction`` (the latest row of each) as written by all micro-batches."""
     rows = spark.read.option("basePath", os.path.join(out_dir, name)).parquet(os.path.join(out_dir, name, "batch_id=*"))
+    if name == "judged":
+        rows = rows.filter(~_is_state())
     if name != "auction":
         return rows.drop("batch_id")
     latest = rows.groupBy("auction_id").agg(F.max_by(F.struct(*AUCTION.fieldNames()), "batch_id").alias("row"))

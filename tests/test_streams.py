@@ -3,16 +3,18 @@
 import datetime as dt
 import os
 import tempfile
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
 
 import model
 from agora.operators import ingest as I
 from agora.operators import replay as RP
 from agora.plans import quality, streams
 from agora.plans.reference_sql import reference_sql
-from agora.schemas import AUCTION_COMMAND
+from agora.schemas import AUCTION_COMMAND, PRODUCT, SALES_CUSTOMER
 from agora.sources import Tables
 from agora.streaming import auctions as SA
 from agora.streaming import ingest as SI
@@ -182,3 +184,31 @@ def test_auction_stream_on_odd_tables(spark):
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     out_rows, _, _ = model.replay(odd)
     check(spark_set(streams.stream_auctions(spark, odd), OUT_COLS), as_set(out_rows.values(), OUT_COLS))
+
+
+def auction_source(spark, *batches) -> tuple[str, DataFrame, DataFrame]:
+    """A folder with a file of commands for each batch, one product of price 100, and customers 1 and 2."""
+    folder = tempfile.mkdtemp(prefix="agora-stream-src-")
+    for number, rows in enumerate(batches):
+        frame = spark.createDataFrame(rows, AUCTION_COMMAND).toArrow()
+        pq.write_table(frame, os.path.join(folder, f"auction_command-{number}.parquet"))
+    product = {"product_id": 1, "name": "a", "product_number": "a", "list_price": Decimal(100), "make_flag": True}
+    customers = [{"customer_id": number, "account_number": str(number)} for number in (1, 2)]
+
+    def table(rows, schema):
+        return spark.createDataFrame([tuple(row.get(name) for name in schema.fieldNames()) for row in rows], schema)
+
+    return folder, table([product], PRODUCT), table(customers, SALES_CUSTOMER)
+
+
+def test_auctions_close_by_the_last_command_and_not_later(spark):
+    """The auction expires half a millisecond after the last command, so it stays open as in the replay."""
+    noon = dt.datetime(2025, 1, 2, 12)
+    source, products, customers = auction_source(spark, [
+        (1, noon - dt.timedelta(hours=1), "LIST", 1, None, Decimal(10), noon),
+        (2, noon - dt.timedelta(microseconds=500), "BID", 1, 1, None, None),
+    ])
+    out = tempfile.mkdtemp(prefix="agora-stream-out-")
+    SA.run_auction_stream(spark, source, products, customers, out, auto_close=True)
+    assert [row.auction_status for row in SA.read_stream_table(spark, out, "auction").collect()] == ["Active"]
+    assert not os.path.exists(os.path.join(out, "_checkpoint", "state"))
