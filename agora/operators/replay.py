@@ -22,13 +22,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from agora.functions.shipping import ship_task_code
 from agora.functions.money import BOUGHT_IN_SHARE, MADE_IN_HOUSE_SHARE, from_units, to_money, to_units, units
 from agora.functions.time import MICROS_PER_DAY, add_days, round_to_second
+from agora.functions.widths import tasks_for
 from agora.operators import ledger
 from agora.operators.auction import (
     ACTIVE,
@@ -47,8 +48,8 @@ from agora.operators.auction import (
 from agora.schemas import AUCTION, MONEY
 
 _MIN_LONG = -(2**63)
-# Fold tasks per core, at most: enough to balance, few enough to keep the
-# per-task start-up of the Python workers small.
+# Fold tasks per core, at most, unless a large log needs more to bound their memory: enough to
+# balance, few enough to keep the per-task start-up of the Python workers small.
 FOLD_WAVES = 4
 # Commands from which on a product's log is split, and how many products are, at most. Any
 # product beyond the thousand busiest has less than a thousandth of the log.
@@ -295,19 +296,25 @@ def quiet_points(commands: DataFrame, auto_close: bool = False, least: int = SEG
     return spaced.groupBy("product_id").agg(F.collect_list("midnight").alias("quiet"))
 
 
+def fold_width(spark: SparkSession, commands: DataFrame | None = None) -> int:
+    """Fold tasks for ``commands``: the shuffle setting, at most a few waves of the cores, and more for a large log."""
+    usual = min(
+        int(spark.conf.get("spark.sql.shuffle.partitions")), FOLD_WAVES * spark.sparkContext.defaultParallelism
+    )
+    return usual if commands is None else max(usual, tasks_for(commands))
+
+
 def in_order(fold_input: DataFrame, quiet: DataFrame | None = None, width: int | None = None) -> DataFrame:
     """Commands partitioned by product, and by stretch between its ``quiet`` points, in the order of the log.
 
     One shuffle and one sort: copies of a command (same product, same ts) end
-    up next to each other. The width is fixed (the shuffle setting, at most a
-    few waves of the cluster's cores): adaptive coalescing would merge a small
+    up next to each other. The width is fixed (by default the shuffle setting, at
+    most a few waves of the cluster's cores): adaptive coalescing would merge a small
     input into a few partitions and serialise the Python fold, whose cost is
     CPU per row rather than bytes.
     """
     spark = fold_input.sparkSession
-    width = width or min(
-        int(spark.conf.get("spark.sql.shuffle.partitions")), FOLD_WAVES * spark.sparkContext.defaultParallelism
-    )
+    width = width or fold_width(spark)
     stretch = F.lit(0)
     if quiet is not None:
         fold_input = fold_input.join(F.broadcast(quiet), "product_id", "left")
@@ -376,7 +383,8 @@ def judge_commands(
         horizon_col = F.max("ts") if horizon is None else horizon
         horizon_us = commands.agg(F.unix_micros(horizon_col).alias("h")).first()["h"]
     quiet = quiet_points(commands, mode.auto_close) if seeds is None else None
-    return fold_commands(fold_input, rules, mode, seeds, horizon_us, quiet=quiet).unionByName(stateless)
+    width = fold_width(commands.sparkSession, commands)
+    return fold_commands(fold_input, rules, mode, seeds, horizon_us, width, quiet).unionByName(stateless)
 
 
 def open_seeds(state: DataFrame) -> DataFrame:

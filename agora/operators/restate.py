@@ -110,6 +110,7 @@ def restated_days(
     def run(batches):
         return changed_days(batches, increment)
 
-    changes = RP.in_order(timed).mapInArrow(run, CHANGES)
+    width = RP.fold_width(commands.sparkSession, commands)
+    changes = RP.in_order(timed, width=width).mapInArrow(run, CHANGES)
     happened = commands.select(F.floor(F.unix_micros("ts") / F.lit(MICROS_PER_DAY)).cast("int").alias("day")).distinct()
     return changes.join(happened, "day", "left_semi").withColumn("day", F.date_from_unix_date("day"))

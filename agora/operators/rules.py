@@ -31,7 +31,7 @@ def compare_bid_rules(commands: DataFrame, products: DataFrame, customers: DataF
     def tally(batches):
         return ledger.tally_batches(batches, known)
 
-    tallied = RP.in_order(fold_input, RP.quiet_points(commands)).mapInArrow(
+    tallied = RP.in_order(fold_input, RP.quiet_points(commands), RP.fold_width(commands.sparkSession, commands)).mapInArrow(
         tally, "rule_id bigint, " + ", ".join(f"{name} bigint" for name in TALLIES)
     )
     sums = tallied.groupBy("rule_id").agg(*[F.sum(F.col(name).cast("decimal(28,0)")).alias(name) for name in TALLIES])
