@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from agora.functions.widths import tasks_for
 from agora.operators.auction import KINDS
 
 
@@ -28,6 +29,14 @@ def _split(df: DataFrame, reason: Column, columns: list[str]) -> tuple[DataFrame
     return clean, quarantined
 
 
+def _unique(rows: DataFrame, id_col: str) -> DataFrame:
+    """One row of each group of copies; a large table is dealt by id to as many tasks as bound their memory."""
+    tasks = tasks_for(rows)
+    if tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        rows = rows.repartition(tasks, id_col)
+    return rows.distinct()
+
+
 def ingest_commands(commands: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean, quarantined) commands: one row per command_id.
 
@@ -36,7 +45,7 @@ def ingest_commands(commands: DataFrame) -> tuple[DataFrame, DataFrame]:
     kept for the auction rules to judge.
     """
     columns = commands.columns
-    unique = commands.distinct()
+    unique = _unique(commands, "command_id")
     reason = _first_reason(
         [
             ("unknown_kind", F.col("kind").isNull() | ~F.col("kind").isin(*KINDS)),
@@ -59,7 +68,7 @@ def ingest_orders(orders: DataFrame, customers: DataFrame, addresses: DataFrame)
         F.col("address_id").alias("ship_to_address_id"), F.lit(True).alias("_address_known")
     )
     unique = (
-        orders.distinct()
+        _unique(orders, "sales_order_id")
         .join(known_customers, "customer_id", "left")
         .join(known_addresses, "ship_to_address_id", "left")
     )

@@ -6,11 +6,11 @@ import re
 import pytest
 
 from agora.functions import widths
-from agora.plans import bidding
+from agora.plans import bidding, quality
 from compare import rows_of
 
 
-@pytest.mark.parametrize("query", [bidding.place_bids])
+@pytest.mark.parametrize("query", [bidding.place_bids, quality.ingest_orders])
 def test_width_grows_with_the_table(spark, monkeypatch, query):
     base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     expected = rows_of(query(spark, base))
