@@ -10,7 +10,13 @@ from agora.plans import bidding, quality
 from compare import rows_of
 
 
-@pytest.mark.parametrize("query", [bidding.place_bids, quality.ingest_orders, bidding.bid_outcome_summary, bidding.place_bids_open_cap])
+QUERIES = [
+    bidding.place_bids, quality.ingest_orders, bidding.bid_outcome_summary,
+    bidding.place_bids_open_cap, bidding.place_bids_snapshot,
+]
+
+
+@pytest.mark.parametrize("query", QUERIES)
 def test_width_grows_with_the_table(spark, monkeypatch, query):
     base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     expected = rows_of(query(spark, base))
