@@ -29,3 +29,12 @@ def test_width_grows_with_the_table(spark, monkeypatch, query):
 
 def test_tables_of_unknown_size_keep_the_setting(spark):
     assert widths.tasks_for(spark.createDataFrame(spark.sparkContext.parallelize([(1,)]), "a bigint")) == 1
+
+
+def test_a_cached_micro_batch_has_a_size(spark, monkeypatch):
+    """The order stream caches each micro-batch, whose rows Spark can't size otherwise."""
+    monkeypatch.setattr(widths, "BYTES_PER_TASK", 2000)
+    rows = spark.createDataFrame(spark.sparkContext.parallelize([(n,) for n in range(10_000)]), "a bigint").persist()
+    rows.count()
+    assert widths.tasks_for(rows.select("a")) > 8
+    rows.unpersist()
