@@ -212,3 +212,27 @@ def test_auctions_close_by_the_last_command_and_not_later(spark):
     SA.run_auction_stream(spark, source, products, customers, out, auto_close=True)
     assert [row.auction_status for row in SA.read_stream_table(spark, out, "auction").collect()] == ["Active"]
     assert not os.path.exists(os.path.join(out, "_checkpoint", "state"))
+
+
+@pytest.fixture(scope="module")
+def unfinished(spark):
+    """A stream stopped after two files, ten days apart; the second repeats its own bid."""
+    start = dt.datetime(2025, 1, 1)
+    late = start + dt.timedelta(days=10)
+    bid = (4, late, "BID", 1, 1, Decimal(30), None)
+    source, products, customers = auction_source(spark, [
+        (1, start, "LIST", 1, None, Decimal(10), late + dt.timedelta(days=9)),
+        (2, start + dt.timedelta(hours=1), "BID", 1, 1, Decimal(20), None),
+        (3, start + dt.timedelta(hours=2), "BID", 1, 2, Decimal(25), None),
+    ], [bid, bid])
+    out = tempfile.mkdtemp(prefix="agora-stream-out-")
+    SA.run_auction_stream(spark, source, products, customers, out, finish=False, max_files_per_trigger=1)
+    return out
+
+
+def test_only_commands_ahead_of_the_watermark_wait(spark, unfinished):
+    waiting = spark.read.parquet(os.path.join(unfinished, "waiting", "batch_id=000000001"))
+    progress = spark.read.parquet(os.path.join(unfinished, "progress", "batch_id=000000001")).first()
+    ahead = waiting.filter(f"unix_micros(ts) > {progress.watermark_us}")
+    assert {row.command_id for row in ahead.collect()} == {4}
+    assert sorted(row.command_id for row in SA.read_stream_table(spark, unfinished, "judged").collect()) == [1, 2, 3]
