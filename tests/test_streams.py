@@ -236,3 +236,8 @@ def test_only_commands_ahead_of_the_watermark_wait(spark, unfinished):
     ahead = waiting.filter(f"unix_micros(ts) > {progress.watermark_us}")
     assert {row.command_id for row in ahead.collect()} == {4}
     assert sorted(row.command_id for row in SA.read_stream_table(spark, unfinished, "judged").collect()) == [1, 2, 3]
+
+
+def test_open_auctions_carry_their_highest_bid(spark, unfinished):
+    assert [(row.auction_id, row.high) for row in SA.open_auctions(spark, unfinished).collect()] == [(1, Decimal(25))]
+    assert not os.path.exists(os.path.join(unfinished, "_checkpoint", "state"))
