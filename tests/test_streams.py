@@ -241,3 +241,9 @@ def test_only_commands_ahead_of_the_watermark_wait(spark, unfinished):
 def test_open_auctions_carry_their_highest_bid(spark, unfinished):
     assert [(row.auction_id, row.high) for row in SA.open_auctions(spark, unfinished).collect()] == [(1, Decimal(25))]
     assert not os.path.exists(os.path.join(unfinished, "_checkpoint", "state"))
+
+
+def test_notices_name_the_customer_outbid(spark, unfinished):
+    found = SA.read_stream_table(spark, unfinished, "notice").collect()
+    assert [(row.command_id, row.outbid_customer_id, row.outbid_amount) for row in found] == [(3, 1, Decimal(20))]
+    assert not os.path.exists(os.path.join(unfinished, "_checkpoint", "state"))
