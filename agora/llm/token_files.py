@@ -23,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -32,12 +33,13 @@ from tokenizers import Tokenizer
 from agora.functions.lineage import materialize
 from agora.functions.shipping import ship_task_code
 from agora.llm.shared import built, share
+from agora.llm.vocabulary import as_list, gather
 
 MAGIC = b"TOKBITS1"
 TRAILER = "<IIQQQ"  # bits of an id, ids of a block, documents, ids, check sum of the index
 BLOCK_IDS = 1 << 15
 REMEMBERED = 700_000
-TEXTS_AT_ONCE = 500
+TEXTS_AT_ONCE = 1000
 MANIFEST = "number int, file string, documents bigint, ids bigint"
 
 
@@ -99,12 +101,20 @@ class WordEncoder:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
-        split = [self._lowered(text).split() for text in texts]
-        asked = set().union(*split)
-        if len(self.words) + len(asked) > REMEMBERED:
-            self.words = {}
-        self._learn(asked.difference(self.words))
-        return [np.frombuffer(b"".join(map(self.words.__getitem__, words)), "<u4") for words in split]
+        split = pc.ascii_split_whitespace(pa.array(map(self._lowered, texts), pa.string()))
+        ids, ends = gather(split.values, self._ids_of)
+        return np.split(ids, ends[split.offsets.to_numpy()[1:-1]])
+
+    def _ids_of(self, words: list[bytes]) -> list[bytes]:
+        """The ids of each of these different words."""
+        found = list(map(self.words.get, words))
+        if None in found:
+            asked = {word for word, ids in zip(words, found) if ids is None}
+            if len(self.words) + len(asked) > REMEMBERED:
+                self.words, asked = {}, set(words)
+            self._learn(asked)
+            found = list(map(self.words.__getitem__, words))
+        return found
 
     def _lowered(self, text: bytes) -> bytes:
         return text if any(sign in text for sign in self.KEEP_CASE) else text.translate(self.LOWER)
@@ -120,11 +130,15 @@ class WordEncoder:
         together = new if not apart else [word for word in new if self.MARK not in word and self.mark is not None]
         groups = [together[k : k + self.WORDS_AT_ONCE] for k in range(0, len(together), self.WORDS_AT_ONCE)]
         lines = [f" {self.MARK} ".join([*group, ""]) for group in groups]
-        for group, found in zip(groups, self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)):
-            ids = np.array(found.ids, "<u4")
-            ends = np.flatnonzero(ids == self.mark).tolist()
-            for word, first, end in zip(group, [0, *(end + 1 for end in ends)], ends):
-                self.words[word.encode()] = ids[first:end].tobytes()
+        found = [np.array(line.ids, "<u4") for line in self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)]
+        if found:
+            ids = np.concatenate(found)
+            marks = ids == self.mark
+            # Where the ids of each word end once the marks are gone.
+            ends = np.flatnonzero(marks) - np.arange(len(together))
+            places = pa.py_buffer(np.append(0, 4 * ends).astype(np.int32))
+            each = pa.Array.from_buffers(pa.binary(), len(together), [None, places, pa.py_buffer(ids[~marks])])
+            self.words.update(zip((word.encode() for word in together), as_list(each)))
         for word in ended:
             self.words[word] = self.words[word[:-1]] + self.words[word[-1:]]
 
@@ -144,7 +158,7 @@ def write(
     has the end id alone. Repeated rows are documents of their own, in the order of their texts; a null id
     comes first and is stored as the smallest long. An empty table gives no file.
     """
-    ship_task_code("agora.llm.token_files", "agora.llm.shared")
+    ship_task_code("agora.llm.token_files", "agora.llm.shared", "agora.llm.vocabulary")
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = file.read()
     bits = max(Tokenizer.from_str(definition).get_vocab_size() - 1, end_id, 1).bit_length()
@@ -230,7 +244,7 @@ def read(manifest: DataFrame, folder: str, id_col: str = "doc_id") -> DataFrame:
     ids as little-endian unsigned 32-bit integers. One task reads each file,
     a few blocks at a time.
     """
-    ship_task_code("agora.llm.token_files", "agora.llm.shared")
+    ship_task_code("agora.llm.token_files", "agora.llm.shared", "agora.llm.vocabulary")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ from agora.llm import (
     sharding,
     statistics,
     token_files,
+    vocabulary,
 )
 
 LONG = "tempus fugit. " * 4000
@@ -140,6 +142,18 @@ def test_packed_ids_of_any_width():
         assert (token_files.unpack(packed, bits, 1001) == ids).all()
 
 
+def test_each_different_word_is_looked_up_once():
+    asked = []
+
+    def ids_of(words):
+        asked.extend(words)
+        return [np.arange(len(word), dtype="<u4").tobytes() for word in words]
+
+    ids, ends = vocabulary.gather(pa.array(["bcd", "", "a", "bcd"]), ids_of)
+    assert sorted(asked) == [b"", b"a", b"bcd"]
+    assert ids.tolist() == [0, 1, 2, 0, 0, 1, 2] and ends.tolist() == [0, 3, 3, 4, 7]
+
+
 def test_word_encoder_equals_the_library():
     definition = open(jobs.tokenizer(jobs.WORD_MODEL), encoding="utf-8").read()
     library = Tokenizer.from_str(definition)
