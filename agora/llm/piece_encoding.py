@@ -27,12 +27,13 @@ from sentencepiece import sentencepiece_model_pb2 as model_format
 
 from agora.functions.shipping import ship_task_code
 from agora.llm.shared import built, share
+from agora.llm.vocabulary import gather
 
 SPACE = "\u2581"
 LETTER = "[A-Za-z\u00c0-\u024f]"
 NORMAL, BYTE = 1, 6
 BPE = 2
-ROWS_PER_BATCH = 500
+ROWS_PER_BATCH = 1000
 REMEMBERED = 700_000
 
 
@@ -148,8 +149,26 @@ class PieceEncoder:
         return ids + self._encode_known(known)
 
     def encode(self, text: str) -> np.ndarray:
-        chunks = self.chunk.findall(SPACE + text.replace(" ", SPACE)) if text else []
-        return np.frombuffer(b"".join(map(self.words.__getitem__, chunks)), np.int32)
+        return self.encode_all([text])[0]
+
+    def encode_all(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in one array, and where those of each text begin; the end comes last."""
+        # All that stands for a space is one here, so no run of spaces is cut.
+        marked = [b" " + text.replace(SPACE, " ").encode("utf-8") if text else b"" for text in texts]
+        begins = np.cumsum([0, *map(len, marked)])
+        data = np.frombuffer(b"".join(marked), np.uint8)
+        space, feed = data == ord(" "), data == ord("\n")
+        cut = np.ones(len(data) + 1, bool)
+        cut[1:-1] = (space[1:] & ~space[:-1]) | (feed[1:] != feed[:-1])
+        cut[begins] = True
+        places = np.flatnonzero(cut).astype(np.int32)
+        words = pa.Array.from_buffers(pa.binary(), len(places) - 1, [None, pa.py_buffer(places), pa.py_buffer(data)])
+        ids, ends = gather(words, self._ids_of)
+        return ids.view(np.int32), ends[np.searchsorted(places, begins)]
+
+    def _ids_of(self, words: list[bytes]) -> list[bytes]:
+        ids = self.words.__getitem__
+        return [b"".join(map(ids, self.chunk.findall(word.decode().replace(" ", SPACE)))) for word in words]
 
 
 class _Remembered(dict):
@@ -173,7 +192,7 @@ def encode(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: s
     A null text counts as empty and has no ids. Repeated rows are encoded each;
     other columns are not read.
     """
-    ship_task_code("agora.llm.piece_encoding", "agora.llm.shared")
+    ship_task_code("agora.llm.piece_encoding", "agora.llm.shared", "agora.llm.vocabulary")
     with open(model_path, "rb") as file:
         model = share(docs.sparkSession, file.read())
 
@@ -182,9 +201,8 @@ def encode(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: s
         for batch in batches:
             for first in range(0, batch.num_rows, ROWS_PER_BATCH):
                 part = batch.slice(first, ROWS_PER_BATCH)
-                found = [encoder.encode(text.as_py() or "") for text in part.column(1)]
-                offsets = np.concatenate([[0], np.cumsum([len(ids) for ids in found])]).astype(np.int32)
-                ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(found)))
+                found, begins = encoder.encode_all([text or "" for text in part.column(1).to_pylist()])
+                ids = pa.ListArray.from_arrays(pa.array(begins, pa.int32()), pa.array(found))
                 yield pa.RecordBatch.from_arrays([part.column(0), ids], [id_col, "ids"])
 
     kind = docs.schema[id_col].dataType.simpleString()
@@ -205,7 +223,7 @@ def decode(encoded: DataFrame, model_path: str, id_col: str = "doc_id") -> DataF
         for batch in batches:
             for first in range(0, batch.num_rows, ROWS_PER_BATCH):
                 part = batch.slice(first, ROWS_PER_BATCH)
-                texts = [processor.decode(ids.as_py()) if ids.is_valid and len(ids) else "" for ids in part.column(1)]
+                texts = [processor.decode(ids.values.to_numpy().tolist()) if ids.is_valid and len(ids) else "" for ids in part.column(1)]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [id_col, "ids", "text"])
 
     kind = encoded.schema[id_col].dataType.simpleString()

@@ -118,6 +118,16 @@ def test_piece_encoding_equals_the_library(docs, none):
         assert encoder.encode(text).tolist() == library.encode(text), text
 
 
+def test_pieces_of_many_texts_are_found_together():
+    model = jobs.tokenizer(jobs.PIECE_MODEL)
+    library = sentencepiece.SentencePieceProcessor(model_file=model)
+    with open(model, "rb") as file:
+        encoder = piece_encoding.PieceEncoder(file.read())
+    texts = ["", "the  end\n", "\n\n of", "", "\u2581 a\u2581 ", "é中.", ""]
+    ids, begins = encoder.encode_all(texts)
+    assert [part.tolist() for part in np.split(ids, begins[1:-1])] == [library.encode(text) for text in texts]
+
+
 def test_token_files_round_trip(spark, docs, none, scratch):
     model = jobs.tokenizer(jobs.WORD_MODEL)
     library = Tokenizer.from_file(model)
