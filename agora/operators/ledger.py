@@ -87,6 +87,19 @@ FOLD_OUTPUT = pa.schema(OUTPUT_FIELDS)
 STATE_KIND = "STATE"
 
 
+def python_values(column: pa.Array) -> list:
+    """The column's values as ``to_pylist`` gives them, converted as a whole: value by value takes longer than the fold."""
+    if column.null_count == len(column):
+        return [None] * len(column)
+    boolean = pa.types.is_boolean(column.type)
+    if column.null_count == 0 or not (boolean or pa.types.is_integer(column.type)):
+        return column.to_numpy(zero_copy_only=False).tolist()
+    # Numbers with nulls would become floats.
+    values = column.fill_null(False if boolean else 0).to_numpy(zero_copy_only=False).astype(object)
+    values[column.is_null().to_numpy(zero_copy_only=False)] = None
+    return values.tolist()
+
+
 class Auction:
     """The current auction of one product."""
 
@@ -151,41 +164,24 @@ class Fold:
         self.product = None
         self.last_command = None
         self.auction: Auction | None = None
-        self.out = {name: [] for name, _ in OUTPUT_FIELDS}
+        self.out: list[tuple] = []  # rows of OUTPUT_FIELDS
 
     # -- output
 
     def _emit(self, command_id, kind, product_id, customer_id, auction_id, accepted, reason=None,
               error_code=None, stored=None, status_after=None, ts_us=None, event_us=None, winner=None,
               init=None, expire_us=None, best_id=None, bids=None, outbid=(None, None)):
-        o = self.out
-        o["command_id"].append(command_id)
-        o["kind"].append(kind)
-        o["product_id"].append(product_id)
-        o["customer_id"].append(customer_id)
-        o["auction_id"].append(auction_id)
-        o["accepted"].append(accepted)
-        o["reason"].append(reason)
-        o["error_code"].append(error_code)
-        o["stored"].append(stored)
-        o["status_after"].append(status_after)
-        o["ts_us"].append(ts_us)
-        o["event_us"].append(event_us)
-        o["winner"].append(winner)
-        o["init"].append(init)
-        o["expire_us"].append(expire_us)
-        o["best_id"].append(best_id)
-        o["bids"].append(bids)
-        o["outbid_customer"].append(outbid[0])
-        o["outbid_amount"].append(outbid[1])
+        self.out.append((command_id, kind, product_id, customer_id, auction_id, accepted, reason, error_code, stored,
+                         status_after, ts_us, event_us, winner, init, expire_us, best_id, bids, *outbid))
 
     def flush(self) -> pa.RecordBatch | None:
-        if not self.out["product_id"]:
+        if not self.out:
             return None
         batch = pa.RecordBatch.from_arrays(
-            [pa.array(self.out[name], type=dtype) for name, dtype in OUTPUT_FIELDS], schema=FOLD_OUTPUT
+            [pa.array(values, type=dtype) for values, (_, dtype) in zip(zip(*self.out), OUTPUT_FIELDS)],
+            schema=FOLD_OUTPUT,
         )
-        self.out = {name: [] for name, _ in OUTPUT_FIELDS}
+        self.out = []
         return batch
 
     # -- state changes
@@ -331,7 +327,7 @@ def tally_batches(batches: Iterator[pa.RecordBatch], rules: list[tuple[int, int,
     names = FOLD_INPUT.names
     at = names.index("cap")
     for batch in batches:
-        for row in zip(*[batch.column(name).to_pylist() for name in names]):
+        for row in zip(*[python_values(batch.column(name)) for name in names]):
             for tally, limit in tallies:
                 tally.apply(*row[:at], bid_cap(limit, row[at]), *row[at + 1 :])
     columns = zip(*[(t.accepted, t.refused, t.sold, t.amount) for t, _ in tallies])
@@ -347,7 +343,7 @@ def fold_batches(batches: Iterator[pa.RecordBatch], increment: int, close_at_cap
     fold = Fold(increment, close_at_cap, auto_close, horizon_us, keep_sold, emit_state)
     names = FOLD_INPUT.names
     for batch in batches:
-        columns = [batch.column(name).to_pylist() for name in names]
+        columns = [python_values(batch.column(name)) for name in names]
         for row in zip(*columns):
             fold.apply(*row)
         out = fold.flush()

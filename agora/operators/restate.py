@@ -69,7 +69,7 @@ def changed_days(batches: Iterator[pa.RecordBatch], increment: int) -> Iterator[
                     rows.append((day, auction, one[0], other[0], one[1], other[1]))
 
     for batch in batches:
-        for *command, known in zip(*[batch.column(name).to_pylist() for name in names]):
+        for *command, known in zip(*[ledger.python_values(batch.column(name)) for name in names]):
             day = command[1] // MICROS_PER_DAY
             finish(None if command[0] != main.product else day)
             if command[0] != main.product:
