@@ -23,6 +23,8 @@ ACTIVE, SOLD, EXPIRED, CANCELLED = "Active", "Sold", "Expired", "Cancelled"
 # Operation codes of the fold input. SEED carries a snapshot's current
 # auction into the fold; it sorts first within its product.
 SEED, LIST, BID, CANCEL, CLOSE = 0, 1, 2, 3, 4
+STRANGER_BID = 5  # a BID of someone who is no customer
+KIND_OF = (None, "LIST", "BID", "CANCEL", "CLOSE", "BID")
 
 UNIT = 10_000  # of money and of rates
 
@@ -32,26 +34,9 @@ NO_ACTIVE_AUCTION_CODE = 50003
 EXPIRED_CODE = 50004
 TOO_LOW_CODE = 50005
 
-FOLD_INPUT = pa.schema(
-    [
-        ("product_id", pa.int64()),
-        ("ts_us", pa.int64()),
-        ("command_id", pa.int64()),
-        ("op", pa.int32()),
-        ("kind", pa.string()),
-        ("customer_id", pa.int64()),
-        ("customer_ok", pa.bool_()),
-        ("amount", pa.int64()),
-        ("cap", pa.int64()),
-        ("init", pa.int64()),
-        ("expire_us", pa.int64()),
-        ("seed_auction_id", pa.int64()),
-        ("seed_high", pa.int64()),
-        ("seed_best_id", pa.int64()),
-        ("seed_best_customer", pa.int64()),
-        ("seed_bids", pa.int64()),
-    ]
-)
+# What only listings and seeds carry. Together they are one column of the fold's input, null for all
+# other commands: a busy product's commands are sorted in one task, so every column costs memory there.
+TERMS = ("init", "expire_us", "seed_auction_id", "seed_high", "seed_best_id", "seed_best_customer", "seed_bids")
 
 FOLD_OUTPUT_DDL = (
     "command_id bigint, kind string, product_id bigint, customer_id bigint, auction_id bigint, "
@@ -100,6 +85,20 @@ def python_values(column: pa.Array) -> list:
     return values.tolist()
 
 
+def commands(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """The rows of a batch of fold input, as ``Fold.apply`` takes them."""
+    product, ts, command, op, customer, amount, cap = (
+        python_values(batch.column(name))
+        for name in ("product_id", "ts_us", "command_id", "op", "customer_id", "amount", "cap")
+    )
+    kind = [KIND_OF[code] for code in op]
+    customer_ok = [code == BID for code in op]
+    if STRANGER_BID in op:
+        op = [BID if code == STRANGER_BID else code for code in op]
+    terms = [python_values(column) for column in batch.column("terms").flatten()]
+    return zip(product, ts, command, op, kind, customer, customer_ok, amount, cap, *terms)
+
+
 class Auction:
     """The current auction of one product."""
 
@@ -324,10 +323,9 @@ def tally_batches(batches: Iterator[pa.RecordBatch], rules: list[tuple[int, int,
     The input's ``cap`` holds the list price.
     """
     tallies = [(Tally(increment), limit) for _, increment, limit in rules]
-    names = FOLD_INPUT.names
-    at = names.index("cap")
+    at = -len(TERMS) - 1
     for batch in batches:
-        for row in zip(*[python_values(batch.column(name)) for name in names]):
+        for row in commands(batch):
             for tally, limit in tallies:
                 tally.apply(*row[:at], bid_cap(limit, row[at]), *row[at + 1 :])
     columns = zip(*[(t.accepted, t.refused, t.sold, t.amount) for t, _ in tallies])
@@ -341,10 +339,8 @@ def fold_batches(batches: Iterator[pa.RecordBatch], increment: int, close_at_cap
                  horizon_us: int | None, keep_sold: bool, emit_state: bool = False) -> Iterator[pa.RecordBatch]:
     """Apply the sorted rows of one partition; yields the outcome batches."""
     fold = Fold(increment, close_at_cap, auto_close, horizon_us, keep_sold, emit_state)
-    names = FOLD_INPUT.names
     for batch in batches:
-        columns = [python_values(batch.column(name)) for name in names]
-        for row in zip(*columns):
+        for row in commands(batch):
             fold.apply(*row)
         out = fold.flush()
         if out is not None:

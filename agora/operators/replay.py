@@ -130,6 +130,13 @@ def _stateless(df: DataFrame, reason: Column, error_code: Column) -> DataFrame:
     )
 
 
+def _terms(*values: Column) -> Column:
+    """The ``terms`` of a listing or seed from the first of its values; the others are null."""
+    missing = [F.lit(None)] * (len(ledger.TERMS) - len(values))
+    named = [value.cast("bigint").alias(name) for name, value in zip(ledger.TERMS, [*values, *missing])]
+    return F.struct(*named)
+
+
 def snapshot_seeds(auctions: DataFrame, bids: DataFrame) -> DataFrame:
     """Fold seeds from a snapshot: each product's current auction and its bid state."""
     current = current_auctions(auctions).select("product_id", "auction_id", "initial_bid_price", "expire_date")
@@ -162,20 +169,20 @@ def snapshot_seeds(auctions: DataFrame, bids: DataFrame) -> DataFrame:
             F.lit(_MIN_LONG).alias("ts_us"),
             F.lit(_MIN_LONG).alias("command_id"),
             F.lit(ledger.SEED).alias("op"),
-            F.lit(None).cast("string").alias("kind"),
             F.lit(None).cast("bigint").alias("customer_id"),
-            F.lit(None).cast("boolean").alias("customer_ok"),
             F.lit(None).cast("bigint").alias("amount"),
             F.lit(None).cast("bigint").alias("cap"),
-            to_units(F.col("initial_bid_price")).alias("init"),
-            F.unix_micros("expire_date").alias("expire_us"),
-            F.col("auction_id").alias("seed_auction_id"),
-            to_units(F.col("high")).alias("seed_high"),
-            # The best bid seeds the winner only when it has an amount; a
-            # null-amount best means no stored amount beats any later bid.
-            F.when(F.col("best_amount").isNotNull(), F.col("best_id")).alias("seed_best_id"),
-            F.when(F.col("best_amount").isNotNull(), F.col("best_customer")).alias("seed_best_customer"),
-            F.coalesce(F.col("bids"), F.lit(0)).cast("bigint").alias("seed_bids"),
+            _terms(
+                to_units(F.col("initial_bid_price")),
+                F.unix_micros("expire_date"),
+                F.col("auction_id"),
+                to_units(F.col("high")),
+                # The best bid seeds the winner only when it has an amount; a
+                # null-amount best means no stored amount beats any later bid.
+                F.when(F.col("best_amount").isNotNull(), F.col("best_id")),
+                F.when(F.col("best_amount").isNotNull(), F.col("best_customer")),
+                F.coalesce(F.col("bids"), F.lit(0)),
+            ).alias("terms"),
         )
     )
 
@@ -239,19 +246,15 @@ def prepare_commands(
             "product_id",
             F.unix_micros("ts").alias("ts_us"),
             "command_id",
-            _op_code(F.col("kind")).alias("op"),
-            "kind",
+            F.when(is_bid & F.col("_known").isNull(), F.lit(ledger.STRANGER_BID))
+            .otherwise(_op_code(F.col("kind"))).alias("op"),
             "customer_id",
-            (F.col("_known").isNotNull() & is_bid).alias("customer_ok"),
             F.when(is_bid, to_units(F.col("amount"))).alias("amount"),
             to_units(F.col("cap")).alias("cap"),
-            F.when(is_list, to_units(F.coalesce(F.col("amount"), default_price).cast(MONEY))).alias("init"),
-            F.when(is_list, F.unix_micros(expiry)).alias("expire_us"),
-            F.lit(None).cast("bigint").alias("seed_auction_id"),
-            F.lit(None).cast("bigint").alias("seed_high"),
-            F.lit(None).cast("bigint").alias("seed_best_id"),
-            F.lit(None).cast("bigint").alias("seed_best_customer"),
-            F.lit(None).cast("bigint").alias("seed_bids"),
+            F.when(
+                is_list,
+                _terms(to_units(F.coalesce(F.col("amount"), default_price).cast(MONEY)), F.unix_micros(expiry)),
+            ).alias("terms"),
             *([F.col("ts")] if keep_ts else []),
         )
     )
@@ -394,18 +397,10 @@ def open_seeds(state: DataFrame) -> DataFrame:
         F.lit(_MIN_LONG).alias("ts_us"),
         F.lit(_MIN_LONG).alias("command_id"),
         F.lit(ledger.SEED).alias("op"),
-        F.lit(None).cast("string").alias("kind"),
         F.lit(None).cast("bigint").alias("customer_id"),
-        F.lit(None).cast("boolean").alias("customer_ok"),
         F.lit(None).cast("bigint").alias("amount"),
         F.lit(None).cast("bigint").alias("cap"),
-        "init",
-        "expire_us",
-        F.col("auction_id").alias("seed_auction_id"),
-        F.col("stored").alias("seed_high"),
-        F.col("best_id").alias("seed_best_id"),
-        F.col("winner").alias("seed_best_customer"),
-        F.col("bids").alias("seed_bids"),
+        _terms(*[F.col(name) for name in ("init", "expire_us", "auction_id", "stored", "best_id", "winner", "bids")]).alias("terms"),
     )
 
 

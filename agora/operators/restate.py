@@ -55,7 +55,6 @@ def changed_days(batches: Iterator[pa.RecordBatch], increment: int) -> Iterator[
     A product has two more runs for each day on which something is missing, so
     memory grows with the days that a command is late, not with the log.
     """
-    names = [*ledger.FOLD_INPUT.names, "known_us"]
     kinds = [pa.int32(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64()]
     fields = [field.split()[0] for field in CHANGES.split(", ")]
     main, open_days, rows = Run(increment), {}, []
@@ -69,7 +68,7 @@ def changed_days(batches: Iterator[pa.RecordBatch], increment: int) -> Iterator[
                     rows.append((day, auction, one[0], other[0], one[1], other[1]))
 
     for batch in batches:
-        for *command, known in zip(*[ledger.python_values(batch.column(name)) for name in names]):
+        for command, known in zip(ledger.commands(batch), ledger.python_values(batch.column("known_us"))):
             day = command[1] // MICROS_PER_DAY
             finish(None if command[0] != main.product else day)
             if command[0] != main.product:

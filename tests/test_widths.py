@@ -6,7 +6,9 @@ import re
 import pytest
 
 from agora.functions import widths
+from agora.operators import replay as RP
 from agora.plans import bidding, quality
+from agora.sources import Tables
 from compare import rows_of
 
 
@@ -38,3 +40,11 @@ def test_a_cached_micro_batch_has_a_size(spark, monkeypatch):
     rows.count()
     assert widths.tasks_for(rows.select("a")) > 8
     rows.unpersist()
+
+
+def test_a_bid_is_sorted_without_the_columns_of_listings(spark):
+    """All bids of a busy product are sorted in one task, so its memory follows the width of a row."""
+    t = Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    bids = RP.prepare_commands(t.auction_command.filter("kind = 'BID'"), t.product, t.sales_customer)[0]
+    assert len(bids.columns) <= 8
+    assert bids.count() > 0 and bids.filter("terms IS NOT NULL").count() == 0
