@@ -469,6 +469,11 @@ def merge_auctions(base: DataFrame | None, judged: DataFrame) -> DataFrame:
     table = new_auctions(judged)
     if base is not None:
         table = unique_auctions(base).select(*AUCTION.fieldNames()).unionByName(table)
+    return with_changes(table, judged)
+
+
+def with_changes(table: DataFrame, judged: DataFrame) -> DataFrame:
+    """The rows of ``table`` (one per auction) after the judged commands, without new listings."""
     changed = F.col("new_status").isNotNull()
     return table.join(status_changes(judged), "auction_id", "left").select(
         "auction_id",

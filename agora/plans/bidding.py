@@ -12,7 +12,7 @@ from agora.functions.money import from_units
 from agora.functions.time import utc, utc_day
 from agora.operators import replay as RP
 from agora.operators import recheck, restate, rules
-from agora.operators.auction import BidRules, bid_caps
+from agora.operators.auction import BidRules, bid_caps, unique_auctions
 from agora.schemas import AUCTION
 from agora.sources import Tables
 from agora.sources.sinks import current_version, new_version, publish, write_table
@@ -37,8 +37,8 @@ def place_bids_open_cap(spark: SparkSession, base_dir: str) -> DataFrame:
 def place_bids_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     """The auction table after the bid batch: auctions sold at the cap updated by id."""
     t = Tables(spark, base_dir)
-    judged = _place(spark, base_dir, True)
-    return RP.merge_auctions(t.auction, judged)
+    # A batch of bids lists no auction, so its outcomes are needed, and worked out, only once.
+    return RP.with_changes(unique_auctions(t.auction), _place(spark, base_dir, True))
 
 
 def bid_outcome_summary(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -51,6 +51,10 @@ def test_fold_plans_have_one_python_stage(spark, base, name):
     assert not any(node in plan for node in PYTHON_NODES if node != "MapInArrow")
 
 
+def test_the_snapshot_after_a_bid_batch_judges_it_once(spark, base):
+    assert plan_text(bidding.place_bids_snapshot(spark, base)).count("MapInArrow") == 1
+
+
 def test_order_scan_reads_only_needed_columns(spark, base):
     plan = plan_text(retail.market_gap_ranking(spark, base))
     scans = [line for line in plan.splitlines() if "order_header" in line and "FileScan" in line]
