@@ -318,16 +318,14 @@ def in_order(fold_input: DataFrame, quiet: DataFrame | None = None, width: int |
     """
     spark = fold_input.sparkSession
     width = width or fold_width(spark)
-    stretch = F.lit(0)
+    keys = ["product_id"]
     if quiet is not None:
         fold_input = fold_input.join(F.broadcast(quiet), "product_id", "left")
         passed = F.filter(F.coalesce("quiet", F.array().cast("array<bigint>")), lambda point: point <= F.col("ts_us"))
-        stretch = F.size(passed)
-    return (
-        fold_input.repartition(width, "product_id", stretch)
-        .sortWithinPartitions("product_id", "ts_us", "command_id")
-        .drop("quiet")
-    )
+        # Only the number of the stretch is shuffled with each command, not the product's whole list of points.
+        fold_input = fold_input.withColumn("stretch", F.size(passed)).drop("quiet")
+        keys.append("stretch")
+    return fold_input.repartition(width, *keys).sortWithinPartitions("product_id", "ts_us", "command_id").drop("stretch")
 
 
 def fold_commands(

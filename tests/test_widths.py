@@ -48,3 +48,12 @@ def test_a_bid_is_sorted_without_the_columns_of_listings(spark):
     bids = RP.prepare_commands(t.auction_command.filter("kind = 'BID'"), t.product, t.sales_customer)[0]
     assert len(bids.columns) <= 8
     assert bids.count() > 0 and bids.filter("terms IS NOT NULL").count() == 0
+
+
+def test_a_command_is_dealt_by_the_number_of_its_stretch(spark):
+    """The points that split a busy product are not shuffled with each of its commands."""
+    t = Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    commands = RP.prepare_commands(t.auction_command, t.product, t.sales_customer)[0]
+    ordered = RP.in_order(commands, RP.quiet_points(t.auction_command, least=50))
+    plan = ordered._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(product_id#\d+L, stretch#\d+, \d+\)", plan)
