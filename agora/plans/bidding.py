@@ -12,7 +12,7 @@ from agora.functions.money import from_units
 from agora.functions.time import utc, utc_day
 from agora.operators import replay as RP
 from agora.operators import recheck, restate, rules
-from agora.operators.auction import BidRules, bid_caps, unique_auctions
+from agora.operators.auction import SOLD, unique_auctions
 from agora.schemas import AUCTION
 from agora.sources import Tables
 from agora.sources.sinks import current_version, new_version, publish, write_table
@@ -43,19 +43,13 @@ def place_bids_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def bid_outcome_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many bids of the batch were accepted below or at the cap, or refused per reason."""
-    t = Tables(spark, base_dir)
-    outcome = place_bids(spark, base_dir)
-    caps = bid_caps(t.product, BidRules()).select("product_id", "cap")
+    # A bid sells its auction exactly when it is stored at the cap, so the caps needn't be looked up again.
     label = (
-        F.when(F.col("accepted") & (F.col("stored_amount") == F.col("cap")), F.lit("accepted_at_cap"))
+        F.when(F.col("accepted") & (F.col("status_after") == SOLD), F.lit("accepted_at_cap"))
         .when(F.col("accepted"), F.lit("accepted_below_cap"))
         .otherwise(F.col("reason"))
     )
-    return (
-        outcome.join(caps, "product_id", "left")
-        .groupBy(label.alias("outcome"))
-        .agg(F.count(F.lit(1)).alias("commands"))
-    )
+    return place_bids(spark, base_dir).groupBy(label.alias("outcome")).agg(F.count(F.lit(1)).alias("commands"))
 
 
 def run_place_bids(spark: SparkSession, base_dir: str, out_dir: str, close_at_cap: bool = True) -> dict[str, str]:

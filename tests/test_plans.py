@@ -55,6 +55,11 @@ def test_the_snapshot_after_a_bid_batch_judges_it_once(spark, base):
     assert plan_text(bidding.place_bids_snapshot(spark, base)).count("MapInArrow") == 1
 
 
+def test_judged_bids_are_counted_without_another_join(spark, base):
+    """A join by product would gather the bids of a busy one in a single task again."""
+    assert "Join" not in plan_text(bidding.bid_outcome_summary(spark, base)).split("MapInArrow")[0]
+
+
 def test_order_scan_reads_only_needed_columns(spark, base):
     plan = plan_text(retail.market_gap_ranking(spark, base))
     scans = [line for line in plan.splitlines() if "order_header" in line and "FileScan" in line]
